@@ -89,7 +89,8 @@ def sample_by_hash(df: DataFrame, key: str, fraction: float, seed: int) -> DataF
     """Keep each row independently with probability ``fraction``, decided by a
     53-bit hash of (seed, key): the same seed on the same input keeps the
     same rows whatever the partitioning."""
-    u = (F.xxhash64(F.lit(seed), F.col(key)) & F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    u = (F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
+         / F.lit(float(1 << 53)))
     return df.where(u < F.lit(fraction))
 
 
