@@ -49,8 +49,8 @@ ADMIN_WORKLOAD_SQL = """
 SELECT a.id AS admin_id,
        CAST(count(s.id) AS BIGINT) AS steps,
        CAST(count(DISTINCT s.complaint_id) AS BIGINT) AS complaints,
-       CAST(count_if(lower(s.status) = 'verifikasi') AS BIGINT) AS verifications,
-       CAST(count_if(lower(s.status) IN ('selesai', 'ditolak')) AS BIGINT) AS closures,
+       CAST(count(*) FILTER (WHERE lower(s.status) = 'verifikasi') AS BIGINT) AS verifications,
+       CAST(count(*) FILTER (WHERE lower(s.status) IN ('selesai', 'ditolak')) AS BIGINT) AS closures,
        min(s.created_at) AS first_step_at, max(s.created_at) AS last_step_at
 FROM admins a LEFT JOIN complaint_processes s ON s.admin_id = a.id
 GROUP BY a.id
@@ -80,8 +80,8 @@ def user_complaint_summary(complaints: DataFrame, users: DataFrame) -> DataFrame
 USER_COMPLAINT_SUMMARY_SQL = """
 WITH per_user AS (
   SELECT user_id, count(*) AS complaints,
-         count_if(lower(type) = 'public') AS public, count_if(lower(type) = 'private') AS private,
-         count_if(lower(status) = 'selesai') AS resolved, count_if(lower(status) = 'ditolak') AS rejected,
+         count(*) FILTER (WHERE lower(type) = 'public') AS public, count(*) FILTER (WHERE lower(type) = 'private') AS private,
+         count(*) FILTER (WHERE lower(status) = 'selesai') AS resolved, count(*) FILTER (WHERE lower(status) = 'ditolak') AS rejected,
          min(created_at) AS first_created_at, max(created_at) AS last_created_at,
          arg_max(id, lower(id) || chr(1) || id) AS last_complaints
   FROM complaints WHERE user_id IS NOT NULL GROUP BY user_id)
@@ -111,10 +111,10 @@ def daily_complaint_volume(complaints: DataFrame) -> DataFrame:
 
 DAILY_COMPLAINT_VOLUME_SQL = """
 SELECT CAST(created_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS filed,
-       CAST(count_if(lower(type) = 'public') AS BIGINT) AS public,
-       CAST(count_if(lower(type) = 'private') AS BIGINT) AS private,
-       CAST(count_if(type IS NULL OR lower(type) NOT IN ('public', 'private')) AS BIGINT) AS other_type,
-       CAST(count_if(deleted_at IS NOT NULL) AS BIGINT) AS deleted
+       CAST(count(*) FILTER (WHERE lower(type) = 'public') AS BIGINT) AS public,
+       CAST(count(*) FILTER (WHERE lower(type) = 'private') AS BIGINT) AS private,
+       CAST(count(*) FILTER (WHERE type IS NULL OR lower(type) NOT IN ('public', 'private')) AS BIGINT) AS other_type,
+       CAST(count(*) FILTER (WHERE deleted_at IS NOT NULL) AS BIGINT) AS deleted
 FROM complaints WHERE created_at IS NOT NULL GROUP BY 1
 """
 

@@ -48,24 +48,24 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 
 ORPHAN_REFERENCES_SQL = """
 SELECT 'complaints.user_id' AS relation, CAST(count(*) AS BIGINT) AS total,
-       CAST(count_if(user_id IS NULL) AS BIGINT) AS nulls,
-       CAST(count_if(user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users)) AS BIGINT) AS orphans
+       CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users)) AS BIGINT) AS orphans
 FROM complaints
 UNION ALL
-SELECT 'complaint_processes.complaint_id', count(*), count_if(complaint_id IS NULL),
-       count_if(complaint_id IS NOT NULL AND complaint_id NOT IN (SELECT id FROM complaints))
+SELECT 'complaint_processes.complaint_id', count(*), count(*) FILTER (WHERE complaint_id IS NULL),
+       count(*) FILTER (WHERE complaint_id IS NOT NULL AND complaint_id NOT IN (SELECT id FROM complaints))
 FROM complaint_processes
 UNION ALL
-SELECT 'complaint_processes.admin_id', count(*), count_if(admin_id IS NULL),
-       count_if(admin_id IS NOT NULL AND admin_id NOT IN (SELECT id FROM admins))
+SELECT 'complaint_processes.admin_id', count(*), count(*) FILTER (WHERE admin_id IS NULL),
+       count(*) FILTER (WHERE admin_id IS NOT NULL AND admin_id NOT IN (SELECT id FROM admins))
 FROM complaint_processes
 UNION ALL
-SELECT 'news.admin_id', count(*), count_if(admin_id IS NULL),
-       count_if(admin_id IS NOT NULL AND admin_id NOT IN (SELECT id FROM admins))
+SELECT 'news.admin_id', count(*), count(*) FILTER (WHERE admin_id IS NULL),
+       count(*) FILTER (WHERE admin_id IS NOT NULL AND admin_id NOT IN (SELECT id FROM admins))
 FROM news
 UNION ALL
-SELECT 'news.category_id', count(*), count_if(category_id IS NULL),
-       count_if(category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM categories))
+SELECT 'news.category_id', count(*), count(*) FILTER (WHERE category_id IS NULL),
+       count(*) FILTER (WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM categories))
 FROM news
 """
 
