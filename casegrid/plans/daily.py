@@ -218,7 +218,7 @@ def day_range_backfill(spark: SparkSession, tables: dict[str, DataFrame], wareho
         good = rows.where(~F.col(PARTITION_COLUMN).isin(list(bad_days))) if bad_days else rows
         obs = Observation(f"backfill_{table}")
         counted = good.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (counted.repartition(PARTITION_COLUMN, (F.abs(F.xxhash64("id")) % 16))
+        (counted.hint("rebalance", PARTITION_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(f"{warehouse_root.rstrip('/')}/{table}"))
         written_days = {r[PARTITION_COLUMN] for r in good.select(PARTITION_COLUMN).distinct().collect()}

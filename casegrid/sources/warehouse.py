@@ -107,16 +107,16 @@ def read_dimension(spark: SparkSession, root: str, table: str,
     return df.select(*columns) if columns else df
 
 
-def write_dimension_days(df: DataFrame, root: str, table: str, spread: int = 16) -> int:
+def write_dimension_days(df: DataFrame, root: str, table: str) -> int:
     """Write every day present in ``df`` (which carries ``updated_date``) as
     its own partition, replacing those days only (dynamic partition
-    overwrite). Rows are spread over ``spread`` tasks per day by an id hash,
-    so a busy day is written in parallel and a quiet one adds few files.
-    Validation is the caller's: days with NULL required columns should be
-    filtered out before. Returns rows written."""
+    overwrite). A rebalance on the day lets adaptive execution split a busy
+    day over several tasks and pack quiet days together, so file counts
+    follow data volume. Validation is the caller's: days with NULL required
+    columns should be filtered out before. Returns rows written."""
     obs = Observation(f"days_{table}_{abs(hash(root))}")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .repartition(PARTITION_COLUMN, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns[:1]]), F.lit(spread)))
+     .hint("rebalance", PARTITION_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(_table_dir(root, table)))
     return int(obs.get["rows"])
