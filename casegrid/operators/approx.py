@@ -22,11 +22,34 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# Below this many distinct values a sketch's single register collision is
+# already a sizeable relative error, so such groups are counted exactly.
+EXACT_BELOW = 2000
+
+
+def distinct_per_group(df: DataFrame, group: str, value: str, out: str,
+                       rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct non-NULL ``value`` per ``group``: a HyperLogLog++ estimate,
+    replaced by the exact count for groups estimated below ``exact_below``.
+
+    Large groups - where the estimate is tight and exact counting costly -
+    keep the sketch; small groups, where one hash collision would exceed a
+    few percent, are recounted exactly. The recount reads only rows of the
+    small groups (a semi-join against the list of small groups, which has at
+    most one row per group)."""
+    estimates = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = estimates.where(F.col("_est") < exact_below).select(group)
+    exact = (df.join(small, group, "left_semi").where(F.col(value).isNotNull())
+             .select(group, value).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
+    return (estimates.join(exact, group, "left")
+            .select(group, F.coalesce("_exact", "_est").cast("double").alias(out)))
+
+
 def approx_daily_complainants(complaints: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct users filing complaints per calendar day."""
-    return (complaints.where(F.col("created_at").isNotNull())
-            .groupBy(to_day("created_at").alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+    filed = complaints.where(F.col("created_at").isNotNull()).select(
+        to_day("created_at").alias("day"), "user_id")
+    return distinct_per_group(filed, "day", "user_id", "users_estimate", rsd)
 
 
 APPROX_DAILY_COMPLAINANTS_EXACT_SQL = """
@@ -39,8 +62,8 @@ def approx_distinct_requested(requests: DataFrame, rsd: float = DISTINCT_RSD) ->
     """Estimated distinct complaint ids (as typed; NULL and empty not counted)
     requested for replies per calendar day."""
     typed = F.when(F.col("complaint_id") != "", F.col("complaint_id"))
-    return (requests.groupBy(to_day("requested_at").alias("day"))
-            .agg(F.approx_count_distinct(typed, rsd).cast("double").alias("ids_estimate")))
+    rows = requests.select(to_day("requested_at").alias("day"), typed.alias("typed_id"))
+    return distinct_per_group(rows, "day", "typed_id", "ids_estimate", rsd)
 
 
 APPROX_DISTINCT_REQUESTED_EXACT_SQL = """
