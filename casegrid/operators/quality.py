@@ -172,3 +172,28 @@ UPDATED_ON_DAY_COUNTS_SQL = " UNION ALL ".join(
     f"FROM {t} WHERE updated_at IS NOT NULL GROUP BY 2"
     for t in SLICED_TABLES
 )
+
+
+def status_mismatch(complaints: DataFrame, steps: DataFrame) -> DataFrame:
+    """Complaints whose own status disagrees (ignoring case) with the status
+    of their newest step, the two sources the facts use for per-user and
+    table-wide counts. Complaints without steps are not listed."""
+    from casegrid.operators.measures import latest_status
+
+    newest = latest_status(steps.where(F.col("complaint_id").isNotNull())).select(
+        F.col("complaint_id").alias("id"), F.col("status").alias("step_status"),
+        F.col("created_at").alias("step_created_at"))
+    joined = complaints.select("id", "user_id", "status").join(newest, "id")
+    return joined.where(~F.lower("status").eqNullSafe(F.lower("step_status")))
+
+
+STATUS_MISMATCH_SQL = """
+WITH newest AS (
+  SELECT complaint_id, status, created_at FROM (
+    SELECT complaint_id, status, created_at,
+           row_number() OVER (PARTITION BY complaint_id ORDER BY created_at DESC NULLS LAST, id DESC) rn
+    FROM complaint_processes WHERE complaint_id IS NOT NULL) t WHERE rn = 1)
+SELECT c.id, c.user_id, c.status, n.status AS step_status, n.created_at AS step_created_at
+FROM complaints c JOIN newest n ON n.complaint_id = c.id
+WHERE lower(c.status) IS DISTINCT FROM lower(n.status)
+"""

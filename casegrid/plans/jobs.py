@@ -392,3 +392,8 @@ def reply_prompts_job(spark, source_dir):
 
 def reply_markdown_job(spark, source_dir):
     return replies.reply_markdown(read_table(spark, source_dir, "complaints"))
+
+
+def status_mismatch_job(spark, source_dir):
+    t = _t(spark, source_dir, "complaints", "complaint_processes")
+    return quality.status_mismatch(t["complaints"], t["complaint_processes"])
