@@ -4,28 +4,39 @@ loading a staged folder, ordered exports and date-range backfills."""
 from __future__ import annotations
 
 import datetime as dt
-import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casegrid.functions.dates import as_date, date_lit, on_day, to_day
+from casegrid.functions.dates import as_date, date_lit
 from casegrid.plans.dimensions import SOURCE_OF, InvalidPhone, build_dimension, invalid_phone_count
 from casegrid.plans.facts import complaint_facts, news_facts
 from casegrid.sources.schemas import (
-    DIMENSION_TABLES, FACT_TABLES, OPERATIONAL_TABLES, PARTITION_COLUMN, SOURCE_SCHEMAS,
-    column_names, staged_schema,
+    DIMENSION_TABLES, FACT_TABLES, OPERATIONAL_TABLES, PARTITION_COLUMN, staged_schema,
 )
 from casegrid.sources.staged import (
     CSV_OPTIONS, read_staged_csv, route_staged_files, staged_path, write_staged_csv,
 )
 from casegrid.sources.tables import read_table, table_path
-from casegrid.sources.warehouse import (
-    LoadRejected, load_problems, partition_dir, write_dimension_day, write_fact,
-)
+from casegrid.sources.warehouse import LoadRejected, partition_dir, write_dimension_day, write_fact
 
 WAREHOUSE_TABLES = [*FACT_TABLES, *DIMENSION_TABLES]
+# Independent writes of a run are submitted as concurrent Spark jobs: the
+# day slices are small, and running them side by side keeps the cluster busy
+# while the large fact jobs run.
+CONCURRENT_JOBS = 4
+
+
+def in_parallel(fn, items, max_workers: int = CONCURRENT_JOBS) -> list:
+    """Apply ``fn`` to every item from driver threads (each submits its own
+    Spark jobs); results keep the order of ``items``, errors propagate."""
+    items = list(items)
+    if len(items) <= 1 or max_workers <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def land_sources(spark: SparkSession, tables: dict[str, DataFrame], landing_root: str,
@@ -35,8 +46,7 @@ def land_sources(spark: SparkSession, tables: dict[str, DataFrame], landing_root
     sees one state and never reads the operational database twice) plus a
     summary: table_name, rows, max_updated_at. Row count and latest update
     are observed during the write, not computed by another scan."""
-    summary = []
-    for name in names:
+    def land(name: str):
         df = tables[name]
         has_updated = "updated_at" in df.columns
         obs = Observation(f"landed_{name}")
@@ -45,7 +55,9 @@ def land_sources(spark: SparkSession, tables: dict[str, DataFrame], landing_root
                        .alias("max_updated_at"))
         df.observe(obs, *metrics).write.mode("overwrite").parquet(table_path(landing_root, name))
         got = obs.get
-        summary.append((name, int(got["rows"]), got["max_updated_at"]))
+        return name, int(got["rows"]), got["max_updated_at"]
+
+    summary = in_parallel(land, names)
     landed = {name: read_table(spark, landing_root, name) for name in names}
     report = spark.createDataFrame(summary, "table_name string, rows bigint, max_updated_at timestamp_ntz")
     return landed, report
@@ -79,32 +91,47 @@ def staged_csv_export(tables: dict[str, DataFrame], staging_root: str, run_date:
     updated_date; an empty table gets a header-only file."""
     _check_phones(tables, run_date, on_invalid)
     built = build_warehouse_tables(tables, run_date, on_invalid)
-    out = []
-    for table in WAREHOUSE_TABLES:
+
+    def stage(table: str):
         rows = write_staged_csv(built[table], staging_root, table, run_date)
-        out.append((staged_path(staging_root, table, run_date).split("/")[-1], rows))
-    return out
+        return staged_path(staging_root, table, run_date).split("/")[-1], rows
 
+    return in_parallel(stage, WAREHOUSE_TABLES)
 
-def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str) -> list[tuple[str, int]]:
+
+def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
+                       raise_rejections: bool = True) -> list[tuple[str, int]]:
     """Load every routed file of a staged day folder into the warehouse.
 
     Facts get ``updated_at`` = the file's date at 00:00 and replace their
     table; dimensions replace only the partition of the file's date and are
     rejected (table unchanged) when a row is from another day or a required
-    column is NULL. Unrouted files are skipped. Returns (table, rows)."""
+    column is NULL. Unrouted files are skipped. A rejected table does not
+    stop the others; once all are done the rejections are raised together
+    (or, with ``raise_rejections=False``, reported as 0 rows). Returns
+    (table, rows written)."""
     routes = route_staged_files(spark, folder).where(F.col("target").isNotNull()).collect()
-    results = []
-    for r in sorted(routes, key=lambda r: WAREHOUSE_TABLES.index(r["target"])):
+    routes = sorted(routes, key=lambda r: WAREHOUSE_TABLES.index(r["target"]))
+
+    def load(r):
         table, day = r["target"], r["file_date"]
         df = read_staged_csv(spark, f"{folder.rstrip('/')}/{r['file_name']}", table)
-        if table in FACT_TABLES:
-            stamped = df.withColumn("updated_at", F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz"))
-            results.append((table, write_fact(stamped, warehouse_root, table, check_required=False)))
-        else:
-            results.append((table, write_dimension_day(df.withColumn(PARTITION_COLUMN, date_lit(day)),
-                                                       warehouse_root, table, day)))
-    return results
+        try:
+            if table in FACT_TABLES:
+                stamp = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+                return table, write_fact(df.withColumn("updated_at", stamp), warehouse_root, table,
+                                         check_required=False), None
+            rows = write_dimension_day(df.withColumn(PARTITION_COLUMN, date_lit(day)),
+                                       warehouse_root, table, day)
+            return table, rows, None
+        except LoadRejected as exc:
+            return table, 0, exc
+
+    done = in_parallel(load, routes)
+    rejected = [str(exc) for _, _, exc in done if exc is not None]
+    if rejected and raise_rejections:
+        raise LoadRejected("; ".join(rejected))
+    return [(table, rows) for table, rows, _ in done]
 
 
 def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str,
@@ -169,7 +196,7 @@ PROGRESS_SCHEMA = "table_name string, day date, rows bigint"
 
 def _read_progress(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+        return spark.read.schema(PROGRESS_SCHEMA).option("basePath", path).parquet(path)
     except AnalysisException:
         return None
 
@@ -185,8 +212,9 @@ def day_range_backfill(spark: SparkSession, tables: dict[str, DataFrame], wareho
     every other day is untouched; days of the range with no rows get an
     empty partition. A day whose slice has a NULL required column is
     rejected and keeps its earlier partition. Invalid phones drop their rows.
-    After each table the finished (table, day, rows) are appended to
-    ``progress_path``; a restart skips tables already recorded for the range.
+    The five tables run as concurrent jobs. After each table its finished
+    (day, rows) are appended under ``progress_path``; a restart skips tables
+    already recorded for the whole range.
     Returns table_name, day, rows for every table and day of the range.
     """
     lo, hi = as_date(first_day), as_date(last_day)
@@ -201,36 +229,38 @@ def day_range_backfill(spark: SparkSession, tables: dict[str, DataFrame], wareho
         finished = {r["table_name"] for r in done.where(in_range("day"))
                     .groupBy("table_name").agg(F.count_distinct("day").alias("n"))
                     .where(F.col("n") == len(days)).collect()}
-    for table in DIMENSION_TABLES:
-        if table in finished:
-            continue
+    start = F.lit(f"{lo} 00:00:00").cast("timestamp_ntz")
+    stop = F.lit(f"{hi + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+
+    def backfill_table(table: str) -> None:
         source_name = SOURCE_OF[table]
-        window = tables[source_name].where((F.col("updated_at") >= F.lit(f"{lo} 00:00:00").cast("timestamp_ntz"))
-                              & (F.col("updated_at") < F.lit(f"{hi + dt.timedelta(days=1)} 00:00:00")
-                                 .cast("timestamp_ntz")))
         ranged = dict(tables)
-        ranged[source_name] = window
+        ranged[source_name] = tables[source_name].where((F.col("updated_at") >= start)
+                                                        & (F.col("updated_at") < stop))
         rows = build_dimension(table, ranged, None, on_invalid="drop")
-        # One pass over the range: per-day NULLs in required columns.
-        bad_days = {r[PARTITION_COLUMN] for r in rows.groupBy(PARTITION_COLUMN).agg(
-            F.count_if(F.col("created_at").isNull() | F.col("updated_at").isNull()).alias("bad"))
-            .where(F.col("bad") > 0).collect()}
+        # One pass over the range: rows per day and days with NULLs in
+        # required columns (those days are rejected and keep their data).
+        per_day = rows.groupBy(PARTITION_COLUMN).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("created_at").isNull() | F.col("updated_at").isNull()).alias("bad")).collect()
+        bad_days = {r[PARTITION_COLUMN] for r in per_day if r["bad"]}
+        counts = {r[PARTITION_COLUMN]: int(r["n"]) for r in per_day if not r["bad"]}
         good = rows.where(~F.col(PARTITION_COLUMN).isin(list(bad_days))) if bad_days else rows
-        obs = Observation(f"backfill_{table}")
-        counted = good.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (counted.hint("rebalance", PARTITION_COLUMN)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(f"{warehouse_root.rstrip('/')}/{table}"))
-        written_days = {r[PARTITION_COLUMN] for r in good.select(PARTITION_COLUMN).distinct().collect()}
+        if counts:
+            (good.hint("rebalance", PARTITION_COLUMN)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PARTITION_COLUMN).parquet(f"{warehouse_root.rstrip('/')}/{table}"))
         for d in days:
-            if d not in written_days and d not in bad_days:
+            if d not in counts and d not in bad_days:
+                # No rows that day: the partition is replaced by an empty one.
                 empty = good.where(F.lit(False)).drop(PARTITION_COLUMN)
                 empty.write.mode("overwrite").parquet(partition_dir(warehouse_root, table, d))
-        per_day = (spark.read.parquet(f"{warehouse_root.rstrip('/')}/{table}")
-                   .where(in_range(PARTITION_COLUMN)).groupBy(PARTITION_COLUMN).count().collect())
-        counts = {r[PARTITION_COLUMN]: int(r["count"]) for r in per_day}
-        record = spark.createDataFrame([(table, d, counts.get(d, 0)) for d in days], PROGRESS_SCHEMA)
-        record.write.mode("append").parquet(progress_path)
+        # Each table records its days under its own folder, so concurrent
+        # tables never append into the same output folder.
+        record = spark.createDataFrame([(d, counts.get(d, 0)) for d in days], "day date, rows bigint")
+        record.write.mode("append").parquet(f"{progress_path.rstrip('/')}/table_name={table}")
+
+    in_parallel(backfill_table, [t for t in DIMENSION_TABLES if t not in finished])
     progress = _read_progress(spark, progress_path)
     return (progress.where(in_range("day"))
             .groupBy("table_name", "day").agg(F.max("rows").alias("rows")))

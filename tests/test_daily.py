@@ -4,7 +4,6 @@ tables: row counts against the SQL of each table, reruns, resumption."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from casegrid.operators import dimension_rows as dr
 from casegrid.plans import daily
