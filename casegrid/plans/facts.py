@@ -5,9 +5,11 @@ admin are all known. It carries table-wide counts (repeated on every row),
 the complaint's handling days and its user's outcome counts. All measures
 come from the base tables, before any join.
 
-Plan shape: the step stream joins complaints on ``complaint_id`` and picks up
-the per-complaint handling days on the same key (one shuffle by complaint
-id), then the user-level attributes on ``user_id`` (one shuffle by user id).
+Plan shape: one aggregate of the step log per complaint id yields both the
+newest status (for the table-wide counts) and the handling days. The step
+stream joins complaints on ``complaint_id`` and picks up the handling days on
+the same key (one shuffle by complaint id), then the user-level attributes
+on ``user_id`` (one shuffle by user id).
 The table-wide counts are one-row aggregates broadcast to every row, which is
 bounded by construction. A hot user or complaint is split by adaptive
 execution's skew-join handling.
@@ -27,8 +29,8 @@ from casegrid.functions.dates import day_start
 from casegrid.functions.ids import ensure_prefix
 from casegrid.functions.labels import REJECTED_STATUS, RESOLVED_STATUS, label_is
 from casegrid.operators.measures import (
-    category_extremes, category_like_totals, complaint_global_counts, complaint_step_times,
-    greatest_id_ignoring_case, last_created_news, latest_status_counts, process_time,
+    category_extremes, category_like_totals, complaint_global_counts, greatest_id_ignoring_case,
+    last_created_news, process_time, status_counts_of, step_summary,
 )
 from casegrid.sources.schemas import WAREHOUSE_SCHEMAS, column_names
 
@@ -50,11 +52,12 @@ def user_outcomes(complaints: DataFrame) -> DataFrame:
 def complaint_facts(complaints: DataFrame, steps: DataFrame, users: DataFrame, admins: DataFrame,
                     run_date: dt.date | str) -> DataFrame:
     """The step-grain complaint fact, stamped with ``run_date`` 00:00."""
-    totals = complaint_global_counts(complaints).crossJoin(latest_status_counts(steps))
+    summary = step_summary(steps)
+    totals = complaint_global_counts(complaints).crossJoin(status_counts_of(summary))
     step_rows = steps.select(F.col("id").alias("complaint_process_id"), "complaint_id", "admin_id")
     complaint_rows = complaints.select(F.col("id").alias("complaint_id"), "user_id")
     by_complaint = (step_rows.join(complaint_rows, "complaint_id")
-                    .join(complaint_step_times(steps), "complaint_id", "left"))
+                    .join(summary.select("complaint_id", "verified_at", "closed_at"), "complaint_id", "left"))
     known_users = users.select(F.col("id").alias("user_id"))
     known_admins = admins.select(F.col("id").alias("admin_id"))
     rows = (by_complaint
