@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from casegrid.functions.dates import day_start
 from casegrid.functions.ids import ensure_prefix
 from casegrid.functions.text import markdown_quote, render_prompt, reply_json
+from casegrid.operators.skew import hot_keys, salted_join
 
 ModelFactory = Callable[[], Callable[[str], str]]
 
@@ -113,7 +114,7 @@ def complaint_lookup(requests: DataFrame, versions: DataFrame) -> DataFrame:
     newest = newest_description(versions).select(
         F.col("id").alias("complaint_id"), "description", F.lit(True).alias("found"))
     matchable, rest = _split_on_key(requests.select("request_id", "complaint_id"), "complaint_id")
-    hit = matchable.join(newest, "complaint_id", "left").select(
+    hit = salted_join(matchable, newest, "complaint_id", "left").select(
         "request_id", "complaint_id", F.coalesce("found", F.lit(False)).alias("found"), "description")
     miss = rest.select("request_id", "complaint_id", F.lit(False).alias("found"),
                        F.lit(None).cast("string").alias("description"))
@@ -130,12 +131,14 @@ def suggestion_lookup(complaints: DataFrame,
             .select("id", F.col("v.description").alias("description")))
 
 
-def resolve_requests(requests: DataFrame, lookup: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, lookup: DataFrame, hot: list | None = None) -> DataFrame:
     """request_id, complaint_id (as typed), found and complaint text. Found
-    means an exact match whose description is neither NULL nor empty."""
+    means an exact match whose description is neither NULL nor empty.
+    Popular complaints (``hot``, found from the requests when not given)
+    are salted in the join."""
     keyed = lookup.select(F.col("id").alias("complaint_id"), F.col("description").alias("complaint"))
     matchable, rest = _split_on_key(requests.select("request_id", "complaint_id"), "complaint_id")
-    hit = matchable.join(keyed, "complaint_id", "left")
+    hit = salted_join(matchable, keyed, "complaint_id", "left", hot=hot)
     found = F.coalesce(F.col("complaint") != "", F.lit(False))
     hit = hit.select("request_id", "complaint_id", found.alias("found"),
                      F.when(found, F.col("complaint")).alias("complaint"))
@@ -204,14 +207,29 @@ def batch_generate(prompts: DataFrame, model_factory: ModelFactory, output_path:
     return read_generated(spark, output_path)
 
 
-def attach_replies(resolved: DataFrame, template: ReplyTemplate, generated: DataFrame) -> DataFrame:
+def attach_replies(resolved: DataFrame, template: ReplyTemplate, generated: DataFrame,
+                   lookup: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """Join stored replies back to the requests. Not-found requests get the
-    fixed not-found text; a failed call gets a fixed fallback, never NULL."""
-    keyed = resolved.withColumn(
-        "prompt_key", F.when(F.col("found"), F.sha2(
-            render_prompt("complaint", template.before, template.after), 256)))
+    fixed not-found text; a failed call gets a fixed fallback, never NULL.
+
+    With the ``lookup`` set given, replies are first keyed by complaint id
+    (one row per complaint) and joined to the requests on that id with
+    popular complaints salted; otherwise they are joined on the prompt hash."""
     replies = generated.select("prompt_key", F.col("reply").alias("_reply"))
-    joined = keyed.join(replies, "prompt_key", "left")
+    if lookup is not None:
+        by_id = (lookup.where(F.coalesce(F.col("description") != "", F.lit(False)))
+                 .select(F.col("id").alias("complaint_id"),
+                         F.sha2(render_prompt("description", template.before, template.after), 256)
+                         .alias("prompt_key"))
+                 .join(replies, "prompt_key", "left").drop("prompt_key"))
+        found, rest = resolved.where(F.col("found")), resolved.where(~F.col("found"))
+        joined = salted_join(found, by_id, "complaint_id", "left", hot=hot).unionByName(
+            rest.withColumn("_reply", F.lit(None).cast("string")))
+    else:
+        keyed = resolved.withColumn(
+            "prompt_key", F.when(F.col("found"), F.sha2(
+                render_prompt("complaint", template.before, template.after), 256)))
+        joined = keyed.join(replies, "prompt_key", "left")
     reply = (F.when(~F.col("found"), F.lit(NOT_FOUND_REPLY))
              .otherwise(F.coalesce(F.col("_reply"), F.lit(MODEL_FAILED_REPLY))))
     return joined.select("request_id", "complaint_id", "found", "complaint", reply.alias("reply"))
@@ -222,10 +240,12 @@ def reply_suggestions(requests: DataFrame, complaints: DataFrame, model_factory:
                       cutoff: dt.date | str = DEFAULT_LOOKUP_CUTOFF,
                       max_concurrency: int = 8) -> DataFrame:
     """Answer a whole table of reply requests in one run."""
-    resolved = resolve_requests(requests, suggestion_lookup(complaints, cutoff))
+    lookup = suggestion_lookup(complaints, cutoff)
+    hot = hot_keys(requests, "complaint_id")
+    resolved = resolve_requests(requests, lookup, hot)
     generated = batch_generate(reply_prompts(resolved, template), model_factory, output_path,
                                max_concurrency)
-    return attach_replies(resolved, template, generated)
+    return attach_replies(resolved, template, generated, lookup, hot)
 
 
 def reply_resolution_sql(cutoff: str = DEFAULT_LOOKUP_CUTOFF.isoformat()) -> str:

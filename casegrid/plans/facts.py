@@ -7,12 +7,11 @@ come from the base tables, before any join.
 
 Plan shape: one aggregate of the step log per complaint id yields both the
 newest status (for the table-wide counts) and the handling days. The step
-stream joins complaints on ``complaint_id`` and picks up the handling days on
-the same key (one shuffle by complaint id), then the user-level attributes
-on ``user_id`` (one shuffle by user id).
-The table-wide counts are one-row aggregates broadcast to every row, which is
-bounded by construction. A hot user or complaint is split by adaptive
-execution's skew-join handling.
+stream joins a one-row-per-complaint table (user and handling days) on
+``complaint_id``, then a one-row-per-user table (known users with their
+outcome counts) on ``user_id``. Both joins salt hot keys (a hotline user, a
+complaint with a huge history), see ``operators.skew``. The table-wide counts
+are one-row aggregates broadcast to every row, bounded by construction.
 
 news_facts has one row per news item with a known admin, carrying the least
 and most liked category and the latest news creation time.
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from casegrid.functions.dates import day_start
 from casegrid.functions.ids import ensure_prefix
 from casegrid.functions.labels import REJECTED_STATUS, RESOLVED_STATUS, label_is
+from casegrid.operators.skew import hot_keys, hot_keys_by_column, salted_join
 from casegrid.operators.measures import (
     category_extremes, category_like_totals, complaint_global_counts, greatest_id_ignoring_case,
     last_created_news, process_time, status_counts_of, step_summary,
@@ -54,17 +54,23 @@ def complaint_facts(complaints: DataFrame, steps: DataFrame, users: DataFrame, a
     """The step-grain complaint fact, stamped with ``run_date`` 00:00."""
     summary = step_summary(steps)
     totals = complaint_global_counts(complaints).crossJoin(status_counts_of(summary))
-    step_rows = steps.select(F.col("id").alias("complaint_process_id"), "complaint_id", "admin_id")
-    complaint_rows = complaints.select(F.col("id").alias("complaint_id"), "user_id")
-    by_complaint = (step_rows.join(complaint_rows, "complaint_id")
-                    .join(summary.select("complaint_id", "verified_at", "closed_at"), "complaint_id", "left"))
-    known_users = users.select(F.col("id").alias("user_id"))
-    known_admins = admins.select(F.col("id").alias("admin_id"))
-    rows = (by_complaint
-            .join(known_admins, "admin_id", "left_semi")
-            .join(known_users, "user_id", "left_semi")
-            .join(user_outcomes(complaints), "user_id", "left")
-            .crossJoin(F.broadcast(totals)))
+    # Per-complaint and per-user attributes are each folded into one row per
+    # key first, so the (large) step stream takes part in two joins only,
+    # each with hot keys salted.
+    complaint_info = (complaints.select(F.col("id").alias("complaint_id"), "user_id")
+                      .join(summary.select("complaint_id", "verified_at", "closed_at"), "complaint_id", "left"))
+    user_info = (users.select(F.col("id").alias("user_id")).distinct()
+                 .join(user_outcomes(complaints), "user_id", "left"))
+    # Hot admins and complaints from one pass over the step log; hot users
+    # from the complaints they filed, a smaller table with the same skew.
+    hot = hot_keys_by_column(steps, ["admin_id", "complaint_id"])
+    hot_users = hot_keys(complaints, "user_id")
+    step_rows = salted_join(steps.select(F.col("id").alias("complaint_process_id"), "complaint_id", "admin_id"),
+                            admins.select(F.col("id").alias("admin_id")).distinct(), "admin_id", "left_semi",
+                            hot=hot["admin_id"])
+    rows = salted_join(step_rows, complaint_info, "complaint_id", hot=hot["complaint_id"])
+    rows = salted_join(rows, user_info, "user_id", hot=hot_users)
+    rows = rows.crossJoin(F.broadcast(totals))
     return rows.select(
         "user_id", ensure_prefix("complaint_id").alias("complaint_id"), "complaint_process_id", "admin_id",
         "total_complaints", "sum_verification", "sum_onprogress", "sum_resolved", "sum_rejected",
