@@ -223,7 +223,9 @@ def complaints_without_steps(complaints: DataFrame, steps: DataFrame,
                              as_of: dt.date | str = "2024-07-01") -> DataFrame:
     """Complaints with no step at all (ids matched exactly), with the days
     waited until ``as_of``."""
-    touched = steps.where(F.col("complaint_id").isNotNull()).select(F.col("complaint_id").alias("id"))
+    # One row per touched id (combined map-side), so a complaint with many
+    # steps does not weigh on the anti-join.
+    touched = steps.where(F.col("complaint_id").isNotNull()).select(F.col("complaint_id").alias("id")).distinct()
     return (complaints.join(touched, "id", "left_anti")
             .select("id", "user_id", "status", "created_at",
                     F.datediff(date_lit(as_of), to_day("created_at")).alias("days_waiting")))

@@ -39,7 +39,8 @@ def distinct_per_group(df: DataFrame, group: str, value: str, out: str,
     most one row per group)."""
     estimates = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = estimates.where(F.col("_est") < exact_below).select(group)
-    exact = (df.join(small, group, "left_semi").where(F.col(value).isNotNull())
+    # ``small`` has at most one row per group (per day here), a bounded list.
+    exact = (df.join(F.broadcast(small), group, "left_semi").where(F.col(value).isNotNull())
              .select(group, value).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
     return (estimates.join(exact, group, "left")
             .select(group, F.coalesce("_exact", "_est").cast("double").alias(out)))

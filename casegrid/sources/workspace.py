@@ -16,12 +16,20 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a local one only if unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions expose no SparkContext; there the
+        # folder must come from the session configuration.
+        sc = None
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None:
+        if not conf_dir:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return conf_dir.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        target = conf_dir or tempfile.mkdtemp(prefix="casegrid-")
-        sc.setCheckpointDir(target)
+        sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="casegrid-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
