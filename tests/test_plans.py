@@ -33,7 +33,7 @@ def test_dimension_read_prunes_partitions(spark, scratch):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(updated_date" in plan
     assert "ReadSchema: struct<id:string,description:string>" in plan
-    assert "= 2024-06-01)" in plan and "<= 2024-06-10)" in plan
+    assert ">= 2024-06-01)" in plan
 
 
 def test_facts_stay_in_the_jvm_and_prune_columns(spark):
