@@ -23,10 +23,11 @@ def test_neighbours_across_slices(spark):
     rows += rows[:40]  # repeated deliveries of the same positions
     df = spark.createDataFrame(rows, "k string, t bigint, v string")
     for direction in ("previous", "next"):
-        out = neighbour_in_group(df, "k", ["t"], ["v"], direction=direction, prefix="n_",
-                                 num_slices=6, drop_duplicate_positions=True)
-        got = sorted((r.k, r.t, r.v, r.n_v) for r in out.collect())
-        assert got == brute(rows, direction)
+        for share in (0.01, 0.5, 1.1):  # some hot keys, only "hot", none
+            out = neighbour_in_group(df, "k", ["t"], ["v"], direction=direction, prefix="n_",
+                                     num_slices=6, drop_duplicate_positions=True, share=share)
+            got = sorted((r.k, r.t, r.v, r.n_v) for r in out.collect())
+            assert got == brute(rows, direction), (direction, share)
 
 
 def test_null_order_values_come_first(spark):
