@@ -140,3 +140,14 @@ SELECT id, NULLIF(name, '') AS name, NULLIF(email, '') AS email, CAST(telephone_
        is_super_admin, created_at, updated_at, deleted_at, DATE '{day}' AS updated_date
 FROM admins WHERE {_sql_slice(day)} AND {_phone_ok_sql()}
 """
+
+
+def dim_complaints_range_sql(first_day: str, last_day: str | None = None) -> str:
+    """id, description, updated_date of the complaint dimension built for
+    every day, over first_day <= updated_date <= last_day."""
+    upper = f" AND CAST(updated_at AS DATE) <= DATE '{last_day}'" if last_day else ""
+    return f"""
+SELECT CASE WHEN starts_with(id, 'C-') THEN id ELSE 'C-' || id END AS id,
+       NULLIF(description, '') AS description, CAST(updated_at AS DATE) AS updated_date
+FROM complaints WHERE updated_at IS NOT NULL AND CAST(updated_at AS DATE) >= DATE '{first_day}'{upper}
+"""

@@ -284,3 +284,27 @@ SELECT id, CASE WHEN description IS NULL THEN NULL ELSE
   || CASE WHEN ends_with(description, chr(10)) THEN chr(10) ELSE '' END END AS quoted
 FROM complaints
 """
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def complaint_lookup_sql() -> str:
+    from casegrid.operators.feed import COMPLAINT_DAILY_VERSIONS_SQL
+    return f"""
+WITH v AS ({COMPLAINT_DAILY_VERSIONS_SQL}),
+newest AS (SELECT id, description FROM (
+  SELECT id, description, row_number() OVER (PARTITION BY id ORDER BY updated_date DESC, updated_at DESC,
+                                                 description DESC NULLS LAST) rn FROM v) t WHERE rn = 1)
+SELECT r.request_id, r.complaint_id, n.id IS NOT NULL AS found, n.description
+FROM reply_requests r LEFT JOIN newest n ON n.id = r.complaint_id
+"""
+
+
+def reply_prompts_sql(template: ReplyTemplate = OFFICER_REPLY_TEMPLATE,
+                      cutoff: str = DEFAULT_LOOKUP_CUTOFF.isoformat()) -> str:
+    return f"""
+SELECT request_id, {_sql_text(template.before)} || complaint || {_sql_text(template.after)} AS prompt
+FROM ({reply_resolution_sql(cutoff)}) t WHERE found
+"""

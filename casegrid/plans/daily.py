@@ -4,6 +4,7 @@ loading a staged folder, ordered exports and date-range backfills."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ from casegrid.sources.tables import read_table, table_path
 from casegrid.sources.warehouse import LoadRejected, partition_dir, write_dimension_day, write_fact
 
 WAREHOUSE_TABLES = [*FACT_TABLES, *DIMENSION_TABLES]
+log = logging.getLogger(__name__)
 # Independent writes of a run are submitted as concurrent Spark jobs: the
 # day slices are small, and running them side by side keeps the cluster busy
 # while the large fact jobs run.
@@ -100,16 +102,16 @@ def staged_csv_export(tables: dict[str, DataFrame], staging_root: str, run_date:
 
 
 def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
-                       raise_rejections: bool = True) -> list[tuple[str, int]]:
+                       raise_rejections: bool = False) -> list[tuple[str, int]]:
     """Load every routed file of a staged day folder into the warehouse.
 
     Facts get ``updated_at`` = the file's date at 00:00 and replace their
     table; dimensions replace only the partition of the file's date and are
     rejected (table unchanged) when a row is from another day or a required
     column is NULL. Unrouted files are skipped. A rejected table does not
-    stop the others; once all are done the rejections are raised together
-    (or, with ``raise_rejections=False``, reported as 0 rows). Returns
-    (table, rows written)."""
+    stop the others: it is logged and reported with 0 rows written (or, with
+    ``raise_rejections=True``, all rejections are raised together once the
+    other tables are loaded). Returns (table, rows written)."""
     routes = route_staged_files(spark, folder).where(F.col("target").isNotNull()).collect()
     routes = sorted(routes, key=lambda r: WAREHOUSE_TABLES.index(r["target"]))
 
@@ -129,6 +131,8 @@ def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
 
     done = in_parallel(load, routes)
     rejected = [str(exc) for _, _, exc in done if exc is not None]
+    for message in rejected:
+        log.warning(message)
     if rejected and raise_rejections:
         raise LoadRejected("; ".join(rejected))
     return [(table, rows) for table, rows, _ in done]
@@ -144,7 +148,9 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str
     3. Load the staged folder into ``<work_root>/warehouse``: facts replace
        their tables, dimensions replace partition ``d`` only.
     Rerunning a day rewrites the same files and partitions, so it is
-    idempotent. Returns table_name and rows written per warehouse table.
+    idempotent. A table whose load is rejected (NULL audit times) keeps its
+    earlier contents and reports 0 rows. Returns table_name and rows written
+    per warehouse table.
     """
     root = work_root.rstrip("/")
     landed, _ = land_sources(spark, tables, f"{root}/landing")
@@ -167,6 +173,7 @@ def ordered_fact_export(complaint_fact: DataFrame, news_fact: DataFrame, export_
     """
     root = export_root.rstrip("/")
     cf = complaint_fact.drop("updated_at").orderBy("user_id", "complaint_process_id")
+    # Ties on user_id are ordered by step id, so the file order is fixed.
     nf = news_fact.drop("updated_at").orderBy("news_id")
     for df, name in ((cf, "complaint_facts"), (nf, "news_facts")):
         writer = df.write.mode("overwrite")
@@ -264,3 +271,60 @@ def day_range_backfill(spark: SparkSession, tables: dict[str, DataFrame], wareho
     progress = _read_progress(spark, progress_path)
     return (progress.where(in_range("day"))
             .groupBy("table_name", "day").agg(F.max("rows").alias("rows")))
+
+
+def source_extract_sql() -> str:
+    """table_name, rows, max_updated_at of the six sources."""
+    parts = [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+             f"{'max(updated_at)' if t != 'categories' else 'CAST(NULL AS TIMESTAMP)'} AS max_updated_at "
+             f"FROM {t}" for t in OPERATIONAL_TABLES]
+    return " UNION ALL ".join(parts)
+
+
+def _table_sqls(day: str) -> dict[str, str]:
+    from casegrid.operators import dimension_rows as dr
+    from casegrid.plans.facts import complaint_facts_sql, news_facts_sql
+    return {"complaint_facts": complaint_facts_sql(day), "news_facts": news_facts_sql(day),
+            "dim_complaints": dr.dim_complaints_sql(day), "dim_users": dr.dim_users_sql(day),
+            "dim_admins": dr.dim_admins_sql(day), "dim_complaint_processes": dr.dim_complaint_processes_sql(day),
+            "dim_news": dr.dim_news_sql(day)}
+
+
+def daily_load_sql(day: str) -> str:
+    """table_name and rows written by the daily run (invalid phones dropped)."""
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({q}) x"
+                              for t, q in _table_sqls(day).items())
+
+
+def staged_csv_export_sql(day: str) -> str:
+    """File name and rows of each staged CSV of the day."""
+    from casegrid.sources.schemas import STAGED_NAMES
+    return " UNION ALL ".join(
+        f"SELECT '{STAGED_NAMES[t]}_{day}.csv' AS name, CAST(count(*) AS BIGINT) AS rows FROM ({q}) x"
+        for t, q in _table_sqls(day).items())
+
+
+def day_range_backfill_sql(first_day: str, last_day: str) -> str:
+    """table_name, day, rows of the five dimensions for every day of the range."""
+    from casegrid.operators import dimension_rows as dr
+    builders = {"dim_complaints": dr.dim_complaints_sql, "dim_users": dr.dim_users_sql,
+                "dim_admins": dr.dim_admins_sql, "dim_complaint_processes": dr.dim_complaint_processes_sql,
+                "dim_news": dr.dim_news_sql}
+    parts = []
+    d = as_date(first_day)
+    while d <= as_date(last_day):
+        for t, b in builders.items():
+            parts.append(f"SELECT '{t}' AS table_name, DATE '{d}' AS day, CAST(count(*) AS BIGINT) AS rows "
+                         f"FROM ({b(d.isoformat())}) x")
+        d += dt.timedelta(days=1)
+    return " UNION ALL ".join(parts)
+
+
+def ordered_fact_export_sql(day: str) -> str:
+    """Line numbers of the complaint fact sorted by user, then step id."""
+    from casegrid.plans.facts import complaint_facts_sql
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY user_id, complaint_process_id) AS BIGINT) AS line,
+       user_id, complaint_process_id
+FROM ({complaint_facts_sql(day)}) f
+"""

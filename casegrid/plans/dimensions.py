@@ -92,3 +92,23 @@ def required_columns_check(tables: dict[str, DataFrame], day: dt.date | str) ->
             ((F.col("created_at") + F.col("updated_at")) > 0).alias("rejected"),
         ).select("table_name", "c.column_name", "c.null_rows", "rejected"))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def required_columns_check_sql(day: str) -> str:
+    slice_ = (f"updated_at >= TIMESTAMP '{day} 00:00:00' "
+              f"AND updated_at < TIMESTAMP '{day} 00:00:00' + INTERVAL 1 DAY")
+    parts = []
+    for table, source in SOURCE_OF.items():
+        if table == "dim_news":
+            src = f"(SELECT n.* FROM news n JOIN categories c ON c.id = n.category_id) s"
+        else:
+            src = f"{source} s"
+        parts.append(f"""
+SELECT '{table}' AS table_name, c.column_name,
+       CASE c.column_name WHEN 'created_at' THEN n_created ELSE n_updated END AS null_rows,
+       (n_created + n_updated) > 0 AS rejected
+FROM (SELECT CAST(count(*) FILTER (WHERE created_at IS NULL) AS BIGINT) AS n_created,
+             CAST(count(*) FILTER (WHERE updated_at IS NULL) AS BIGINT) AS n_updated
+      FROM {src} WHERE {slice_}) x,
+     (VALUES ('created_at'), ('updated_at')) c(column_name)""")
+    return " UNION ALL ".join(parts)

@@ -212,6 +212,12 @@ def complaint_id_prefix_job(spark, source_dir):
     return c.select(F.col("id").alias("raw_id"), ensure_prefix("id").alias("normalized_id"))
 
 
+COMPLAINT_ID_PREFIX_SQL = """
+SELECT id AS raw_id, CASE WHEN starts_with(id, 'C-') THEN id ELSE 'C-' || id END AS normalized_id
+FROM complaints
+"""
+
+
 def phone_normalize_job(spark, source_dir):
     return quality.phone_normalize(_t(spark, source_dir, "users", "admins"))
 

@@ -113,3 +113,14 @@ def reply_requests_stream(requests: DataFrame, lookup: DataFrame, model_factory:
     return (requests.writeStream.option("checkpointLocation", checkpoint_path)
             .foreachBatch(answer)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+FEED_DAILY_CHANGES_SQL = """
+SELECT CAST(commit_ts AS DATE) AS day, op, CAST(count(DISTINCT lsn) AS BIGINT) AS changes
+FROM complaint_feed GROUP BY 1, 2
+"""
+
+STEP_COUNTS_BY_DAY_SQL = """
+SELECT CAST(created_at AS DATE) AS day, lower(status) AS status, CAST(count(*) AS BIGINT) AS steps
+FROM complaint_processes GROUP BY 1, 2
+"""
