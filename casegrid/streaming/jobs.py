@@ -7,12 +7,14 @@ so restarts neither lose nor double-count input. Targets are written from
 ``foreachBatch``; a replayed batch rewrites the same output, so writes are
 idempotent.
 
-The aggregating jobs emit their complete result each batch and overwrite the
-target, which keeps the target equal to the state but costs a rewrite of
-the (aggregated, hence small) result per batch. The upsert job does the
-same for the current-state table; at very large key counts use the RocksDB
-state store provider (``spark.sql.streaming.stateStore.providerClass``) and a
-longer trigger interval.
+The counting jobs keep their counts in the state store and emit the
+complete (aggregated, hence small) result each batch. The upsert job keeps
+no streaming state at all: each batch appends, under its own batch folder,
+the newest change per complaint it saw, and the current state is the newest
+change per complaint over all batch folders (merge on read). A batch's cost
+is proportional to the batch, not to the table. For large state in the
+counting jobs use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -35,21 +37,36 @@ def _overwrite(target_path: str, shape):
     return write
 
 
+CHANGES = "changes"
+
+
 def feed_upsert_stream(feed: DataFrame, target_path: str, checkpoint_path: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``target_path`` equal to the current state of every complaint:
-    per id the greatest-lsn change wins (late or repeated deliveries never
-    overwrite a newer change); a delete removes the complaint."""
-    newest = feed.groupBy("id").agg(F.max(F.struct("lsn", "op", *IMAGE_COLUMNS)).alias("c"))
+    """Keep the complaints table under ``target_path`` current: per id the
+    greatest-lsn change wins (late or repeated deliveries never replace a
+    newer change); a delete removes the complaint.
+
+    Each micro-batch writes the newest change per id of that batch, deletes
+    included, to ``<target>/changes/batch=<id>``; a replayed batch rewrites
+    its own folder, so applying a batch twice changes nothing. Read the table
+    with :func:`current_state`."""
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        newest = (batch.groupBy("id").agg(F.max(F.struct("lsn", "op", *IMAGE_COLUMNS)).alias("c"))
+                  .select("id", "c.*"))
+        newest.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/{CHANGES}/batch={epoch_id}")
+
+    return (feed.writeStream.option("checkpointLocation", checkpoint_path)
+            .foreachBatch(apply)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return (batch.select("id", "c.*").where(F.col("op") != DELETE)
-                .select("id", *IMAGE_COLUMNS, F.col("lsn").alias("last_lsn")))
 
-    return (newest.writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint_path)
-            .foreachBatch(_overwrite(target_path, shape))
-            .trigger(**(trigger or {"availableNow": True})).start())
+def current_state(spark: SparkSession, target_path: str) -> DataFrame:
+    """The current complaints table kept by :func:`feed_upsert_stream`: the
+    greatest-lsn change per id over all applied batches, deletes removed."""
+    changes = spark.read.parquet(f"{target_path.rstrip('/')}/{CHANGES}")
+    newest = changes.groupBy("id").agg(F.max(F.struct("lsn", "op", *IMAGE_COLUMNS)).alias("c"))
+    return (newest.select("id", "c.*").where(F.col("op") != DELETE)
+            .select("id", *IMAGE_COLUMNS, F.col("lsn").alias("last_lsn")))
 
 
 def feed_daily_changes_stream(feed: DataFrame, target_path: str, checkpoint_path: str,

@@ -29,7 +29,7 @@ def feed_stream_upsert_run(spark: SparkSession, source_dir: str) -> DataFrame:
     q = jobs.feed_upsert_stream(stream_of(spark, source_dir, "complaint_feed"),
                                 f"{root}/complaints_current", f"{root}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/complaints_current")
+    return jobs.current_state(spark, f"{root}/complaints_current")
 
 
 def feed_stream_daily_changes_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,8 +44,14 @@ def test_feed_upsert_survives_restart(spark, scratch):
 
     run_in_two_goes(spark, make, src, "complaint_feed", 2)
     want = complaint_current_state(read_table(spark, data_dir("sf0.01"), "complaint_feed"))
-    assert_same_rows(rows_of_spark(spark.read.parquet(target).select(*want.columns)),
-                     rows_of_spark(want), "feed upsert")
+    got = jobs.current_state(spark, target)
+    assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want), "feed upsert")
+    # Replaying everything from a lost checkpoint over the same target
+    # leaves the table unchanged.
+    jobs.feed_upsert_stream(spark.readStream.schema(SOURCE_SCHEMAS["complaint_feed"]).parquet(src),
+                            target, os.path.join(scratch, "ckpt-again")).awaitTermination()
+    assert_same_rows(rows_of_spark(jobs.current_state(spark, target).select(*want.columns)),
+                     rows_of_spark(want), "feed upsert after replay")
 
 
 def test_daily_changes_count_each_change_once(spark, scratch):
