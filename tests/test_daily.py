@@ -83,4 +83,7 @@ def test_staged_folder_load_rejects_rows_from_another_day(spark, scratch):
     from casegrid.sources.warehouse import LoadRejected
     with pytest.raises(LoadRejected):
         daily.staged_folder_load(spark, os.path.join(scratch, "stage2", "2024-06-21"),
-                                 os.path.join(scratch, "wh"))
+                                 os.path.join(scratch, "wh"), raise_rejections=True)
+    # By default the rejection is reported as 0 rows written.
+    assert daily.staged_folder_load(spark, os.path.join(scratch, "stage2", "2024-06-21"),
+                                    os.path.join(scratch, "wh")) == [("dim_complaints", 0)]
