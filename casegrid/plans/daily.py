@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions.dates import as_date, date_lit
+from casegrid.operators.quality import invalid_phone_quarantine
 from casegrid.plans.dimensions import SOURCE_OF, InvalidPhone, build_dimension, invalid_phone_count
 from casegrid.plans.facts import complaint_facts, news_facts
 from casegrid.sources.schemas import (
@@ -147,6 +148,8 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str
        under ``<work_root>/staging/<d>/<table>_<d>.csv``.
     3. Load the staged folder into ``<work_root>/warehouse``: facts replace
        their tables, dimensions replace partition ``d`` only.
+    With ``on_invalid='drop'`` the user and admin rows dropped for an invalid
+    phone are written to ``<work_root>/quarantine/updated_date=<d>``.
     Rerunning a day rewrites the same files and partitions, so it is
     idempotent. A table whose load is rejected (NULL audit times) keeps its
     earlier contents and reports 0 rows. Returns table_name and rows written
@@ -154,6 +157,11 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str
     """
     root = work_root.rstrip("/")
     landed, _ = land_sources(spark, tables, f"{root}/landing")
+    if on_invalid == "drop":
+        # Rows dropped for an invalid phone are kept beside the day's load.
+        quarantine = invalid_phone_quarantine(landed, run_date)
+        quarantine.write.mode("overwrite").parquet(
+            f"{root}/quarantine/{PARTITION_COLUMN}={as_date(run_date).isoformat()}")
     staged_csv_export(landed, f"{root}/staging", run_date, on_invalid)
     loaded = dict(staged_folder_load(spark, f"{root}/staging/{as_date(run_date).isoformat()}",
                                      f"{root}/warehouse"))
