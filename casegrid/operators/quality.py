@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casegrid.functions.dates import on_day, to_day
 from casegrid.functions.labels import STATUS_LABELS, TYPE_LABELS, canonical_label
 from casegrid.functions.phones import INVALID, phone_invalid_reason, phone_outcome, phone_value
-from casegrid.operators.skew import hot_keys_by_column, salted_join
+from casegrid.operators.skew import hot_keys_of, salted_join
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -36,19 +36,15 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     NULL references are counted apart and never enter the join, so a large
     share of NULLs cannot pile up in one join partition."""
     # Hot references (a hotline user, the intake admin) are salted in the
-    # anti-joins; they are found with one pass per child table.
-    child_columns: dict[str, list[str]] = {}
-    for _, child, ccol, _, _ in REFERENCES:
-        child_columns.setdefault(child, []).append(ccol)
-    hot = {(child, c): keys for child, cols in child_columns.items()
-           for c, keys in hot_keys_by_column(tables[child], cols).items()}
+    # anti-joins; they are found for all relations in one job.
+    hot = hot_keys_of({relation: (tables[child], ccol) for relation, child, ccol, _, _ in REFERENCES})
     rows = []
     for relation, child, ccol, parent, pcol in REFERENCES:
         ref = tables[child].select(F.col(ccol).alias("ref"))
         counts = ref.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("ref").isNull()).alias("nulls"))
         keys = tables[parent].select(F.col(pcol).alias("ref")).distinct()
         orphans = (salted_join(ref.where(F.col("ref").isNotNull()), keys, "ref", "left_anti",
-                               hot=hot[(child, ccol)])
+                               hot=hot[relation])
                    .agg(F.count(F.lit(1)).alias("orphans")))
         rows.append(counts.crossJoin(orphans).select(F.lit(relation).alias("relation"),
                                                      "total", "nulls", "orphans"))

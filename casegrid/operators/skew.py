@@ -37,21 +37,31 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def hot_keys_by_column(df: DataFrame, columns: list[str], share: float = HOT_SHARE) -> dict[str, list]:
-    """Hot keys of several columns in one scan and one (partially
-    aggregated) shuffle: each row is unpivoted into (column, key) pairs and
-    counted. Keys come back in their column's type."""
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_key")) for c in columns
-    ])).alias("p")).select("p._col", "p._key").where(F.col("_key").isNotNull())
+    """Hot keys of several columns of one table in one scan and one
+    (partially aggregated) shuffle. Keys come back in their column's type."""
+    return hot_keys_of({c: (df, c) for c in columns}, share)
+
+
+def hot_keys_of(sources: dict[str, tuple[DataFrame, str]], share: float = HOT_SHARE) -> dict[str, list]:
+    """Hot keys of several (table, column) pairs in a single Spark job: each
+    row is unpivoted into (label, key) pairs and counted with map-side
+    combining; shares are taken within each label."""
+    parts = []
+    for label, (df, column) in sources.items():
+        parts.append(df.select(F.lit(label).alias("_col"), F.col(column).cast("string").alias("_key")))
+    pairs = parts[0]
+    for part in parts[1:]:
+        pairs = pairs.unionByName(part)
+    pairs = pairs.where(F.col("_key").isNotNull())
     counts = pairs.groupBy("_col", "_key").agg(F.count(F.lit(1)).alias("_n"))
-    totals = pairs.groupBy("_col").agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy("_col").agg(F.sum("_n").alias("_total"))
     hot = (counts.join(F.broadcast(totals), "_col")
            .where(F.col("_n") >= F.lit(share) * F.col("_total")).select("_col", "_key").collect())
-    types = dict(df.dtypes)
-    out: dict[str, list] = {c: [] for c in columns}
+    out: dict[str, list] = {label: [] for label in sources}
     for r in hot:
-        key = r["_key"]
-        out[r["_col"]].append(int(key) if types[r["_col"]] in ("bigint", "int") else key)
+        df, column = sources[r["_col"]]
+        integral = dict(df.dtypes)[column] in ("bigint", "int", "smallint", "tinyint")
+        out[r["_col"]].append(int(r["_key"]) if integral else r["_key"])
     return out
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from casegrid.functions.dates import day_start
 from casegrid.functions.ids import ensure_prefix
 from casegrid.functions.labels import REJECTED_STATUS, RESOLVED_STATUS, label_is
-from casegrid.operators.skew import hot_keys, hot_keys_by_column, salted_join
+from casegrid.operators.skew import hot_keys_of, salted_join
 from casegrid.operators.measures import (
     category_extremes, category_like_totals, complaint_global_counts, greatest_id_ignoring_case,
     last_created_news, process_time, status_counts_of, step_summary,
@@ -61,15 +61,15 @@ def complaint_facts(complaints: DataFrame, steps: DataFrame, users: DataFrame, a
                       .join(summary.select("complaint_id", "verified_at", "closed_at"), "complaint_id", "left"))
     user_info = (users.select(F.col("id").alias("user_id")).distinct()
                  .join(user_outcomes(complaints), "user_id", "left"))
-    # Hot admins and complaints from one pass over the step log; hot users
-    # from the complaints they filed, a smaller table with the same skew.
-    hot = hot_keys_by_column(steps, ["admin_id", "complaint_id"])
-    hot_users = hot_keys(complaints, "user_id")
+    # Hot admins and complaints of the step log, and hot users from the
+    # complaints they filed (a smaller table with the same skew), in one job.
+    hot = hot_keys_of({"admin": (steps, "admin_id"), "complaint": (steps, "complaint_id"),
+                       "user": (complaints, "user_id")})
     step_rows = salted_join(steps.select(F.col("id").alias("complaint_process_id"), "complaint_id", "admin_id"),
                             admins.select(F.col("id").alias("admin_id")).distinct(), "admin_id", "left_semi",
-                            hot=hot["admin_id"])
-    rows = salted_join(step_rows, complaint_info, "complaint_id", hot=hot["complaint_id"])
-    rows = salted_join(rows, user_info, "user_id", hot=hot_users)
+                            hot=hot["admin"])
+    rows = salted_join(step_rows, complaint_info, "complaint_id", hot=hot["complaint"])
+    rows = salted_join(rows, user_info, "user_id", hot=hot["user"])
     rows = rows.crossJoin(F.broadcast(totals))
     return rows.select(
         "user_id", ensure_prefix("complaint_id").alias("complaint_id"), "complaint_process_id", "admin_id",
