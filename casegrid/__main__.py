@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     daily_p.add_argument("--work", required=True)
     daily_p.add_argument("--date", default=dt.date.today().isoformat())
     daily_p.add_argument("--invalid-phones", choices=["drop", "fail"], default="drop")
+    daily_p.add_argument("--no-landing", action="store_true",
+                         help="the sources are an immutable snapshot; do not copy them first")
     back_p = sub.add_parser("backfill", help="dimension loads for a date range")
     back_p.add_argument("--sources", required=True)
     back_p.add_argument("--warehouse", required=True)
@@ -39,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"casegrid-{args.command}")
     tables = read_tables(spark, args.sources, OPERATIONAL_TABLES)
     if args.command == "daily":
-        report = daily.daily_load(spark, tables, args.work, args.date, args.invalid_phones)
+        report = daily.daily_load(spark, tables, args.work, args.date, args.invalid_phones,
+                                  land=not args.no_landing)
     else:
         report = daily.day_range_backfill(spark, tables, args.warehouse, args.first, args.last,
                                           args.progress)

@@ -140,7 +140,7 @@ def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
 
 
 def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str,
-               run_date: dt.date | str, on_invalid: str = "drop") -> DataFrame:
+               run_date: dt.date | str, on_invalid: str = "drop", land: bool = True) -> DataFrame:
     """The whole daily run for ``run_date``.
 
     1. Land the six sources once under ``<work_root>/landing`` (one state).
@@ -150,13 +150,15 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str
        their tables, dimensions replace partition ``d`` only.
     With ``on_invalid='drop'`` the user and admin rows dropped for an invalid
     phone are written to ``<work_root>/quarantine/updated_date=<d>``.
+    ``land=False`` skips step 1 when the sources already are an immutable
+    snapshot (files written once), which is a consistent state by itself.
     Rerunning a day rewrites the same files and partitions, so it is
     idempotent. A table whose load is rejected (NULL audit times) keeps its
     earlier contents and reports 0 rows. Returns table_name and rows written
     per warehouse table.
     """
     root = work_root.rstrip("/")
-    landed, _ = land_sources(spark, tables, f"{root}/landing")
+    landed = land_sources(spark, tables, f"{root}/landing")[0] if land else tables
     if on_invalid == "drop":
         # Rows dropped for an invalid phone are kept beside the day's load.
         quarantine = invalid_phone_quarantine(landed, run_date)

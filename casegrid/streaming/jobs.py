@@ -19,7 +19,6 @@ counting jobs use the RocksDB state store provider
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,44 +93,43 @@ def step_counts_by_day_stream(steps: DataFrame, target_path: str, checkpoint_pat
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-ANSWER_SCHEMA = "request_id bigint, complaint_id string, found boolean, complaint string, reply string"
-
-
-def _answered(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(ANSWER_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+ANSWERS = "answers"
 
 
 def reply_requests_stream(requests: DataFrame, lookup: DataFrame, model_factory: ModelFactory,
                           answers_path: str, replies_path: str, checkpoint_path: str,
                           template: ReplyTemplate = OFFICER_REPLY_TEMPLATE, max_concurrency: int = 8,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Answer reply requests as they arrive, appending one row per request to
+    """Answer reply requests as they arrive: one row per request under
     ``answers_path``.
 
-    Each batch drops requests already answered (a batch replayed after a
-    crash therefore adds nothing twice), resolves the rest against the
-    static ``lookup`` set, sends only new distinct prompts to the model
-    (replies already stored in ``replies_path`` are reused) and appends the
-    answers."""
+    Each micro-batch resolves its requests against the static ``lookup``
+    set, sends only prompts not answered before to the model (replies are
+    stored in ``replies_path`` first, so a crash never pays twice for a
+    reply already written) and writes its answers to its own batch folder.
+    A batch replayed after a restart covers the same requests and rewrites
+    the same folder, so no request is answered twice or lost."""
     def answer(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        done = _answered(spark, answers_path)
         fresh = batch.dropDuplicates(["request_id"])
-        if done is not None:
-            fresh = fresh.join(done.select("request_id"), "request_id", "left_anti")
         resolved = resolve_requests(fresh, lookup)
         generated = batch_generate(reply_prompts(resolved, template), model_factory, replies_path,
                                    max_concurrency)
-        attach_replies(resolved, template, generated).write.mode("append").parquet(answers_path)
+        (attach_replies(resolved, template, generated)
+         .write.mode("overwrite").parquet(f"{answers_path.rstrip('/')}/batch={epoch_id}"))
 
     return (requests.writeStream.option("checkpointLocation", checkpoint_path)
             .foreachBatch(answer)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def answers(spark: SparkSession, answers_path: str) -> DataFrame:
+    """All answers written by :func:`reply_requests_stream`."""
+    return spark.read.schema(ANSWER_SCHEMA).option("basePath", answers_path).parquet(answers_path) \
+        .select("request_id", "complaint_id", "found", "complaint", "reply")
+
+
+ANSWER_SCHEMA = "request_id bigint, complaint_id string, found boolean, complaint string, reply string"
+
 FEED_DAILY_CHANGES_SQL = """
 SELECT CAST(commit_ts AS DATE) AS day, op, CAST(count(DISTINCT lsn) AS BIGINT) AS changes
 FROM complaint_feed GROUP BY 1, 2

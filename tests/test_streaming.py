@@ -100,7 +100,7 @@ def test_reply_stream_answers_each_request_once(spark, scratch):
                                           trigger=trigger)
 
     run_in_two_goes(spark, make, src, "reply_requests", 2)
-    got = spark.read.parquet(answers)
+    got = jobs.answers(spark, answers)
     requests = read_table(spark, data_dir("odd"), "reply_requests")
     assert got.count() == requests.select("request_id").distinct().count()
     assert got.select("request_id").distinct().count() == got.count()
