@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions.dates import as_date, date_lit
+from casegrid.operators import dimension_rows as dr
 from casegrid.operators.quality import invalid_phone_quarantine
 from casegrid.plans.dimensions import SOURCE_OF, InvalidPhone, build_dimension, invalid_phone_count
-from casegrid.plans.facts import complaint_facts, news_facts
+from casegrid.plans.facts import complaint_facts, complaint_facts_sql, news_facts, news_facts_sql
 from casegrid.sources.schemas import (
-    DIMENSION_TABLES, FACT_TABLES, OPERATIONAL_TABLES, PARTITION_COLUMN, staged_schema,
+    DIMENSION_TABLES, FACT_TABLES, OPERATIONAL_TABLES, PARTITION_COLUMN, STAGED_NAMES, staged_schema,
 )
 from casegrid.sources.staged import (
     CSV_OPTIONS, read_staged_csv, route_staged_files, staged_path, write_staged_csv,
@@ -292,8 +293,6 @@ def source_extract_sql() -> str:
 
 
 def _table_sqls(day: str) -> dict[str, str]:
-    from casegrid.operators import dimension_rows as dr
-    from casegrid.plans.facts import complaint_facts_sql, news_facts_sql
     return {"complaint_facts": complaint_facts_sql(day), "news_facts": news_facts_sql(day),
             "dim_complaints": dr.dim_complaints_sql(day), "dim_users": dr.dim_users_sql(day),
             "dim_admins": dr.dim_admins_sql(day), "dim_complaint_processes": dr.dim_complaint_processes_sql(day),
@@ -308,7 +307,6 @@ def daily_load_sql(day: str) -> str:
 
 def staged_csv_export_sql(day: str) -> str:
     """File name and rows of each staged CSV of the day."""
-    from casegrid.sources.schemas import STAGED_NAMES
     return " UNION ALL ".join(
         f"SELECT '{STAGED_NAMES[t]}_{day}.csv' AS name, CAST(count(*) AS BIGINT) AS rows FROM ({q}) x"
         for t, q in _table_sqls(day).items())
@@ -316,7 +314,6 @@ def staged_csv_export_sql(day: str) -> str:
 
 def day_range_backfill_sql(first_day: str, last_day: str) -> str:
     """table_name, day, rows of the five dimensions for every day of the range."""
-    from casegrid.operators import dimension_rows as dr
     builders = {"dim_complaints": dr.dim_complaints_sql, "dim_users": dr.dim_users_sql,
                 "dim_admins": dr.dim_admins_sql, "dim_complaint_processes": dr.dim_complaint_processes_sql,
                 "dim_news": dr.dim_news_sql}
@@ -332,7 +329,6 @@ def day_range_backfill_sql(first_day: str, last_day: str) -> str:
 
 def ordered_fact_export_sql(day: str) -> str:
     """Line numbers of the complaint fact sorted by user, then step id."""
-    from casegrid.plans.facts import complaint_facts_sql
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY user_id, complaint_process_id) AS BIGINT) AS line,
        user_id, complaint_process_id
