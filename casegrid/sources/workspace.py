@@ -1,9 +1,9 @@
 """Where jobs keep intermediate and output tables.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``;
-it must be reachable from every executor (HDFS, object storage). Only when a
-session has none - a local run - is a fresh folder under the local temp
-directory set as the checkpoint folder.
+it must be reachable from every executor (HDFS, object storage), and a
+cluster session without one is refused. Only a local-mode session without
+one gets a fresh folder under the local temp directory.
 """
 
 from __future__ import annotations
@@ -29,7 +29,12 @@ def shared_dir(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
-        sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="casegrid-"))
+        if conf_dir:
+            sc.setCheckpointDir(conf_dir)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="casegrid-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 

@@ -33,6 +33,7 @@ def test_ensure_prefix_laws(spark, values):
 
 
 def test_phone_outcomes(spark):
+    # Made-up numbers for the test.
     raw = ["081200000001", "812000000004", "+62812", "62812", "", None, "0812-3",
            "8" * 20, " 0812", "0899 123", "0812٣", "09223372036854775807", "89223372036854775808"]
     out = one_col(spark, raw, phone_outcome)

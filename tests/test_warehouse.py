@@ -87,6 +87,7 @@ def test_fact_overwrite_replaces_everything(spark, scratch):
 
 
 def test_staged_csv_round_trip_keeps_text(spark, scratch):
+    # Made-up awkward texts for the test.
     tricky = [" outer spaces ", 'a "quoted", comma', "two\nlines\r\nand more", "ünïcödé ✓", None]
     base = dt.datetime(2024, 1, 1, 12, 30, 15, 123456)
     rows = [(f"C-{i}", t, "addr, 1", "public", i, base, base, None) for i, t in enumerate(tricky)]
