@@ -13,7 +13,7 @@ from casegrid.functions.dates import date_lit, to_day
 from casegrid.functions.labels import (
     CLOSING_STATUSES, REJECTED_STATUS, RESOLVED_STATUS, VERIFIED_STATUS, label_in, label_is,
 )
-from casegrid.operators.measures import greatest_id_ignoring_case
+from casegrid.operators.measures import complaint_process_days, greatest_id_ignoring_case
 from casegrid.operators.sequence import neighbour_in_group
 
 
@@ -312,3 +312,77 @@ SELECT id, user_id, status, created_at, deleted_at,
        CAST(date_diff('day', CAST(created_at AS DATE), CAST(deleted_at AS DATE)) AS INTEGER) AS days_to_delete
 FROM complaints WHERE deleted_at IS NOT NULL
 """
+
+
+def admin_handling_days(complaints: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per admin who logged a closing step: the distinct complaints they
+    closed that have both a verification and a closing step, and the median
+    and mean calendar days from latest verification to latest closing of
+    those complaints. The median is exact; its buffer holds one count per
+    distinct day value, which stays small."""
+    days = complaint_process_days(complaints, steps).where(
+        F.col("verified_at").isNotNull() & F.col("closed_at").isNotNull())
+    closers = (steps.where(F.col("admin_id").isNotNull() & F.col("complaint_id").isNotNull()
+                           & _in("status", CLOSING_STATUSES))
+               .select("admin_id", "complaint_id").distinct())
+    return (closers.join(days, "complaint_id")
+            .groupBy("admin_id")
+            .agg(F.count(F.lit(1)).alias("closed_complaints"),
+                 F.percentile("process_time", F.lit(0.5)).alias("median_days"),
+                 F.avg("process_time").alias("mean_days")))
+
+
+ADMIN_HANDLING_DAYS_SQL = """
+WITH t AS (
+  SELECT complaint_id,
+         max(CASE WHEN lower(status) = 'verifikasi' THEN created_at END) AS verified_at,
+         max(CASE WHEN lower(status) IN ('selesai', 'ditolak') THEN created_at END) AS closed_at
+  FROM complaint_processes WHERE complaint_id IS NOT NULL GROUP BY complaint_id),
+d AS (
+  SELECT c.id AS complaint_id,
+         CAST(date_diff('day', CAST(t.verified_at AS DATE), CAST(t.closed_at AS DATE)) AS DOUBLE) AS process_time
+  FROM complaints c JOIN t ON t.complaint_id = c.id
+  WHERE t.verified_at IS NOT NULL AND t.closed_at IS NOT NULL),
+closers AS (
+  SELECT DISTINCT admin_id, complaint_id FROM complaint_processes
+  WHERE admin_id IS NOT NULL AND complaint_id IS NOT NULL AND lower(status) IN ('selesai', 'ditolak'))
+SELECT admin_id, CAST(count(*) AS BIGINT) AS closed_complaints,
+       quantile_cont(process_time, 0.5) AS median_days, avg(process_time) AS mean_days
+FROM closers JOIN d USING (complaint_id) GROUP BY admin_id
+"""
+
+
+def monthly_settlement(complaints: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per month of filing: complaints filed, closed within 7 and within 30
+    days of filing (by their first closing step), and still without a
+    closing step at the end of the month. Complaints without a filing time
+    are left out."""
+    first_close = (steps.where(F.col("complaint_id").isNotNull() & _in("status", CLOSING_STATUSES))
+                   .groupBy("complaint_id").agg(F.min("created_at").alias("closed_at")))
+    filed = (complaints.where(F.col("created_at").isNotNull())
+             .select(F.col("id").alias("complaint_id"), "created_at")
+             .join(first_close, "complaint_id", "left"))
+    month = F.trunc(to_day("created_at"), "month")
+    month_end = F.add_months(month, 1).cast("timestamp_ntz")
+    waited = F.timestamp_diff("SECOND", F.col("created_at"), F.col("closed_at"))
+    return (filed.groupBy(month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("filed"),
+                 F.count_if(F.coalesce(waited <= 7 * 86400, F.lit(False))).alias("closed_within_7_days"),
+                 F.count_if(F.coalesce(waited <= 30 * 86400, F.lit(False))).alias("closed_within_30_days"),
+                 F.count_if(F.col("closed_at").isNull() | (F.col("closed_at") >= month_end))
+                 .alias("open_at_month_end")))
+
+
+MONTHLY_SETTLEMENT_SQL = """
+WITH fc AS (SELECT complaint_id, min(created_at) AS closed_at FROM complaint_processes
+            WHERE complaint_id IS NOT NULL AND lower(status) IN ('selesai', 'ditolak') GROUP BY complaint_id),
+f AS (SELECT c.created_at, fc.closed_at, CAST(date_trunc('month', c.created_at) AS DATE) AS month,
+             date_diff('second', c.created_at, fc.closed_at) AS waited
+      FROM complaints c LEFT JOIN fc ON fc.complaint_id = c.id WHERE c.created_at IS NOT NULL)
+SELECT month, CAST(count(*) AS BIGINT) AS filed,
+       CAST(count(*) FILTER (WHERE waited <= 7 * 86400) AS BIGINT) AS closed_within_7_days,
+       CAST(count(*) FILTER (WHERE waited <= 30 * 86400) AS BIGINT) AS closed_within_30_days,
+       CAST(count(*) FILTER (WHERE closed_at IS NULL OR closed_at >= month + INTERVAL 1 MONTH) AS BIGINT)
+         AS open_at_month_end
+FROM f GROUP BY month
+"""

@@ -403,3 +403,13 @@ def reply_markdown_job(spark, source_dir):
 def status_mismatch_job(spark, source_dir):
     t = _t(spark, source_dir, "complaints", "complaint_processes")
     return quality.status_mismatch(t["complaints"], t["complaint_processes"])
+
+
+def admin_handling_days_job(spark, source_dir):
+    t = _t(spark, source_dir, "complaints", "complaint_processes")
+    return activity.admin_handling_days(t["complaints"], t["complaint_processes"])
+
+
+def monthly_settlement_job(spark, source_dir):
+    t = _t(spark, source_dir, "complaints", "complaint_processes")
+    return activity.monthly_settlement(t["complaints"], t["complaint_processes"])
