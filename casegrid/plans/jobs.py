@@ -413,3 +413,8 @@ def admin_handling_days_job(spark, source_dir):
 def monthly_settlement_job(spark, source_dir):
     t = _t(spark, source_dir, "complaints", "complaint_processes")
     return activity.monthly_settlement(t["complaints"], t["complaint_processes"])
+
+
+def category_monthly_likes_job(spark, source_dir):
+    t = _t(spark, source_dir, "news", "categories")
+    return measures.category_monthly_likes(t["news"], t["categories"])
