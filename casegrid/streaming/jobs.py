@@ -19,6 +19,7 @@ counting jobs use the RocksDB state store provider
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,15 +60,58 @@ def feed_upsert_stream(feed: DataFrame, target_path: str, checkpoint_path: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+BASE = "base"
+CHANGE_SCHEMA = ("id string, lsn bigint, op string, user_id bigint, description string, address string, "
+                 "type string, status string, total_likes bigint, created_at timestamp_ntz, "
+                 "updated_at timestamp_ntz, deleted_at timestamp_ntz")
+
+
+def _newest_changes(spark: SparkSession, target_path: str) -> DataFrame:
+    """Newest change per id (deletes kept as tombstones): the latest compacted
+    base, if any, plus the batches written after it."""
+    root = target_path.rstrip("/")
+    changes = (spark.read.schema(CHANGE_SCHEMA + ", batch bigint").option("basePath", f"{root}/{CHANGES}")
+               .parquet(f"{root}/{CHANGES}"))
+    try:
+        bases = (spark.read.schema(CHANGE_SCHEMA + ", upto bigint").option("basePath", f"{root}/{BASE}")
+                 .parquet(f"{root}/{BASE}"))
+        latest = bases.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is not None:
+        # Partition filters: only the newest base and the batches after it
+        # are listed and read.
+        base = bases.where(F.col("upto") == F.lit(latest)).drop("upto")
+        changes = changes.where(F.col("batch") > F.lit(latest)).drop("batch").unionByName(base)
+    else:
+        changes = changes.drop("batch")
+    newest = changes.groupBy("id").agg(F.max(F.struct("lsn", "op", *IMAGE_COLUMNS)).alias("c"))
+    return newest.select("id", "c.*")
+
+
 def current_state(spark: SparkSession, target_path: str) -> DataFrame:
     """The current complaints table kept by :func:`feed_upsert_stream`: the
     greatest-lsn change per id over all applied batches, deletes removed."""
-    changes = spark.read.parquet(f"{target_path.rstrip('/')}/{CHANGES}")
-    newest = changes.groupBy("id").agg(F.max(F.struct("lsn", "op", *IMAGE_COLUMNS)).alias("c"))
-    return (newest.select("id", "c.*").where(F.col("op") != DELETE)
+    return (_newest_changes(spark, target_path).where(F.col("op") != DELETE)
             .select("id", *IMAGE_COLUMNS, F.col("lsn").alias("last_lsn")))
 
 
+def compact(spark: SparkSession, target_path: str) -> int | None:
+    """Fold every batch written so far into a new base snapshot
+    ``<target>/base/upto=<last batch>`` (tombstones kept), so that later reads
+    skip the folded batches. Run it between stream runs or from another job;
+    nothing is deleted. Returns the last folded batch id, or None."""
+    root = target_path.rstrip("/")
+    batches = (spark.read.schema(CHANGE_SCHEMA + ", batch bigint").option("basePath", f"{root}/{CHANGES}")
+               .parquet(f"{root}/{CHANGES}"))
+    upto = batches.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    snapshot = _newest_changes(spark, root).select(*[c.strip().split(" ")[0] for c in CHANGE_SCHEMA.split(",")])
+    snapshot.write.mode("overwrite").parquet(f"{root}/{BASE}/upto={upto}")
+    return int(upto)
+
+
 def feed_daily_changes_stream(feed: DataFrame, target_path: str, checkpoint_path: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Distinct changes per commit day and operation. Each lsn is counted

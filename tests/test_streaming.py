@@ -52,6 +52,10 @@ def test_feed_upsert_survives_restart(spark, scratch):
                             target, os.path.join(scratch, "ckpt-again")).awaitTermination()
     assert_same_rows(rows_of_spark(jobs.current_state(spark, target).select(*want.columns)),
                      rows_of_spark(want), "feed upsert after replay")
+    # Folding the batches into a base snapshot keeps the table the same.
+    assert jobs.compact(spark, target) is not None
+    assert_same_rows(rows_of_spark(jobs.current_state(spark, target).select(*want.columns)),
+                     rows_of_spark(want), "feed upsert after compaction")
 
 
 def test_daily_changes_count_each_change_once(spark, scratch):
@@ -109,3 +113,24 @@ def test_reply_stream_answers_each_request_once(spark, scratch):
                      rows_of_spark(batch), "reply stream")
     prompts = spark.read.parquet(generated)
     assert prompts.count() == prompts.select("prompt").distinct().count()
+
+
+def test_upsert_compaction_between_runs(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    split_by_arrival(os.path.join(data_dir("odd"), "complaint_feed.parquet"), src, "arrived_at", 5)
+    target, ckpt = os.path.join(scratch, "current"), os.path.join(scratch, "ckpt")
+
+    def stream():
+        return (spark.readStream.schema(SOURCE_SCHEMAS["complaint_feed"]).option("maxFilesPerTrigger", 1)
+                .parquet(src))
+
+    q = jobs.feed_upsert_stream(stream(), target, ckpt, {"processingTime": "0 seconds"})
+    while len(q.recentProgress) < 2:
+        q.awaitTermination(0.5)
+    q.stop()
+    upto = jobs.compact(spark, target)
+    assert upto is not None
+    jobs.feed_upsert_stream(stream(), target, ckpt).awaitTermination()
+    want = complaint_current_state(read_table(spark, data_dir("odd"), "complaint_feed"))
+    got = jobs.current_state(spark, target).select(*want.columns)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), "upsert with compaction")
