@@ -96,20 +96,19 @@ FROM s WHERE op <> 'delete'
 
 def complaint_daily_versions(feed: DataFrame) -> DataFrame:
     """End-of-day version of each complaint for every commit day it changed,
-    in the dimension's shape (normalised id, empty text as NULL)."""
+    in the dimension's shape (normalised id, an empty description as NULL;
+    the other columns as in the change's image)."""
     latest = newest_change(feed, [to_day("commit_ts").alias("updated_date")])
     return (latest.where(F.col("op") != DELETE)
             .select(ensure_prefix("id").alias("id"), "updated_date",
                     empty_to_null("description").alias("description"),
-                    empty_to_null("address").alias("address"),
-                    empty_to_null("type").alias("type"),
-                    "total_likes", "created_at", "updated_at", "deleted_at"))
+                    "address", "type", "total_likes", "created_at", "updated_at", "deleted_at"))
 
 
 COMPLAINT_DAILY_VERSIONS_SQL = """
 SELECT CASE WHEN starts_with(id, 'C-') THEN id ELSE 'C-' || id END AS id,
-       d AS updated_date, NULLIF(description, '') AS description, NULLIF(address, '') AS address,
-       NULLIF(type, '') AS type, total_likes, created_at, updated_at, deleted_at
+       d AS updated_date, NULLIF(description, '') AS description, address,
+       type, total_likes, created_at, updated_at, deleted_at
 FROM (SELECT *, CAST(commit_ts AS DATE) AS d,
              row_number() OVER (PARTITION BY id, CAST(commit_ts AS DATE) ORDER BY lsn DESC) AS rn
       FROM complaint_feed) t
