@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -203,3 +204,42 @@ SELECT id,
   CAST(CASE WHEN op <> 'delete' AND present AND diff > 0 THEN diff ELSE 0 END AS INTEGER) AS differing
 FROM j
 """
+
+
+SNAPSHOT_SCHEMA = ("id string, user_id bigint, description string, address string, type string, "
+                   "status string, total_likes bigint, created_at timestamp_ntz, updated_at timestamp_ntz, "
+                   "deleted_at timestamp_ntz")
+
+
+def latest_snapshot_version(spark, root: str) -> int | None:
+    """Highest ``version=<n>`` folder under a versioned snapshot table."""
+    try:
+        versions = (spark.read.schema(SNAPSHOT_SCHEMA + ", version bigint")
+                    .option("basePath", root).parquet(root))
+    except AnalysisException:
+        return None
+    return versions.agg(F.max("version")).first()[0]
+
+
+def read_snapshot(spark, root: str) -> DataFrame:
+    """The current version of a versioned snapshot table (partition-pruned to
+    the newest ``version=<n>`` folder)."""
+    latest = latest_snapshot_version(spark, root)
+    if latest is None:
+        raise FileNotFoundError(f"no snapshot version under {root}")
+    return (spark.read.schema(SNAPSHOT_SCHEMA + ", version bigint").option("basePath", root).parquet(root)
+            .where(F.col("version") == F.lit(latest)).drop("version"))
+
+
+def merge_feed_into_snapshot(spark, root: str, feed: DataFrame) -> int:
+    """Upsert the feed into the versioned complaints snapshot under ``root``:
+    the merge of the current version and the feed is written as the next
+    version, which readers then see in place of the old one. Writing a new
+    version (instead of overwriting the folder being read) keeps the old
+    version intact until the new one is complete. Returns the new version."""
+    current = latest_snapshot_version(spark, root)
+    if current is None:
+        raise FileNotFoundError(f"no snapshot version under {root}")
+    merged = complaint_snapshot_merge(read_snapshot(spark, root), feed).drop("source")
+    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={current + 1}")
+    return current + 1

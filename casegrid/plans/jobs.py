@@ -184,12 +184,14 @@ def late_change_days_job(spark, source_dir):
 
 def complaint_snapshot_merge_job(spark, source_dir):
     """Merge the feed into the complaints snapshot and write the merged table
-    as the new snapshot (a new folder; the old one is left for readers)."""
+    as the snapshot's next version; returns the merged rows with the side
+    (feed or snapshot) that supplied each."""
     t = _t(spark, source_dir, "complaints", "complaint_feed")
     merged = feed.complaint_snapshot_merge(t["complaints"], t["complaint_feed"])
-    out = f"{new_run_dir(spark, 'complaint_snapshot')}/complaints.parquet"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = f"{new_run_dir(spark, 'complaint_snapshot')}/complaints"
+    merged.write.mode("overwrite").parquet(f"{out}/version=0")
+    return (spark.read.schema(feed.SNAPSHOT_SCHEMA + ", source string, version bigint")
+            .option("basePath", out).parquet(out).drop("version"))
 
 
 def feed_snapshot_reconcile_job(spark, source_dir):
