@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -53,7 +54,7 @@ def land_sources(spark: SparkSession, tables: dict[str, DataFrame], landing_root
     def land(name: str):
         df = tables[name]
         has_updated = "updated_at" in df.columns
-        obs = Observation(f"landed_{name}")
+        obs = Observation(f"landed_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         metrics.append((F.max("updated_at") if has_updated else F.lit(None).cast("timestamp_ntz"))
                        .alias("max_updated_at"))

@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def _reject_if(problems: dict[str, int], table: str) -> None:
 
 
 def _write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    obs = Observation(f"rows_written_{abs(hash(path))}")
+    obs = Observation(f"rows_written_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
     return int(obs.get["rows"])
 
@@ -114,7 +115,7 @@ def write_dimension_days(df: DataFrame, root: str, table: str) -> int:
     day over several tasks and pack quiet days together, so file counts
     follow data volume. Validation is the caller's: days with NULL required
     columns should be filtered out before. Returns rows written."""
-    obs = Observation(f"days_{table}_{abs(hash(root))}")
+    obs = Observation(f"days_{uuid.uuid4().hex}")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
      .hint("rebalance", PARTITION_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
