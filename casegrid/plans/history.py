@@ -67,18 +67,12 @@ def facts_as_of_day(tables: dict[str, DataFrame], day: dt.date | str) -> DataFra
     return cf.unionByName(nf)
 
 
-def dashboard_extracts(complaint_fact: DataFrame, dim_complaints: DataFrame) -> DataFrame:
-    """Monthly complaint trend and settlement progress from the warehouse.
-
-    Per month of filing (from the newest dimension version of each complaint
-    that has fact rows): complaints handled, processing steps, complaints
-    closed (process_time recorded), average and maximum handling days, and the
-    table-wide status counts of the snapshot.
-    """
+def monthly_handling(complaint_fact: DataFrame, dim_complaints: DataFrame) -> DataFrame:
+    """Per month of filing (from the newest dimension version of each
+    complaint that has fact rows): complaints handled, processing steps,
+    complaints with recorded handling days, and their mean and maximum."""
     per_complaint = (complaint_fact.groupBy("complaint_id")
-                     .agg(F.count(F.lit(1)).alias("steps"), F.max("process_time").alias("process_time"),
-                          F.max("sum_resolved").alias("sum_resolved"),
-                          F.max("sum_rejected").alias("sum_rejected")))
+                     .agg(F.count(F.lit(1)).alias("steps"), F.max("process_time").alias("process_time")))
     filed = (dim_complaints.groupBy("id")
              .agg(F.max(F.struct("updated_date", "created_at")).alias("v"))
              .select(F.col("id").alias("complaint_id"), F.col("v.created_at").alias("created_at")))
@@ -87,6 +81,49 @@ def dashboard_extracts(complaint_fact: DataFrame, dim_complaints: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("complaints"), F.sum("steps").alias("steps"),
                  F.count_if(F.col("process_time") != 0).alias("with_process_time"),
                  F.avg("process_time").alias("avg_process_days"),
-                 F.max("process_time").alias("max_process_days"),
-                 F.max("sum_resolved").alias("resolved_snapshot"),
-                 F.max("sum_rejected").alias("rejected_snapshot")))
+                 F.max("process_time").alias("max_process_days")))
+
+
+STATUS_MEASURES = ["total_complaints", "sum_verification", "sum_onprogress", "sum_resolved",
+                   "sum_rejected", "sum_deleted", "sum_public", "sum_private"]
+
+
+def dashboard_extracts(complaint_fact: DataFrame, news_fact: DataFrame, dim_complaints: DataFrame,
+                       dim_news: DataFrame) -> DataFrame:
+    """The summaries behind the dashboards, in one long table (extract,
+    period, label, value) that a BI tool can pivot:
+
+    * ``monthly_handling`` - per month of filing: complaints, steps,
+      complaints with handling days, mean and maximum handling days;
+    * ``status_snapshot`` - the table-wide counts carried by the complaint
+      fact (all, by newest status, deleted, public, private);
+    * ``category_likes`` - likes of news per category and month of creation,
+      from the news dimension;
+    * ``category_extremes`` - likes of the least and the most followed
+      category, from the news fact.
+    All inputs are warehouse tables, so the extract is refreshed by re-running
+    it after each load.
+    """
+    def long(df: DataFrame, extract: str, period, labels: list[str]) -> DataFrame:
+        return (df.select(period.alias("period"), *[F.col(c).cast("double").alias(c) for c in labels])
+                .unpivot("period", labels, "label", "value")
+                .select(F.lit(extract).alias("extract"), "period", "label", "value"))
+
+    monthly = long(monthly_handling(complaint_fact, dim_complaints), "monthly_handling", F.col("month"),
+                   ["complaints", "steps", "with_process_time", "avg_process_days", "max_process_days"])
+    snapshot = long(complaint_fact.select(*STATUS_MEASURES).limit(1), "status_snapshot",
+                    F.lit(None).cast("date"), STATUS_MEASURES)
+    likes = (dim_news.groupBy("category", F.trunc(to_day("created_at"), "month").alias("period"))
+             .agg(F.sum("total_likes").cast("double").alias("value"))
+             .select(F.lit("category_likes").alias("extract"), "period",
+                     F.col("category").alias("label"), "value"))
+    extremes = (news_fact.select("least_followed_category", "least_followed_category_likes",
+                                 "most_followed_category", "most_followed_category_likes").limit(1))
+    extremes = extremes.select(F.explode(F.array(
+        F.struct(F.concat(F.lit("least: "), F.col("least_followed_category")).alias("label"),
+                 F.col("least_followed_category_likes").cast("double").alias("value")),
+        F.struct(F.concat(F.lit("most: "), F.col("most_followed_category")).alias("label"),
+                 F.col("most_followed_category_likes").cast("double").alias("value")))).alias("e")).select(
+        F.lit("category_extremes").alias("extract"), F.lit(None).cast("date").alias("period"), "e.label",
+        "e.value")
+    return monthly.unionByName(snapshot).unionByName(likes).unionByName(extremes)

@@ -366,11 +366,14 @@ def facts_as_of_day_job(spark, source_dir):
 
 
 def dashboard_extracts_job(spark, source_dir):
+    """Dashboard extracts over the warehouse built for the run date (facts)
+    and for every day (dimensions)."""
     t = _t(spark, source_dir, *OPERATIONAL_TABLES)
     cf = complaint_facts(t["complaints"], t["complaint_processes"], t["users"], t["admins"],
                          DEFAULT_RUN_DATE)
-    dims = dim_complaints_rows(t["complaints"], None)
-    return history.dashboard_extracts(cf, dims)
+    nf = news_facts(t["news"], t["categories"], t["admins"], DEFAULT_RUN_DATE)
+    return history.dashboard_extracts(cf, nf, dim_complaints_rows(t["complaints"], None),
+                                      dimensions.build_dimension("dim_news", t, None))
 
 
 # ---- reply lookups ---------------------------------------------------------------

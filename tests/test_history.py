@@ -6,9 +6,9 @@ import datetime as dt
 import pandas as pd
 
 from casegrid.operators import replies
-from casegrid.operators.dimension_rows import dim_complaints_rows
+from casegrid.operators.dimension_rows import dim_complaints_rows, dim_news_rows
 from casegrid.plans import history, jobs
-from casegrid.plans.facts import complaint_facts
+from casegrid.plans.facts import complaint_facts, news_facts
 from casegrid.sources.schemas import OPERATIONAL_TABLES
 from casegrid.sources.tables import read_tables
 from tests.helpers import data_dir
@@ -37,12 +37,23 @@ def test_dashboard_extract_totals(spark):
     src = data_dir("sf0.001")
     t = read_tables(spark, src, OPERATIONAL_TABLES)
     cf = complaint_facts(t["complaints"], t["complaint_processes"], t["users"], t["admins"], "2024-06-20")
-    out = history.dashboard_extracts(cf, dim_complaints_rows(t["complaints"], None)).collect()
+    nf = news_facts(t["news"], t["categories"], t["admins"], "2024-06-20")
+    dim_news = dim_news_rows(t["news"], t["categories"], None)
+    out = history.dashboard_extracts(cf, nf, dim_complaints_rows(t["complaints"], None), dim_news).collect()
     facts = cf.toPandas()
-    assert sum(r.complaints for r in out) == facts.complaint_id.nunique()
-    assert sum(r.steps for r in out) == len(facts)
+
+    def total(extract, label):
+        return sum(r.value for r in out if r.extract == extract and r.label == label)
+
+    assert total("monthly_handling", "complaints") == facts.complaint_id.nunique()
+    assert total("monthly_handling", "steps") == len(facts)
     per_complaint = facts.groupby("complaint_id").process_time.max()
-    assert sum(r.with_process_time for r in out) == int((per_complaint != 0).sum())
+    assert total("monthly_handling", "with_process_time") == int((per_complaint != 0).sum())
+    assert total("status_snapshot", "total_complaints") == facts.total_complaints.iloc[0]
+    news = pd.read_parquet(f"{src}/news.parquet").merge(
+        pd.read_parquet(f"{src}/categories.parquet"), left_on="category_id", right_on="id")
+    assert sum(r.value or 0 for r in out if r.extract == "category_likes") == news.total_likes.sum()
+    assert len([r for r in out if r.extract == "category_extremes"]) == 2
 
 
 def test_capped_lookup_is_a_subset(spark):
