@@ -54,7 +54,7 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, *,
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
     df = reader.load()
-    if name in SOURCE_SCHEMAS:
+    if query is None and name in SOURCE_SCHEMAS:
         df = conform(df, SOURCE_SCHEMAS[name])
     return df
 
@@ -71,3 +71,48 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
         name, typ = part.strip().split(" ", 1)
         cols.append(F.col(by_lower[name.lower()]).cast(typ).alias(name))
     return df.select(*cols)
+
+
+# Numeric column each source is sliced on for parallel JDBC reads; complaint
+# ids are strings, so complaints are sliced by user_id (NULLs go to the first
+# slice). Categories are a small fixed list read in one piece.
+JDBC_SLICE_COLUMNS = {
+    "complaints": "user_id",
+    "complaint_processes": "id",
+    "users": "id",
+    "admins": "id",
+    "news": "id",
+    "categories": None,
+}
+
+
+def read_jdbc_sources(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                      slices: int = 64, session_init: str | None = None) -> dict[str, DataFrame]:
+    """The six operational tables over JDBC, each read in ``slices`` parallel
+    range slices of its numeric slice column (bounds from one small
+    ``min``/``max`` query per table).
+
+    Slices are separate connections, so they see one state only if the
+    database is asked for one: pass ``session_init`` (run on every
+    connection), e.g. a statement that pins reads to a snapshot, or read from
+    a replica frozen for the run. Land the result once per run
+    (``plans.daily.land_sources``) and read the landed copy afterwards.
+    """
+    props = dict(properties or {})
+    if session_init:
+        props["sessionInitStatement"] = session_init
+    out = {}
+    for name in OPERATIONAL_TABLES:
+        column = JDBC_SLICE_COLUMNS[name]
+        if column is None:
+            out[name] = read_jdbc_table(spark, url, name, properties=props)
+            continue
+        bounds = read_jdbc_table(spark, url, name, properties=props,
+                                 query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {name}").first()
+        lo, hi = bounds[0], bounds[1]
+        if lo is None:
+            out[name] = read_jdbc_table(spark, url, name, properties=props)
+            continue
+        out[name] = read_jdbc_table(spark, url, name, partition_column=column, lower_bound=int(lo),
+                                    upper_bound=int(hi) + 1, num_partitions=slices, properties=props)
+    return out
