@@ -1,6 +1,7 @@
 """Command line entry point for scheduled runs.
 
     python -m casegrid daily --sources DIR --work DIR --date YYYY-MM-DD
+    python -m casegrid daily --jdbc-url URL --jdbc-property user=... --work DIR --date YYYY-MM-DD
     python -m casegrid backfill --sources DIR --warehouse DIR --from D1 --to D2 --progress DIR
 
 ``--sources`` is a folder of ``<table>.parquet`` sources (for example the
@@ -15,14 +16,19 @@ import datetime as dt
 
 from casegrid.session import build_session
 from casegrid.sources.schemas import OPERATIONAL_TABLES
-from casegrid.sources.tables import read_tables
+from casegrid.sources.tables import read_jdbc_sources, read_tables
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="casegrid")
     sub = parser.add_subparsers(dest="command", required=True)
     daily_p = sub.add_parser("daily", help="the daily run for one date")
-    daily_p.add_argument("--sources", required=True)
+    source = daily_p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--sources", help="folder of <table>.parquet sources")
+    source.add_argument("--jdbc-url", help="read the sources from the operational database")
+    daily_p.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
+                         help="JDBC connection property (driver, user, ...), repeatable")
+    daily_p.add_argument("--jdbc-slices", type=int, default=64)
     daily_p.add_argument("--work", required=True)
     daily_p.add_argument("--date", default=dt.date.today().isoformat())
     daily_p.add_argument("--invalid-phones", choices=["drop", "fail"], default="drop")
@@ -39,7 +45,11 @@ def main(argv: list[str] | None = None) -> None:
     from casegrid.plans import daily
 
     spark = build_session(app_name=f"casegrid-{args.command}")
-    tables = read_tables(spark, args.sources, OPERATIONAL_TABLES)
+    if getattr(args, "jdbc_url", None):
+        props = dict(p.split("=", 1) for p in args.jdbc_property)
+        tables = read_jdbc_sources(spark, args.jdbc_url, props, args.jdbc_slices)
+    else:
+        tables = read_tables(spark, args.sources, OPERATIONAL_TABLES)
     if args.command == "daily":
         report = daily.daily_load(spark, tables, args.work, args.date, args.invalid_phones,
                                   land=not args.no_landing)
