@@ -217,20 +217,21 @@ def attach_replies(resolved: DataFrame, template: ReplyTemplate, generated: Data
     (one row per complaint) and joined to the requests on that id with
     popular complaints salted; otherwise they are joined on the prompt hash."""
     replies = generated.select("prompt_key", F.col("reply").alias("_reply"))
+    # Not-found requests have no prompt; they bypass the join, so they
+    # cannot pile up under one NULL key.
+    found, rest = resolved.where(F.col("found")), resolved.where(~F.col("found"))
     if lookup is not None:
         by_id = (lookup.where(F.coalesce(F.col("description") != "", F.lit(False)))
                  .select(F.col("id").alias("complaint_id"),
                          F.sha2(render_prompt("description", template.before, template.after), 256)
                          .alias("prompt_key"))
                  .join(replies, "prompt_key", "left").drop("prompt_key"))
-        found, rest = resolved.where(F.col("found")), resolved.where(~F.col("found"))
-        joined = salted_join(found, by_id, "complaint_id", "left", hot=hot).unionByName(
-            rest.withColumn("_reply", F.lit(None).cast("string")))
+        answered = salted_join(found, by_id, "complaint_id", "left", hot=hot)
     else:
-        keyed = resolved.withColumn(
-            "prompt_key", F.when(F.col("found"), F.sha2(
-                render_prompt("complaint", template.before, template.after), 256)))
-        joined = keyed.join(replies, "prompt_key", "left")
+        keyed = found.withColumn(
+            "prompt_key", F.sha2(render_prompt("complaint", template.before, template.after), 256))
+        answered = keyed.join(replies, "prompt_key", "left").drop("prompt_key")
+    joined = answered.unionByName(rest.withColumn("_reply", F.lit(None).cast("string")))
     reply = (F.when(~F.col("found"), F.lit(NOT_FOUND_REPLY))
              .otherwise(F.coalesce(F.col("_reply"), F.lit(MODEL_FAILED_REPLY))))
     return joined.select("request_id", "complaint_id", "found", "complaint", reply.alias("reply"))
