@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casegrid.operators.skew import worth_salting
 from casegrid.sources.workspace import shared_dir
 
 _SLICE = "_slice"
@@ -32,7 +33,10 @@ HOT_SHARE = 0.01
 
 
 def _hot_group_keys(df: DataFrame, key: str, share: float) -> tuple[list, bool]:
-    """Hot key values (NULL reported separately), from one aggregate."""
+    """Hot key values (NULL reported separately), from one aggregate; none
+    for inputs too small for any key to overload a task."""
+    if not worth_salting(df):
+        return [], False
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1)).alias("_total"))
     hot = (counts.crossJoin(F.broadcast(total))

@@ -23,12 +23,24 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 # Sub-keys per hot key.
 SALTS = 32
+# Below this many rows even a key holding every row fits one task
+# comfortably, so no key is treated as hot and the search is skipped. The
+# row count of a table scan comes from Parquet footers, not from the data.
+MIN_ROWS = 5_000_000
 _SALT = "_salt"
 
 
+def worth_salting(df: DataFrame, min_rows: int | None = None) -> bool:
+    """True when ``df`` has at least ``min_rows`` rows (default ``MIN_ROWS``)."""
+    limit = MIN_ROWS if min_rows is None else min_rows
+    return limit <= 0 or df.count() >= limit
+
+
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Keys holding at least ``share`` of ``df``'s non-NULL keys. At most
     1/share keys qualify, so the list is small by construction."""
+    if not worth_salting(df):
+        return []
     keyed = df.where(F.col(key).isNotNull()).select(key)
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = keyed.agg(F.count(F.lit(1)).alias("_total"))
@@ -45,7 +57,16 @@ def hot_keys_by_column(df: DataFrame, columns: list[str], share: float = HOT_SHA
 def hot_keys_of(sources: dict[str, tuple[DataFrame, str]], share: float = HOT_SHARE) -> dict[str, list]:
     """Hot keys of several (table, column) pairs in a single Spark job: each
     row is unpivoted into (label, key) pairs and counted with map-side
-    combining; shares are taken within each label."""
+    combining; shares are taken within each label. Tables below
+    ``MIN_ROWS`` rows are not searched."""
+    out: dict[str, list] = {label: [] for label in sources}
+    sized: dict[int, bool] = {}
+    for df, _ in sources.values():
+        if id(df) not in sized:
+            sized[id(df)] = worth_salting(df)
+    sources = {label: src for label, src in sources.items() if sized[id(src[0])]}
+    if not sources:
+        return out
     parts = []
     for label, (df, column) in sources.items():
         parts.append(df.select(F.lit(label).alias("_col"), F.col(column).cast("string").alias("_key")))
@@ -57,7 +78,6 @@ def hot_keys_of(sources: dict[str, tuple[DataFrame, str]], share: float = HOT_SH
     totals = counts.groupBy("_col").agg(F.sum("_n").alias("_total"))
     hot = (counts.join(F.broadcast(totals), "_col")
            .where(F.col("_n") >= F.lit(share) * F.col("_total")).select("_col", "_key").collect())
-    out: dict[str, list] = {label: [] for label in sources}
     for r in hot:
         df, column = sources[r["_col"]]
         integral = dict(df.dtypes)[column] in ("bigint", "int", "smallint", "tinyint")

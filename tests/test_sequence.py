@@ -16,7 +16,7 @@ def brute(rows, direction):
     return sorted((r.k, r.t, r.v, None if pd.isna(r.n) else r.n) for r in df.itertuples())
 
 
-def test_neighbours_across_slices(spark):
+def test_neighbours_across_slices(spark, always_salt):
     rnd = random.Random(3)
     rows = [("hot", i, f"s{i % 5}") for i in range(400)]
     rows += [(f"k{j}", i, f"s{(i + j) % 4}") for j in range(30) for i in range(rnd.randint(1, 6))]
@@ -30,7 +30,7 @@ def test_neighbours_across_slices(spark):
             assert got == brute(rows, direction), (direction, share)
 
 
-def test_null_order_values_come_first(spark):
+def test_null_order_values_come_first(spark, always_salt):
     rows = [("a", None, "x"), ("a", 1, "y"), ("a", 2, "z"), (None, 1, "p"), (None, 2, "q")]
     df = spark.createDataFrame(rows, "k string, t bigint, v string")
     out = neighbour_in_group(df, "k", ["t"], ["v"], num_slices=3, prefix="p_")

@@ -3,7 +3,7 @@
 from casegrid.operators.skew import hot_keys, hot_keys_by_column, salted_join
 
 
-def test_salted_join_matches_plain_join(spark):
+def test_salted_join_matches_plain_join(spark, always_salt):
     big_rows = [(1, i) for i in range(300)] + [(k, i) for k in range(2, 40) for i in range(3)]
     big_rows += [(None, 1), (None, 2), (999, 1), (1, 5)]  # NULL keys, an unmatched key, a repeat
     big = spark.createDataFrame(big_rows, "k bigint, v bigint")
@@ -15,7 +15,28 @@ def test_salted_join_matches_plain_join(spark):
         assert got == want, how
 
 
-def test_hot_keys_by_column_keeps_types(spark):
+def test_hot_keys_by_column_keeps_types(spark, always_salt):
     df = spark.createDataFrame([(1, "a")] * 50 + [(i, f"x{i}") for i in range(2, 60)], "a bigint, b string")
     hot = hot_keys_by_column(df, ["a", "b"], share=0.2)
     assert hot == {"a": [1], "b": ["a"]}
+
+
+def test_small_inputs_skip_the_search(spark):
+    big = spark.createDataFrame([(1, i) for i in range(50)], "k bigint, v bigint")
+    assert hot_keys(big, "k") == []
+
+
+def test_facts_with_salting_match_sql(spark, always_salt):
+    import os
+
+    from casegrid.operators.quality import ORPHAN_REFERENCES_SQL
+    from casegrid.plans import jobs
+    from casegrid.plans.facts import complaint_facts_sql
+    from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    run = jobs.DEFAULT_RUN_DATE.isoformat()
+    assert_same_rows(rows_of_spark(jobs.complaint_facts_job(spark, src)),
+                     rows_of_duck(duck(src), complaint_facts_sql(run)), "salted facts")
+    assert_same_rows(rows_of_spark(jobs.orphan_references_job(spark, src)),
+                     rows_of_duck(duck(src), ORPHAN_REFERENCES_SQL), "salted orphans")
