@@ -25,6 +25,9 @@ QUANTILE_ACCURACY = 10_000
 # Below this many distinct values a sketch's single register collision is
 # already a sizeable relative error, so such groups are counted exactly.
 EXACT_BELOW = 2000
+# Inputs smaller than this are counted exactly outright: one small exact
+# aggregation is cheaper than building and merging sketches.
+EXACT_INPUT_ROWS = 5_000_000
 
 
 def distinct_per_group(df: DataFrame, group: str, value: str, out: str,
@@ -36,7 +39,10 @@ def distinct_per_group(df: DataFrame, group: str, value: str, out: str,
     keep the sketch; small groups, where one hash collision would exceed a
     few percent, are recounted exactly. The recount reads only rows of the
     small groups (a semi-join against the list of small groups, which has at
-    most one row per group)."""
+    most one row per group). Inputs under ``EXACT_INPUT_ROWS`` rows are
+    counted exactly in one aggregation."""
+    if EXACT_INPUT_ROWS > 0 and df.count() < EXACT_INPUT_ROWS:
+        return df.groupBy(group).agg(F.count_distinct(value).cast("double").alias(out))
     estimates = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = estimates.where(F.col("_est") < exact_below).select(group)
     # ``small`` has at most one row per group (per day here), a bounded list.

@@ -3,12 +3,22 @@
 import math
 import os
 
+import pytest
+
 from casegrid.operators import approx
 from casegrid.plans import jobs
 from tests.helpers import data_dir, duck
 
 
-def test_distinct_estimates_within_five_percent(spark):
+@pytest.fixture(params=["exact", "sketch"])
+def counting(request, monkeypatch):
+    """Run once with small inputs counted exactly, once through the sketches."""
+    if request.param == "sketch":
+        monkeypatch.setattr(approx, "EXACT_INPUT_ROWS", 0)
+    return request.param
+
+
+def test_distinct_estimates_within_five_percent(spark, counting):
     for scale in ("sf0.01", "odd"):
         src = data_dir(scale)
         exact = dict(duck(src).execute(approx.APPROX_DAILY_COMPLAINANTS_EXACT_SQL).fetchall())
