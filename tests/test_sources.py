@@ -35,3 +35,31 @@ def test_in_parallel_keeps_order_and_raises():
 
     with pytest.raises(ValueError):
         in_parallel(boom, range(6), max_workers=3)
+
+
+def test_jdbc_sources_are_read_in_slices(spark, monkeypatch):
+    """The slicing plan of a JDBC extraction, with the database reads
+    replaced by reads of the sample tables."""
+    from casegrid.sources import tables as tables_module
+    from tests.helpers import data_dir
+
+    calls = []
+
+    def fake_read(spark_, url, name, **kw):
+        calls.append((name, kw))
+        if kw.get("query"):
+            column = kw["query"].split("MIN(")[1].split(")")[0]
+            return tables_module.read_table(spark_, data_dir("sf0.001"), name).selectExpr(
+                f"min({column}) AS lo", f"max({column}) AS hi")
+        return tables_module.read_table(spark_, data_dir("sf0.001"), name)
+
+    monkeypatch.setattr(tables_module, "read_jdbc_table", fake_read)
+    out = tables_module.read_jdbc_sources(spark, "jdbc:made-up://db", {"user": "made-up"}, slices=4,
+                                          session_init="SET made_up_snapshot = 1")
+    assert sorted(out) == sorted(tables_module.OPERATIONAL_TABLES)
+    sliced = {name: kw for name, kw in calls if kw.get("partition_column")}
+    assert sliced["complaints"]["partition_column"] == "user_id"
+    assert sliced["complaint_processes"]["num_partitions"] == 4
+    assert sliced["users"]["lower_bound"] <= sliced["users"]["upper_bound"]
+    assert "categories" not in sliced
+    assert all(kw["properties"]["sessionInitStatement"] == "SET made_up_snapshot = 1" for _, kw in calls)
