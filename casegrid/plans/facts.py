@@ -128,8 +128,9 @@ def news_facts(news: DataFrame, categories: DataFrame, admins: DataFrame,
     item has a known category (the extremes row is then empty)."""
     extremes = category_extremes(category_like_totals(news, categories))
     one_row = extremes.crossJoin(last_created_news(news))
-    rows = (news.select(F.col("id").alias("news_id"), "admin_id")
-            .join(admins.select(F.col("id").alias("admin_id")), "admin_id", "left_semi")
+    # A prolific admin is salted like the step log's intake admin.
+    rows = (salted_join(news.select(F.col("id").alias("news_id"), "admin_id"),
+                        admins.select(F.col("id").alias("admin_id")).distinct(), "admin_id", "left_semi")
             .crossJoin(F.broadcast(one_row)))
     return rows.select("admin_id", "news_id", "least_followed_category", "least_followed_category_likes",
                        "most_followed_category", "most_followed_category_likes", "last_created_news",
