@@ -92,7 +92,7 @@ def cell_links(cell: np.ndarray, own: np.ndarray, fp: np.ndarray, max_bits: int)
     at = np.flatnonzero(own)
     a, b, held, step = [fp[:0]], [fp[:0]], 0, 1
     while len(at := at[at + step < ends[at]]):
-        near = np.bitwise_count(fp[at] ^ fp[at + step]) <= max_bits
+        near = np.bitwise_count((fp[at] ^ fp[at + step]).view(np.uint64)) <= max_bits
         a.append(fp[at[near]])
         b.append(fp[at[near] + step])
         held += int(near.sum())
