@@ -46,7 +46,11 @@ def encode_ids(ids: np.ndarray) -> bytes:
     at, open_, words, owner = np.arange(blocks) * BLOCK, np.arange(blocks), [], []
     while len(open_):
         p = at[open_]
-        widest = np.maximum.accumulate(width[p[:, None] + np.arange(COUNTS[0])], axis=1)
+        # Few words hold more than eight ids, so only blocks that go on with small ids look further ahead.
+        widest = np.full((len(p), COUNTS[0]), len(BITS), np.uint8)
+        widest[:, :8] = np.maximum.accumulate(width[p[:, None] + np.arange(8)], axis=1)
+        small = np.flatnonzero(widest[:, 7] < 7)
+        widest[small] = np.maximum.accumulate(width[p[small][:, None] + np.arange(COUNTS[0])], axis=1)
         fits = widest[:, COUNTS - 1] <= np.arange(len(COUNTS))
         selector = np.where(fits.any(axis=1), fits.argmax(axis=1), ESCAPE)
         count = np.where(selector == ESCAPE, 1, COUNTS[selector % len(COUNTS)])

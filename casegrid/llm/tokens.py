@@ -37,8 +37,12 @@ class WordEncoder:
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        texts = [w if w == "\n" else w[1:] if w[0] == "\0" else " " + w for w in words]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The vocabulary spells a leading space Ġ and ASCII letters as they are, so
+        # words of these only are looked up in the model without further steps.
+        model, simple = self.tokenizer.model, [w.isascii() and w.isalpha() for w in words]
+        texts = [w if w == "\n" else w[1:] if w[0] == "\0" else " " + w for w, s in zip(words, simple) if not s]
+        others = iter(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        found = [[t.id for t in model.tokenize("Ġ" + w)] if s else next(others).ids for w, s in zip(words, simple)]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
