@@ -173,6 +173,11 @@ def highest(scores: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
     return best
 
 
+def score_windows(network: Network, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Scores of any number of windows, a few thousand in memory at a time."""
+    return np.concatenate([network.score(inputs, windows[at:at + 4096]) for at in range(0, max(len(windows), 1), 4096)])
+
+
 def fit(texts: list[str], toxic: list[int], rounds: int = 12) -> dict:
     """Train on whole texts labelled 0 or 1; returns the model as plain data.
 
@@ -198,7 +203,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 12) -> dict:
     best = highest(strength, doc, len(texts))
     for turn in range(rounds):
         if turn in (rounds // 3, 2 * rounds // 3):
-            best = highest(network.score(inputs.rows, windows), doc, len(texts))
+            best = highest(score_windows(network, inputs.rows, windows), doc, len(texts))
         chosen = rng.permutation(best[best >= 0])
         for batch in np.array_split(chosen, -(-len(chosen) // 64)):
             step += 1
@@ -220,8 +225,7 @@ def score_texts(texts: list[str], inputs: WordInputs, network: Network) -> np.nd
             held, end = held + len(split[-1]), end + 1
         rows = inputs.of([w for own in split for w in own])
         windows, doc = windows_of(rows, list(map(len, split)))
-        for at in range(0, len(windows), 4096):
-            np.maximum.at(out, start + doc[at:at + 4096], network.score(inputs.rows, windows[at:at + 4096]))
+        np.maximum.at(out, start + doc, score_windows(network, inputs.rows, windows))
         start = end
     return out
 
