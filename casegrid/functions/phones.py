@@ -22,7 +22,7 @@ def phone_has_prefix(c: Column | str) -> Column:
 
 
 def _digits_only(c: Column) -> Column:
-    return F.coalesce(c.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike("^[0-9]+\\z"), F.lit(False))
 
 
 def phone_is_integer(c: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Approximate summaries and sampling for dashboards and review queues.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and
 quantiles the Greenwald-Khanna summary of ``percentile_approx``; both merge
 partial sketches, so no group is ever gathered whole. Sampling hashes the
 complaint id with the seed, which makes the choice independent of how the
@@ -15,48 +15,24 @@ from pyspark.sql import functions as F
 from casegrid.functions.dates import to_day
 from casegrid.operators.measures import complaint_process_days
 
-# Relative standard deviation of the distinct-count sketches. 1% keeps
-# every estimate well within a 5% relative error.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's registers: 14 gives a relative error of
+# about 0.8%, and exact counts for groups of a few values.
+SKETCH_LG = 14
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this many distinct values a sketch's single register collision is
-# already a sizeable relative error, so such groups are counted exactly.
-EXACT_BELOW = 2000
-# Inputs smaller than this are counted exactly outright: one small exact
-# aggregation is cheaper than building and merging sketches.
-EXACT_INPUT_ROWS = 5_000_000
-
-
-def distinct_per_group(df: DataFrame, group: str, value: str, out: str,
-                       rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-NULL ``value`` per ``group``: a HyperLogLog++ estimate,
-    replaced by the exact count for groups estimated below ``exact_below``.
-
-    Large groups - where the estimate is tight and exact counting costly -
-    keep the sketch; small groups, where one hash collision would exceed a
-    few percent, are recounted exactly. The recount reads only rows of the
-    small groups (a semi-join against the list of small groups, which has at
-    most one row per group). Inputs under ``EXACT_INPUT_ROWS`` rows are
-    counted exactly in one aggregation."""
-    if EXACT_INPUT_ROWS > 0 and df.count() < EXACT_INPUT_ROWS:
-        return df.groupBy(group).agg(F.count_distinct(value).cast("double").alias(out))
-    estimates = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(group)
-    # ``small`` has at most one row per group (per day here), a bounded list.
-    exact = (df.join(F.broadcast(small), group, "left_semi").where(F.col(value).isNotNull())
-             .select(group, value).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimates.join(exact, group, "left")
-            .select(group, F.coalesce("_exact", "_est").cast("double").alias(out)))
-
-
-def approx_daily_complainants(complaints: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_per_group(df: DataFrame, group: str, value: str, out: str, lg: int = SKETCH_LG) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per ``group``, 0 where all are NULL."""
+    sketch = F.hll_sketch_agg(value, F.lit(lg))
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(out))
+
+
+def approx_daily_complainants(complaints: DataFrame, lg: int = SKETCH_LG) -> DataFrame:
     """Estimated distinct users filing complaints per calendar day."""
     filed = complaints.where(F.col("created_at").isNotNull()).select(
         to_day("created_at").alias("day"), "user_id")
-    return distinct_per_group(filed, "day", "user_id", "users_estimate", rsd)
+    return distinct_per_group(filed, "day", "user_id", "users_estimate", lg)
 
 
 APPROX_DAILY_COMPLAINANTS_EXACT_SQL = """
@@ -65,12 +41,12 @@ FROM complaints WHERE created_at IS NOT NULL GROUP BY 1
 """
 
 
-def approx_distinct_requested(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_requested(requests: DataFrame, lg: int = SKETCH_LG) -> DataFrame:
     """Estimated distinct complaint ids (as typed; NULL and empty not counted)
     requested for replies per calendar day."""
     typed = F.when(F.col("complaint_id") != "", F.col("complaint_id"))
     rows = requests.select(to_day("requested_at").alias("day"), typed.alias("typed_id"))
-    return distinct_per_group(rows, "day", "typed_id", "ids_estimate", rsd)
+    return distinct_per_group(rows, "day", "typed_id", "ids_estimate", lg)
 
 
 APPROX_DISTINCT_REQUESTED_EXACT_SQL = """

@@ -16,12 +16,12 @@ from casegrid.functions.dates import as_date, date_lit
 from casegrid.operators import dimension_rows as dr
 from casegrid.operators.quality import invalid_phone_quarantine
 from casegrid.plans.dimensions import SOURCE_OF, InvalidPhone, build_dimension, invalid_phone_count
-from casegrid.plans.facts import complaint_facts, complaint_facts_sql, news_facts, news_facts_sql
+from casegrid.plans.facts import complaint_facts, news_facts
 from casegrid.sources.schemas import (
     DIMENSION_TABLES, FACT_TABLES, OPERATIONAL_TABLES, PARTITION_COLUMN, STAGED_NAMES, staged_schema,
 )
 from casegrid.sources.staged import (
-    CSV_OPTIONS, read_staged_csv, route_staged_files, staged_path, write_staged_csv,
+    CSV_OPTIONS, read_staged_csv, route_staged_files, write_staged_csv,
 )
 from casegrid.sources.tables import read_table, table_path
 from casegrid.sources.warehouse import LoadRejected, partition_dir, write_dimension_day, write_fact
@@ -92,14 +92,14 @@ def _check_phones(tables: dict[str, DataFrame], run_date, on_invalid: str) -> No
 def staged_csv_export(tables: dict[str, DataFrame], staging_root: str, run_date: dt.date | str,
                       on_invalid: str = "drop") -> list[tuple[str, int]]:
     """Write the seven tables for ``run_date`` as dated CSVs; returns
-    (file name, rows) per file. Facts carry no updated_at, dimensions no
+    (name, rows) per file. Facts carry no updated_at, dimensions no
     updated_date; an empty table gets a header-only file."""
     _check_phones(tables, run_date, on_invalid)
     built = build_warehouse_tables(tables, run_date, on_invalid)
 
     def stage(table: str):
         rows = write_staged_csv(built[table], staging_root, table, run_date)
-        return staged_path(staging_root, table, run_date).split("/")[-1], rows
+        return STAGED_NAMES[table], rows
 
     return in_parallel(stage, WAREHOUSE_TABLES)
 
@@ -293,26 +293,6 @@ def source_extract_sql() -> str:
     return " UNION ALL ".join(parts)
 
 
-def _table_sqls(day: str) -> dict[str, str]:
-    return {"complaint_facts": complaint_facts_sql(day), "news_facts": news_facts_sql(day),
-            "dim_complaints": dr.dim_complaints_sql(day), "dim_users": dr.dim_users_sql(day),
-            "dim_admins": dr.dim_admins_sql(day), "dim_complaint_processes": dr.dim_complaint_processes_sql(day),
-            "dim_news": dr.dim_news_sql(day)}
-
-
-def daily_load_sql(day: str) -> str:
-    """table_name and rows written by the daily run (invalid phones dropped)."""
-    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({q}) x"
-                              for t, q in _table_sqls(day).items())
-
-
-def staged_csv_export_sql(day: str) -> str:
-    """File name and rows of each staged CSV of the day."""
-    return " UNION ALL ".join(
-        f"SELECT '{STAGED_NAMES[t]}_{day}.csv' AS name, CAST(count(*) AS BIGINT) AS rows FROM ({q}) x"
-        for t, q in _table_sqls(day).items())
-
-
 def day_range_backfill_sql(first_day: str, last_day: str) -> str:
     """table_name, day, rows of the five dimensions for every day of the range."""
     builders = {"dim_complaints": dr.dim_complaints_sql, "dim_users": dr.dim_users_sql,
@@ -326,12 +306,3 @@ def day_range_backfill_sql(first_day: str, last_day: str) -> str:
                          f"FROM ({b(d.isoformat())}) x")
         d += dt.timedelta(days=1)
     return " UNION ALL ".join(parts)
-
-
-def ordered_fact_export_sql(day: str) -> str:
-    """Line numbers of the complaint fact sorted by user, then step id."""
-    return f"""
-SELECT CAST(row_number() OVER (ORDER BY user_id, complaint_process_id) AS BIGINT) AS line,
-       user_id, complaint_process_id
-FROM ({complaint_facts_sql(day)}) f
-"""

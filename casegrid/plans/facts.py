@@ -83,45 +83,6 @@ def complaint_facts(complaints: DataFrame, steps: DataFrame, users: DataFrame, a
     )
 
 
-def complaint_facts_sql(run_date: str) -> str:
-    """Reference SQL written with correlated subqueries, independent of the
-    DataFrame rewrite above."""
-    return f"""
-WITH latest AS (
-  SELECT complaint_id, status,
-         row_number() OVER (PARTITION BY complaint_id ORDER BY created_at DESC NULLS LAST, id DESC) AS rn
-  FROM complaint_processes)
-SELECT c.user_id,
-       CASE WHEN starts_with(c.id, 'C-') THEN c.id ELSE 'C-' || c.id END AS complaint_id,
-       cp.id AS complaint_process_id, a.id AS admin_id,
-       (SELECT CAST(count(id) AS BIGINT) FROM complaints) AS total_complaints,
-       (SELECT CAST(count(*) AS BIGINT) FROM latest WHERE rn = 1 AND lower(status) = 'verifikasi') AS sum_verification,
-       (SELECT CAST(count(*) AS BIGINT) FROM latest WHERE rn = 1 AND lower(status) = 'on progress') AS sum_onprogress,
-       (SELECT CAST(count(*) AS BIGINT) FROM latest WHERE rn = 1 AND lower(status) = 'selesai') AS sum_resolved,
-       (SELECT CAST(count(*) AS BIGINT) FROM latest WHERE rn = 1 AND lower(status) = 'ditolak') AS sum_rejected,
-       (SELECT CAST(count(deleted_at) AS BIGINT) FROM complaints) AS sum_deleted,
-       (SELECT CAST(count(*) AS BIGINT) FROM complaints WHERE lower(type) = 'public') AS sum_public,
-       (SELECT CAST(count(*) AS BIGINT) FROM complaints WHERE lower(type) = 'private') AS sum_private,
-       COALESCE(CAST(date_diff('day',
-         CAST((SELECT max(created_at) FROM complaint_processes s
-               WHERE s.complaint_id = c.id AND lower(s.status) = 'verifikasi') AS DATE),
-         CAST((SELECT max(created_at) FROM complaint_processes s
-               WHERE s.complaint_id = c.id AND lower(s.status) IN ('selesai', 'ditolak')) AS DATE)) AS DOUBLE), 0.0)
-         AS process_time,
-       (SELECT CAST(count(*) AS BIGINT) FROM complaints x WHERE x.user_id = c.user_id AND lower(x.status) = 'ditolak')
-         AS user_rejected_complaints,
-       (SELECT CAST(count(*) AS BIGINT) FROM complaints x WHERE x.user_id = c.user_id AND lower(x.status) = 'selesai')
-         AS user_resolved_complaints,
-       (SELECT x.id FROM complaints x WHERE x.user_id = c.user_id ORDER BY lower(x.id) DESC, x.id DESC LIMIT 1)
-         AS last_complaints,
-       TIMESTAMP '{run_date} 00:00:00' AS updated_at
-FROM complaints c
-JOIN complaint_processes cp ON c.id = cp.complaint_id
-JOIN users u ON c.user_id = u.id
-JOIN admins a ON cp.admin_id = a.id
-"""
-
-
 def news_facts(news: DataFrame, categories: DataFrame, admins: DataFrame,
                run_date: dt.date | str) -> DataFrame:
     """The news fact, stamped with ``run_date`` 00:00. No rows when no news
@@ -135,19 +96,3 @@ def news_facts(news: DataFrame, categories: DataFrame, admins: DataFrame,
     return rows.select("admin_id", "news_id", "least_followed_category", "least_followed_category_likes",
                        "most_followed_category", "most_followed_category_likes", "last_created_news",
                        day_start(run_date).alias("updated_at"))
-
-
-def news_facts_sql(run_date: str) -> str:
-    return f"""
-WITH totals AS (
-  SELECT c.name AS category, CAST(sum(n.total_likes) AS BIGINT) AS likes, min(n.id) AS first_news_id
-  FROM news n JOIN categories c ON n.category_id = c.id GROUP BY c.name),
-least AS (SELECT category, likes FROM totals ORDER BY likes ASC NULLS FIRST, first_news_id LIMIT 1),
-most AS (SELECT category, likes FROM totals ORDER BY likes DESC NULLS LAST, first_news_id LIMIT 1)
-SELECT a.id AS admin_id, n.id AS news_id,
-       least.category AS least_followed_category, least.likes AS least_followed_category_likes,
-       most.category AS most_followed_category, most.likes AS most_followed_category_likes,
-       (SELECT max(created_at) FROM news) AS last_created_news,
-       TIMESTAMP '{run_date} 00:00:00' AS updated_at
-FROM news n JOIN admins a ON a.id = n.admin_id, least, most
-"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from casegrid.functions.dates import as_date, date_lit, on_day
 from casegrid.sources.schemas import PARTITION_COLUMN, REQUIRED_COLUMNS, WAREHOUSE_SCHEMAS
+from casegrid.sources.workspace import new_run_dir
 
 
 class LoadRejected(ValueError):
@@ -52,9 +53,17 @@ def _reject_if(problems: dict[str, int], table: str) -> None:
         raise LoadRejected(f"load of {table} rejected: {problems}")
 
 
-def _write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    obs = Observation(f"rows_written_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path``; returns rows written.
+
+    The rows are first written to a new folder. Whatever fails while they are
+    computed, parsed or written there leaves the earlier table as it was.
+    """
+    spark, obs = df.sparkSession, Observation(f"rows_written_{uuid.uuid4().hex}")
+    ready = new_run_dir(spark, "loads")
+    df.write.parquet(ready)
+    (spark.read.schema(df.schema).parquet(ready).observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(path))
     return int(obs.get["rows"])
 
 

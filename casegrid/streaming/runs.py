@@ -15,13 +15,12 @@ from casegrid.streaming import jobs
 
 
 def stream_of(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The ``<name>.parquet`` file(s) of ``source_dir`` as a stream source (a
-    file source watches a folder, so the folder is watched with a name
-    filter)."""
+    """The table as a stream source, whether it is a file or a folder of parts.
+
+    A file source takes folders or patterns only, hence the pattern."""
     return (spark.readStream.schema(SOURCE_SCHEMAS[name])
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(source_dir))
+            .parquet(f"{source_dir}/{name}.parque[t]"))
 
 
 def feed_stream_upsert_run(spark: SparkSession, source_dir: str) -> DataFrame:

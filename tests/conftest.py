@@ -27,10 +27,3 @@ def sf001():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-@pytest.fixture()
-def always_salt(monkeypatch):
-    """Search for hot keys whatever the input size."""
-    from casegrid.operators import skew
-    monkeypatch.setattr(skew, "MIN_ROWS", 0)

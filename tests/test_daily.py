@@ -7,7 +7,6 @@ import os
 
 from casegrid.operators import dimension_rows as dr
 from casegrid.plans import daily
-from casegrid.plans.facts import complaint_facts_sql, news_facts_sql
 from casegrid.sources.schemas import OPERATIONAL_TABLES
 from casegrid.sources.tables import read_tables
 from casegrid.sources.warehouse import read_dimension, read_fact
@@ -18,7 +17,11 @@ DAY = "2024-06-20"
 
 def expected_counts(src, day):
     con = duck(src)
-    sqls = {"complaint_facts": complaint_facts_sql(day), "news_facts": news_facts_sql(day),
+    known_complaints = "SELECT id FROM complaints WHERE user_id IN (SELECT id FROM users)"
+    by_admin = "admin_id IN (SELECT id FROM admins)"
+    sqls = {"complaint_facts": "SELECT id FROM complaint_processes WHERE "
+                               f"complaint_id IN ({known_complaints}) AND {by_admin}",
+            "news_facts": f"SELECT id FROM news WHERE {by_admin}",
             "dim_complaints": dr.dim_complaints_sql(day), "dim_users": dr.dim_users_sql(day),
             "dim_admins": dr.dim_admins_sql(day),
             "dim_complaint_processes": dr.dim_complaint_processes_sql(day), "dim_news": dr.dim_news_sql(day)}
@@ -87,3 +90,26 @@ def test_staged_folder_load_rejects_rows_from_another_day(spark, scratch):
     # By default the rejection is reported as 0 rows written.
     assert daily.staged_folder_load(spark, os.path.join(scratch, "stage2", "2024-06-21"),
                                     os.path.join(scratch, "wh")) == [("dim_complaints", 0)]
+
+
+def test_staged_names_and_failed_load_keeps_earlier_rows(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from casegrid.sources.warehouse import write_dimension_day, write_fact
+    tables = read_tables(spark, data_dir("sf0.001"), OPERATIONAL_TABLES)
+    names = {name for name, _ in daily.staged_csv_export(tables, os.path.join(scratch, "stage"), DAY)}
+    assert names == {"complaint_facts", "news_facts", "complaints", "users", "admins", "complaint_processes", "news"}
+    wh = os.path.join(scratch, "wh")
+    for write, rows, args in ((write_fact, daily.build_warehouse_tables(tables, DAY, "drop")["news_facts"], ("news_facts",)),
+                              (write_dimension_day, dr.dim_complaints_rows(tables["complaints"], DAY),
+                               ("dim_complaints", DAY))):
+        before = write(rows, wh, *args)
+        assert before > 0
+        column = "news_id" if args[0] == "news_facts" else "user_id"
+        broken = rows.withColumn(column, F.when(F.lit(True), F.raise_error(F.lit("broken"))).cast("long"))
+        with pytest.raises(Exception, match="broken"):
+            write(broken, wh, *args)
+        kept = (read_fact(spark, wh, "news_facts") if write is write_fact
+                else read_dimension(spark, wh, "dim_complaints", DAY, DAY))
+        assert kept.count() == before

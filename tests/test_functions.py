@@ -93,3 +93,11 @@ def test_canonical_labels(spark):
     got = one_col(spark, ["verifikasi", "ON PROGRESS", "On  Progress", "selesai ", None],
                   lambda c: canonical_label(c, STATUS_LABELS))
     assert got == ["Verifikasi", "On Progress", None, None, None]
+
+
+def test_phone_with_a_trailing_newline_is_invalid(spark):
+    from pyspark.sql import functions as F
+
+    from casegrid.functions.phones import phone_outcome
+    rows = spark.createDataFrame([("0812",), ("0812\n",)], "p string").select(phone_outcome(F.col("p"))).collect()
+    assert [r[0] for r in rows] == ["kept", "invalid"]

@@ -134,3 +134,12 @@ def test_upsert_compaction_between_runs(spark, scratch):
     want = complaint_current_state(read_table(spark, data_dir("odd"), "complaint_feed"))
     got = jobs.current_state(spark, target).select(*want.columns)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), "upsert with compaction")
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    from casegrid.sources.tables import read_table
+    from casegrid.streaming.runs import feed_stream_daily_changes_run
+    source = data_dir("sf0.001")
+    read_table(spark, source, "complaint_feed").repartition(3).write.parquet(f"{tmp_path}/complaint_feed.parquet")
+    rows = [sorted(map(tuple, feed_stream_daily_changes_run(spark, d).collect())) for d in (source, str(tmp_path))]
+    assert rows[0] and rows[0] == rows[1]
