@@ -97,7 +97,7 @@ def test_staged_names_and_failed_load_keeps_earlier_rows(spark, scratch):
     from pyspark.sql import functions as F
 
     from casegrid.sources.warehouse import write_dimension_day, write_fact
-    tables = read_tables(spark, data_dir("sf0.001"), OPERATIONAL_TABLES)
+    tables = read_tables(spark, data_dir("sf0.01"), OPERATIONAL_TABLES)
     names = {name for name, _ in daily.staged_csv_export(tables, os.path.join(scratch, "stage"), DAY)}
     assert names == {"complaint_facts", "news_facts", "complaints", "users", "admins", "complaint_processes", "news"}
     wh = os.path.join(scratch, "wh")
