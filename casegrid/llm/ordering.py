@@ -49,7 +49,7 @@ def with_total_before(df: DataFrame, key: str, value: str, name: str) -> DataFra
     return dealt.withColumn(name, F.get(longs(starts), F.col(RANGE)) + inside).drop(SORT, RANGE)
 
 
-def with_next(df: DataFrame, key: str, ties: list[str], columns: dict[str, str]) -> DataFrame:
+def with_next(df: DataFrame, key: str, ties: list[str | Column], columns: dict[str, str]) -> DataFrame:
     """Add columns of the next row in ascending order of ``key``.
 
     ``columns`` maps a column to the name its value in the next row gets. The

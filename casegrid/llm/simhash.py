@@ -38,15 +38,21 @@ def shingle_hashes(text: Column, length: int) -> Column:
 def majority_bits(hashes: Column) -> Column:
     """64 bits, each set where more than half of the hashes have it set.
 
-    Thirty-two counters hold the votes for two bits each, so one pass over
-    the hashes counts all of them. No hashes give 0.
+    Votes are counted in two levels. Within a run of 127 hashes, each of eight
+    numbers holds a byte-wide counter for eight bits. The runs are then added
+    up in 32 numbers with two counters each. No hashes give 0.
     """
-    pair = F.lit(0x0000000100000001)
-    zero = F.struct(F.lit(0).cast("long").alias("n"), *[F.lit(0).cast("long").alias(f"c{i}") for i in range(32)])
+    def counters(names: int) -> Column:
+        return F.struct(*[F.lit(0).cast("long").alias(f"c{i}") for i in range(names)])
 
     def add(votes: Column, h: Column) -> Column:
-        return F.struct((votes["n"] + 1).alias("n"), *[
-            (votes[f"c{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(pair)).alias(f"c{i}") for i in range(32)])
+        return F.struct(*[(votes[f"c{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(0x0101010101010101)))
+                          .alias(f"c{i}") for i in range(8)])
+
+    def add_run(votes: Column, run: Column) -> Column:
+        return F.struct(*[
+            (votes[f"c{i}"] + F.shiftrightunsigned(run[f"c{i % 8}"], i // 8 * 8).bitwiseAND(F.lit(0x000000FF000000FF)))
+            .alias(f"c{i}") for i in range(32)])
 
     def decide(votes: Column) -> Column:
         bits = F.lit(0).cast("long")
@@ -54,10 +60,12 @@ def majority_bits(hashes: Column) -> Column:
             low, high = votes[f"c{i}"].bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(votes[f"c{i}"], 32)
             for count, place in ((low, i), (high, i + 32)):
                 mask = 1 << place if place < 63 else -2**63
-                bits = bits.bitwiseOR(F.when(count * 2 > votes["n"], F.lit(mask)).otherwise(F.lit(0)).cast("long"))
+                bits = bits.bitwiseOR(F.when(count * 2 > F.size(hashes), F.lit(mask)).otherwise(F.lit(0)).cast("long"))
         return bits
 
-    return F.aggregate(hashes, zero, add, decide)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(127))
+    runs = F.transform(starts, lambda start: F.aggregate(F.slice(hashes, start, 127), counters(8), add))
+    return F.aggregate(runs, counters(32), add_run, decide)
 
 
 def hex16(bits: Column) -> Column:

@@ -1,5 +1,6 @@
 """Operators that find things: fingerprints, near-duplicates, benchmark items, licences, URLs."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -81,6 +82,32 @@ def test_components_of_paths_stars_and_loops(spark):
     assert {r.node: r.component for r in found} == want and len(found) == len(want)
 
 
+def test_fingerprints_follow_the_majority_of_shingles(spark, texts):
+    long = " ".join(WORDS * 3)
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*texts, long, long])] + [(0, None, 1)],
+                                 "doc_id long, text string, copies int")
+    rows = {r.doc_id: r for r in fingerprints.fingerprints(docs, ["doc_id"]).collect()}
+    assert {i: rows[i].fingerprint.hi % 2**64 for i in rows} == {
+        i: reference_simhash(t, 5) for i, t in enumerate([*texts, long, long])}
+    assert rows[0].copies == 2 and tuple(rows[0].fingerprint) == (0, 0)
+    assert rows[len(texts)].fingerprint == rows[len(texts) + 1].fingerprint
+
+
+def test_fingerprint_report_edits_each_text_with_the_next(spark, tmp_path):
+    rows = [(4, "four five six seven"), (1, "one"), (2, None), (3, "é" * 9), (3, "é" * 9), (None, "x y")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprints.fingerprint_report(spark, str(tmp_path)).collect()
+    edited = {None: ["x o"], 1: ["on"], 2: [""], 3: ["é" * 9, "é" * 5 + "four"], 4: ["four five x y"]}
+    want = sorted(hashlib.sha256(t.encode()).hexdigest() for ts in edited.values() for t in ts)
+    assert sorted(r.edited_sha256 for r in found) == want
+    assert sorted(r.near_next for r in found if r.doc_id == 3)[-1] == 1.0
+
+
+def test_fingerprint_report_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert fingerprints.fingerprint_report(spark, str(tmp_path)).count() == 0
+
+
 def test_fingerprint_radius_search_equals_brute_force(spark):
     rng = random.Random(1)
     values = [(rng.getrandbits(63), rng.getrandbits(63)) for _ in range(60)]
