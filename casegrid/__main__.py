@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         tables = read_tables(spark, args.sources, OPERATIONAL_TABLES)
     if args.command == "daily":
         report = daily.daily_load(spark, tables, args.work, args.date, args.invalid_phones,
-                                  land=not args.no_landing)
+                                  land=not args.no_landing, raise_rejections=True)
     else:
         report = daily.day_range_backfill(spark, tables, args.warehouse, args.first, args.last,
                                           args.progress)

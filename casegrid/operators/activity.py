@@ -364,11 +364,15 @@ def monthly_settlement(complaints: DataFrame, steps: DataFrame) -> DataFrame:
              .join(first_close, "complaint_id", "left"))
     month = F.trunc(to_day("created_at"), "month")
     month_end = F.add_months(month, 1).cast("timestamp_ntz")
-    waited = F.timestamp_diff("SECOND", F.col("created_at"), F.col("closed_at"))
+
+    def closed_within(days: int):
+        return F.count_if(F.coalesce(F.col("closed_at") <= F.col("created_at") + F.make_dt_interval(F.lit(days)),
+                                     F.lit(False)))
+
     return (filed.groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("filed"),
-                 F.count_if(F.coalesce(waited <= 7 * 86400, F.lit(False))).alias("closed_within_7_days"),
-                 F.count_if(F.coalesce(waited <= 30 * 86400, F.lit(False))).alias("closed_within_30_days"),
+                 closed_within(7).alias("closed_within_7_days"),
+                 closed_within(30).alias("closed_within_30_days"),
                  F.count_if(F.col("closed_at").isNull() | (F.col("closed_at") >= month_end))
                  .alias("open_at_month_end")))
 
@@ -376,12 +380,11 @@ def monthly_settlement(complaints: DataFrame, steps: DataFrame) -> DataFrame:
 MONTHLY_SETTLEMENT_SQL = """
 WITH fc AS (SELECT complaint_id, min(created_at) AS closed_at FROM complaint_processes
             WHERE complaint_id IS NOT NULL AND lower(status) IN ('selesai', 'ditolak') GROUP BY complaint_id),
-f AS (SELECT c.created_at, fc.closed_at, CAST(date_trunc('month', c.created_at) AS DATE) AS month,
-             date_diff('second', c.created_at, fc.closed_at) AS waited
+f AS (SELECT c.created_at, fc.closed_at, CAST(date_trunc('month', c.created_at) AS DATE) AS month
       FROM complaints c LEFT JOIN fc ON fc.complaint_id = c.id WHERE c.created_at IS NOT NULL)
 SELECT month, CAST(count(*) AS BIGINT) AS filed,
-       CAST(count(*) FILTER (WHERE waited <= 7 * 86400) AS BIGINT) AS closed_within_7_days,
-       CAST(count(*) FILTER (WHERE waited <= 30 * 86400) AS BIGINT) AS closed_within_30_days,
+       CAST(count(*) FILTER (WHERE closed_at <= created_at + INTERVAL 7 DAY) AS BIGINT) AS closed_within_7_days,
+       CAST(count(*) FILTER (WHERE closed_at <= created_at + INTERVAL 30 DAY) AS BIGINT) AS closed_within_30_days,
        CAST(count(*) FILTER (WHERE closed_at IS NULL OR closed_at >= month + INTERVAL 1 MONTH) AS BIGINT)
          AS open_at_month_end
 FROM f GROUP BY month

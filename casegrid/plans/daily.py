@@ -142,7 +142,8 @@ def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
 
 
 def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str,
-               run_date: dt.date | str, on_invalid: str = "drop", land: bool = True) -> DataFrame:
+               run_date: dt.date | str, on_invalid: str = "drop", land: bool = True,
+               raise_rejections: bool = False) -> DataFrame:
     """The whole daily run for ``run_date``.
 
     1. Land the six sources once under ``<work_root>/landing`` (one state).
@@ -156,7 +157,8 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str
     snapshot (files written once), which is a consistent state by itself.
     Rerunning a day rewrites the same files and partitions, so it is
     idempotent. A table whose load is rejected (NULL audit times) keeps its
-    earlier contents and reports 0 rows. Returns table_name and rows written
+    earlier contents and reports 0 rows; with ``raise_rejections`` the run then
+    fails, after every other table is loaded. Returns table_name and rows written
     per warehouse table.
     """
     root = work_root.rstrip("/")
@@ -168,7 +170,7 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str
             f"{root}/quarantine/{PARTITION_COLUMN}={as_date(run_date).isoformat()}")
     staged_csv_export(landed, f"{root}/staging", run_date, on_invalid)
     loaded = dict(staged_folder_load(spark, f"{root}/staging/{as_date(run_date).isoformat()}",
-                                     f"{root}/warehouse"))
+                                     f"{root}/warehouse", raise_rejections=raise_rejections))
     rows = [(t, int(loaded.get(t, 0))) for t in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

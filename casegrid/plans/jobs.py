@@ -361,10 +361,14 @@ def ordered_fact_export_job(spark, source_dir):
 
 def facts_as_of_day_job(spark, source_dir):
     """Both facts as they stood at the end of the day before the run date."""
-    return history.facts_as_of_day(_t(spark, source_dir, *OPERATIONAL_TABLES),
+    return history.facts_as_of_day(_t(spark, source_dir, *OPERATIONAL_TABLES, "complaint_versions", "news_like_counts"),
                                    DEFAULT_RUN_DATE - dt.timedelta(days=1))
 
 
+def status_totals_by_day_job(spark, source_dir):
+    return history.status_totals_by_day(read_table(spark, source_dir, "complaint_versions"))
+
+
 def dashboard_extracts_job(spark, source_dir):
     """Dashboard extracts over the warehouse built for the run date (facts)
     and for every day (dimensions)."""
@@ -373,6 +377,7 @@ def dashboard_extracts_job(spark, source_dir):
                          DEFAULT_RUN_DATE)
     nf = news_facts(t["news"], t["categories"], t["admins"], DEFAULT_RUN_DATE)
     return history.dashboard_extracts(cf, nf, dim_complaints_rows(t["complaints"], None),
+                                      dimensions.build_dimension("dim_complaint_processes", t, None),
                                       dimensions.build_dimension("dim_news", t, None))
 
 

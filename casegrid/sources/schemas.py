@@ -25,6 +25,9 @@ SOURCE_SCHEMAS: dict[str, str] = {
                       "type string, status string, total_likes bigint, " + AUDIT,
     "reply_requests": "request_id bigint, complaint_id string, channel string, "
                       "requested_at timestamp_ntz",
+    "complaint_versions": "version_id bigint, complaint_id string, recorded_at timestamp_ntz, "
+                          "user_id bigint, type string, status string, deleted_at timestamp_ntz",
+    "news_like_counts": "reading_id bigint, news_id bigint, counted_at timestamp_ntz, total_likes bigint",
 }
 
 # The six tables of the operational database that the daily run extracts.

@@ -6,7 +6,8 @@ import datetime as dt
 import pandas as pd
 
 from casegrid.operators import replies
-from casegrid.operators.dimension_rows import dim_complaints_rows, dim_news_rows
+from casegrid.operators.dimension_rows import dim_complaint_processes_rows, dim_complaints_rows, dim_news_rows
+from casegrid.operators.measures import complaint_step_times
 from casegrid.plans import history, jobs
 from casegrid.plans.facts import complaint_facts, news_facts
 from casegrid.sources.schemas import OPERATIONAL_TABLES
@@ -14,23 +15,48 @@ from casegrid.sources.tables import read_tables
 from tests.helpers import data_dir
 
 
+def newest(rows, key, time, tie):
+    return rows.sort_values([time, tie]).drop_duplicates(key, keep="last")
+
+
 def test_facts_as_of_a_day(spark):
     src = data_dir("sf0.001")
-    tables = read_tables(spark, src, OPERATIONAL_TABLES)
-    day = dt.date(2024, 3, 31)
+    tables = read_tables(spark, src, [*OPERATIONAL_TABLES, "complaint_versions", "news_like_counts"])
     end = pd.Timestamp("2024-04-01")
-    pdf = {n: pd.read_parquet(f"{src}/{n}.parquet") for n in OPERATIONAL_TABLES}
-    c = pdf["complaints"][pdf["complaints"].created_at < end]
-    s = pdf["complaint_processes"][pdf["complaint_processes"].created_at < end]
-    u = pdf["users"][pdf["users"].created_at < end]
-    a = pdf["admins"][pdf["admins"].created_at < end]
-    joined = s.merge(c[["id", "user_id"]], left_on="complaint_id", right_on="id", suffixes=("", "_c"))
-    joined = joined[joined.user_id.isin(u.id) & joined.admin_id.isin(a.id)]
-    got = history.complaint_facts_as_of(tables, day).collect()
-    assert sorted(r.complaint_process_id for r in got) == sorted(joined["id"].tolist())
-    assert {r.total_complaints for r in got} <= {int(c.id.notna().sum())}
-    assert {r.updated_at for r in got} <= {dt.datetime(2024, 3, 31)}
-    assert {r.sum_deleted for r in got} <= {int((c.deleted_at < end).sum())}
+    pdf = {n: pd.read_parquet(f"{src}/{n}.parquet") for n in tables}
+    v = pdf["complaint_versions"]
+    c = newest(v[v.recorded_at < end], "complaint_id", "recorded_at", "version_id")
+    s = pdf["complaint_processes"]
+    s = s[~(s.created_at >= end)]
+    joined = s.merge(c[["complaint_id", "user_id"]], on="complaint_id")
+    joined = joined[joined.user_id.isin(pdf["users"].id) & joined.admin_id.isin(pdf["admins"].id)]
+    got = history.facts_as_of_day(tables, dt.date(2024, 3, 31)).collect()
+    complaints = [r for r in got if r.fact == "complaint"]
+    assert complaints and sorted(r.row_id for r in complaints) == sorted(joined["id"].tolist())
+    assert {(r.total_complaints, r.sum_deleted) for r in complaints} == {(len(c), int(c.deleted_at.notna().sum()))}
+    assert {r.updated_at for r in got} == {dt.datetime(2024, 3, 31)}
+    n = pdf["news"]
+    n = n[~(n.created_at >= end)]
+    news = [r for r in got if r.fact == "news"]
+    assert sorted(r.row_id for r in news) == sorted(n[n.admin_id.isin(pdf["admins"].id)].id)
+    k = pdf["news_like_counts"]
+    likes = newest(k[k.counted_at < end], "news_id", "counted_at", "reading_id")[["news_id", "total_likes"]]
+    totals = (n.drop(columns="total_likes").merge(likes, left_on="id", right_on="news_id", how="left")
+              .merge(pdf["categories"], left_on="category_id", right_on="id").groupby("name").total_likes.sum())
+    assert {r.most_followed_category_likes for r in news} == {int(totals.max())}
+
+
+def test_status_totals_follow_each_complaint(spark):
+    src = data_dir("sf0.001")
+    v = pd.read_parquet(f"{src}/complaint_versions.parquet")
+    got = {(r.day, r.status): (r.complaints, r.deleted) for r in jobs.status_totals_by_day_job(spark, src).collect()}
+    days = pd.date_range(v.recorded_at.min().normalize(), v.recorded_at.max().normalize())
+    want = {}
+    for day in days:
+        then = newest(v[v.recorded_at < day + pd.Timedelta(days=1)], "complaint_id", "recorded_at", "version_id")
+        for status, rows in then.groupby(then.status.str.lower(), dropna=False):
+            want[day.date(), None if pd.isna(status) else status] = (len(rows), int(rows.deleted_at.notna().sum()))
+    assert got == want
 
 
 def test_dashboard_extract_totals(spark):
@@ -39,7 +65,8 @@ def test_dashboard_extract_totals(spark):
     cf = complaint_facts(t["complaints"], t["complaint_processes"], t["users"], t["admins"], "2024-06-20")
     nf = news_facts(t["news"], t["categories"], t["admins"], "2024-06-20")
     dim_news = dim_news_rows(t["news"], t["categories"], None)
-    out = history.dashboard_extracts(cf, nf, dim_complaints_rows(t["complaints"], None), dim_news).collect()
+    out = history.dashboard_extracts(cf, nf, dim_complaints_rows(t["complaints"], None),
+                                     dim_complaint_processes_rows(t["complaint_processes"], None), dim_news).collect()
     facts = cf.toPandas()
 
     def total(extract, label):
@@ -47,8 +74,9 @@ def test_dashboard_extract_totals(spark):
 
     assert total("monthly_handling", "complaints") == facts.complaint_id.nunique()
     assert total("monthly_handling", "steps") == len(facts)
-    per_complaint = facts.groupby("complaint_id").process_time.max()
-    assert total("monthly_handling", "with_process_time") == int((per_complaint != 0).sum())
+    times = complaint_step_times(t["complaint_processes"]).toPandas().dropna()
+    ids = times.complaint_id.where(times.complaint_id.str.startswith("C-"), "C-" + times.complaint_id)
+    assert total("monthly_handling", "with_process_time") == facts[facts.complaint_id.isin(ids)].complaint_id.nunique()
     assert total("status_snapshot", "total_complaints") == facts.total_complaints.iloc[0]
     news = pd.read_parquet(f"{src}/news.parquet").merge(
         pd.read_parquet(f"{src}/categories.parquet"), left_on="category_id", right_on="id")
