@@ -178,10 +178,15 @@ def _generate_partition(model_factory: ModelFactory):
 
 
 def read_generated(spark, output_path: str) -> DataFrame | None:
+    """One row per prompt sent so far: its reply, or the error of a prompt that
+    has failed every time. None before the first run."""
     try:
-        return spark.read.schema(GENERATED_SCHEMA).parquet(output_path)
+        stored = spark.read.schema(GENERATED_SCHEMA).parquet(output_path)
     except AnalysisException:
         return None
+    return (stored.groupBy("prompt_key")
+            .agg(F.max("prompt").alias("prompt"), F.max("reply").alias("reply"), F.max("error").alias("error"))
+            .withColumn("error", F.when(F.col("reply").isNull(), F.col("error"))))
 
 
 def batch_generate(prompts: DataFrame, model_factory: ModelFactory, output_path: str,
@@ -190,6 +195,7 @@ def batch_generate(prompts: DataFrame, model_factory: ModelFactory, output_path:
 
     * Prompts already answered in ``output_path`` are skipped, so a rerun
       after a failure resumes instead of paying for the same calls again.
+      Prompts whose call failed are sent again.
     * ``max_concurrency`` tasks run the model, each calling it sequentially,
       which bounds the load on the model service.
     * Replies are written before being returned (``mapInPandas`` would call
@@ -201,7 +207,7 @@ def batch_generate(prompts: DataFrame, model_factory: ModelFactory, output_path:
     distinct = (prompts.where(F.col("prompt").isNotNull()).select("prompt").distinct()
                 .select(prompt_key().alias("prompt_key"), "prompt"))
     done = read_generated(spark, output_path)
-    todo = distinct.join(done.select("prompt_key"), "prompt_key", "left_anti") if done is not None else distinct
+    todo = distinct.join(done.where("reply is not null"), "prompt_key", "left_anti") if done is not None else distinct
     generated = (todo.repartition(max_concurrency, "prompt_key")
                  .mapInPandas(_generate_partition(model_factory), GENERATED_SCHEMA))
     generated.write.mode("append").parquet(output_path)
@@ -250,6 +256,20 @@ def reply_suggestions(requests: DataFrame, complaints: DataFrame, model_factory:
     return attach_replies(resolved, template, generated, lookup, hot)
 
 
+def quoted_reply_drafts(requests: DataFrame, complaints: DataFrame, model_factory: ModelFactory,
+                        output_path: str, cutoff: dt.date | str = DEFAULT_LOOKUP_CUTOFF) -> DataFrame:
+    """An informal suggested answer to every request, also as a Markdown quote.
+
+    ``prompt`` is NULL where no complaint was found; the model isn't called
+    for those.
+    """
+    template = SUGGESTED_ANSWER_TEMPLATE
+    drafts = reply_suggestions(requests, complaints, model_factory, output_path, template, cutoff)
+    prompt = render_prompt("complaint", template.before, template.after)
+    return drafts.select("request_id", "complaint_id", "found", F.when(F.col("found"), prompt).alias("prompt"),
+                         "reply", markdown_quote("reply").alias("quoted_reply"))
+
+
 def reply_resolution_sql(cutoff: str = DEFAULT_LOOKUP_CUTOFF.isoformat()) -> str:
     """request_id, complaint_id, found, complaint of each request."""
     return f"""

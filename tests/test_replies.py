@@ -51,9 +51,28 @@ def test_reply_suggestions(spark, scratch):
     # Three distinct prompts, one call each; the failure is recorded.
     assert generated.count() == 3
     assert generated.where(F.col("error").isNotNull()).count() == 1
-    # A rerun finds every prompt answered and calls the model for none.
+    # A rerun sends only the prompt that failed; a working model then answers it.
+    def working_factory():
+        return lambda prompt: "second try"
+
+    again = replies.reply_suggestions(requests, complaints, working_factory, out_path, cutoff="2024-04-17")
+    assert {r.request_id: r.reply for r in again.collect()} == {
+        k: "second try" if k == 12 else r.reply for k, r in got.items()}
+    assert spark.read.parquet(out_path).count() == 4
+    # With every prompt answered, the model is called for none.
     replies.reply_suggestions(requests, complaints, echo_factory, out_path, cutoff="2024-04-17").collect()
-    assert spark.read.parquet(out_path).count() == 3
+    assert spark.read.parquet(out_path).count() == 4
+
+
+def test_quoted_drafts(spark, scratch):
+    complaints, requests = inputs(spark)
+    got = {r.request_id: r for r in replies.quoted_reply_drafts(
+        requests, complaints, echo_factory, os.path.join(scratch, "drafts")).collect()}
+    assert len(got) == 13 and {k for k, r in got.items() if r.found} == {1, 2, 3, 12, 13}
+    template = replies.SUGGESTED_ANSWER_TEMPLATE
+    assert got[3].prompt == template.before + "no water" + template.after
+    assert got[3].quoted_reply == f"> reply:{len(got[3].prompt)}"
+    assert got[4].prompt is None and got[4].quoted_reply == f"> {replies.NOT_FOUND_REPLY}"
 
 
 def test_prompts_and_json(spark, scratch):
