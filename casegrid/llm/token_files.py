@@ -24,6 +24,7 @@ from casegrid.sources.workspace import new_run_dir
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE = 15
+TAKEN = np.append(COUNTS, [0, 1])
 BLOCK = 256
 PAGE = "first_id long, doc_ids array<long>, sizes array<long>, ids binary"
 
@@ -31,8 +32,8 @@ PAGE = "first_id long, doc_ids array<long>, sizes array<long>, ids binary"
 def encode_ids(ids: np.ndarray) -> bytes:
     """The ids as one page: header, block offsets, escapes, words.
 
-    All blocks advance together, one word each at a time, and each word takes
-    as many of the following ids as fit.
+    The best selector is found for every place at once. Then all blocks
+    advance together, one word each at a time.
     """
     ids = ids.astype(np.uint64)
     blocks = -(-len(ids) // BLOCK)
@@ -42,32 +43,27 @@ def encode_ids(ids: np.ndarray) -> bytes:
     width = np.searchsorted(limits, padded).astype(np.uint8)
     escapes = padded[width == len(BITS)]
     padded[width == len(BITS)] = np.arange(len(escapes), dtype=np.uint64)
-    ends = np.minimum((np.arange(blocks) + 1) * BLOCK, len(ids))
-    at, open_, words, owner = np.arange(blocks) * BLOCK, np.arange(blocks), [], []
-    while len(open_):
-        p = at[open_]
-        # Few words hold more than eight ids, so only blocks that go on with small ids look further ahead.
-        widest = np.full((len(p), COUNTS[0]), len(BITS), np.uint8)
-        widest[:, :8] = np.maximum.accumulate(width[p[:, None] + np.arange(8)], axis=1)
-        small = np.flatnonzero(widest[:, 7] < 7)
-        widest[small] = np.maximum.accumulate(width[p[small][:, None] + np.arange(COUNTS[0])], axis=1)
-        fits = widest[:, COUNTS - 1] <= np.arange(len(COUNTS))
-        selector = np.where(fits.any(axis=1), fits.argmax(axis=1), ESCAPE)
-        count = np.where(selector == ESCAPE, 1, COUNTS[selector % len(COUNTS)])
-        bits = BITS[selector % len(BITS)].astype(np.uint64)
-        word = selector.astype(np.uint64) << np.uint64(60)
-        for j in range(count.max(initial=0)):
-            more = count > j
-            word[more] |= padded[p[more] + j] << (bits[more] * np.uint64(j))
-        words.append(word)
-        owner.append(open_)
-        at[open_] += count
-        open_ = open_[at[open_] < ends[open_]]
-    owner, words = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (owner, words))
-    order = np.argsort(owner, kind="stable")
-    offsets = np.searchsorted(owner[order], np.arange(blocks))
+    selectors, widest, seen = np.full(blocks * BLOCK, ESCAPE, np.uint8), width, 1
+    for s in reversed(range(len(COUNTS))):
+        more = COUNTS[s] - seen
+        widest, seen = np.maximum(widest[: len(widest) - more], widest[more:]), COUNTS[s]
+        np.putmask(selectors, widest[: len(selectors)] <= s, s)
+    at = np.arange(blocks) * BLOCK
+    ends, places = np.minimum(at + BLOCK, len(ids)), [at]
+    while len(at):
+        at = at + TAKEN[selectors[at]]
+        at, ends = at[at < ends], ends[at < ends]
+        places.append(at)
+    places = np.sort(np.concatenate(places))
+    offsets = np.searchsorted(places, np.arange(blocks) * BLOCK)
+    selector = selectors[places]
+    words = selector.astype(np.uint64) << np.uint64(60)
+    for s in np.unique(selector):
+        chosen = np.flatnonzero(selector == s)
+        for j in range(TAKEN[s]):
+            words[chosen] |= padded[places[chosen] + j] << np.uint64(j * BITS[s] if j else 0)
     header = np.array([len(ids), blocks, len(escapes)])
-    return b"".join(x.astype("<u8").tobytes() for x in (header, offsets, escapes, words[order]))
+    return b"".join(x.astype("<u8").tobytes() for x in (header, offsets, escapes, words))
 
 
 def decode_ids(page: bytes) -> np.ndarray:

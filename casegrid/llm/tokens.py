@@ -19,9 +19,9 @@ CHARS_AT_ONCE = 2_000_000
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    The tokenizer never joins a space that starts a word to what comes before
-    it, nor the two sides of a line break between words. So the ids of a text
-    are those of its words in turn. Texts with other white space (blank lines,
+    The tokenizer always starts anew at a single space or line break between
+    words. So the ids of a text are those of its words in turn, each with the
+    space or line break before it. Texts with other white space (blank lines,
     tabs, doubled spaces) go through the tokenizer whole.
     """
 
@@ -29,6 +29,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # The vocabulary spells a space Ġ and a line break Ċ.
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -36,17 +40,15 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     def _learn(self, words: list[str]) -> None:
-        # The vocabulary spells a leading space Ġ and ASCII letters as they are, so
-        # words of these only are looked up in the model without further steps.
-        model, simple = self.tokenizer.model, [w.isascii() and w.isalpha() for w in words]
-        texts = [w if w == "\n" else w[1:] if w[0] == "\0" else " " + w for w, s in zip(words, simple) if not s]
-        others = iter(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        found = [[t.id for t in model.tokenize("Ġ" + w)] if s else next(others).ids for w, s in zip(words, simple)]
+        ids = self._encode_whole("".join([w if w[0] == "\n" else " " + w for w in words]))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
+        self.starts = np.concatenate([self.starts, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
@@ -54,20 +56,22 @@ class WordEncoder:
             self._forget()
         split, whole = [], {}
         for n, text in enumerate(texts):
-            words = ("\0" + text).replace("\n", " \n \0").split(" ")
-            if "\0" in text or len(words) != len(text.split()) + text.count("\n"):
-                whole[n] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-                words = []
-            split.append(words)
+            words = text.split()
+            if len(words) == 1 + text.count(" ") + text.count("\n") and len(" ".join(words)) == len(text):
+                # A line break is put before the text; its id is left out below.
+                split.append(("\n" + text.replace("\n", " \n")).split(" "))
+            else:
+                whole[n] = self._encode_whole(text)
+                split.append([])
         new = set().union(*split).difference(self.known)
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[at] - ends + sizes, sizes)]
         cuts = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        return [whole[n] if n in whole else ids[cuts[n]:cuts[n + 1]] for n in range(len(texts))]
+        return [whole[n] if n in whole else ids[cuts[n] + 1:cuts[n + 1]] for n in range(len(texts))]
 
 
 @lru_cache(maxsize=1)
