@@ -58,7 +58,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     offsets = np.searchsorted(places, np.arange(blocks) * BLOCK)
     selector = selectors[places]
     words = selector.astype(np.uint64) << np.uint64(60)
-    for s in np.unique(selector):
+    for s in np.flatnonzero(np.bincount(selector)):
         chosen = np.flatnonzero(selector == s)
         for j in range(TAKEN[s]):
             words[chosen] |= padded[places[chosen] + j] << np.uint64(j * BITS[s] if j else 0)
@@ -77,7 +77,7 @@ def decode_ids(page: bytes) -> np.ndarray:
     block = np.repeat(np.arange(blocks), np.diff(np.append(offsets, len(words)).astype(np.int64)))
     start = before - before[offsets.astype(np.int64)][block] + block * BLOCK
     out = np.zeros(blocks * BLOCK, np.uint64)
-    for s in np.unique(selector):
+    for s in np.flatnonzero(np.bincount(selector)):
         chosen = selector == s
         n, bits = (1, 60) if s == ESCAPE else (COUNTS[s], BITS[s])
         places = start[chosen][:, None] + np.arange(n)

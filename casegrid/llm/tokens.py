@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -33,13 +33,21 @@ class WordEncoder:
         # The vocabulary spells a space Ġ and a line break Ċ.
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _ids_of(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and where each word starts and the last ends."""
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64)
+        sizes = self.starts[at + 1] - self.starts[at]
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(edges[-1]) + np.repeat(self.starts[at] - edges[:-1], sizes)], edges
+
+    def _keep_only(self, words: list[str]) -> None:
+        self.ids, self.starts = self._ids_of(words)
+        self.known = dict(zip(words, range(len(words))))
+
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
@@ -52,8 +60,6 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        if len(self.known) > CACHED_WORDS:
-            self._forget()
         split, whole = [], {}
         for n, text in enumerate(texts):
             words = text.split()
@@ -63,14 +69,15 @@ class WordEncoder:
             else:
                 whole[n] = self._encode_whole(text)
                 split.append([])
-        new = set().union(*split).difference(self.known)
+        distinct = set().union(*split)
+        if len(self.known) > CACHED_WORDS:
+            self._keep_only([w for w in distinct if w in self.known])
+        new = distinct.difference(self.known)
         if new:
-            self._learn(list(new))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
-        sizes = self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[at] - ends + sizes, sizes)]
-        cuts = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+            # The tokenizer is faster on words in order, as like ones share its lookups.
+            self._learn(sorted(new))
+        ids, edges = self._ids_of(chain.from_iterable(split))
+        cuts = edges[np.cumsum([0, *map(len, split)])]
         return [whole[n] if n in whole else ids[cuts[n] + 1:cuts[n + 1]] for n in range(len(texts))]
 
 
