@@ -50,6 +50,17 @@ def test_cached_encoder_equals_the_tokenizer():
     assert [x.tolist() for x in got] == [ids_of(t) for t in texts]
 
 
+def test_encoder_is_right_for_any_white_space_with_a_full_cache(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    parts = ["a", "b c", "\n", " ", "\t", "'s", "é", "<|endoftext|>", "\x1c", "\0", "1", "...", "Ġ", "Ċ", "\r\n", "\x85"]
+    rng = random.Random(3)
+    texts = ["a  b\tc", "a\t \tb", *("".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(3000))]
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
+    for i in range(0, len(texts), 500):
+        plain = encoder.tokenizer.encode_batch(texts[i:i + 500], add_special_tokens=False)
+        assert [x.tolist() for x in encoder.encode(texts[i:i + 500])] == [x.ids for x in plain]
+
+
 @pytest.mark.parametrize("ids", [[], [0], [2**64 - 1, 5, 2**60], list(range(3000)), [1] * 1000])
 def test_pages_round_trip(ids):
     ids = np.array(ids, np.uint64)
