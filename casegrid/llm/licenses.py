@@ -40,13 +40,21 @@ RULES = [
     ("CC0-1.0", ["Licensed under CC0 1.0"]),
     ("all-rights-reserved", ["All rights reserved"]),
 ]
-# Sentences end at a line break, a semicolon or a full stop before white space.
-SENTENCE_ENDS = "[.;!?](?=\\s|$)|\\n"
+# Marks that open a line, like those of comments and lists. A notice continues
+# behind them.
+LINE_MARKS = "(?:^|\\n)[^\\p{L}\\p{N}\\n\\f]*(?:(?:rem|dnl|[a-z0-9]{1,3}\\))(?=\\s)[^\\p{L}\\p{N}\\n\\f]*)?"
+# No sentence goes on behind these. A form feed, the end of a page, stands for them.
+FULL_ENDS = "[.!?](?=\\s|$)|\\n{2,}"
+# A sentence may end or go on at these: statements often have a line of their
+# own without a full stop, while notices are wrapped. A line break stands for them.
+PART_ENDS = "[:;](?=\\s|$)"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits, one space between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
+def marked(text: Column) -> Column:
+    """Lower-case words, with ``\\f`` where sentences end and ``\\n`` where they may."""
+    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), LINE_MARKS, "\n")
+    ends = F.regexp_replace(F.regexp_replace(lines, FULL_ENDS, "\f"), PART_ENDS, "\n")
+    return F.regexp_replace(ends, "[^\\p{L}\\p{N}\\n\\f]+", " ")
 
 
 def _plain(sentence: str) -> str:
@@ -66,19 +74,17 @@ def licences(text: Column) -> Column:
     """
     numbers = sentence_numbers()
     known = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
-    longest = max(map(len, numbers))
 
     def stated(found: Column) -> Column:
         rules = [F.when(F.contains(found, F.lit("".join(f" {numbers[_plain(s)]} " for s in sentences))), F.lit(name))
                  for name, sentences in RULES]
         return F.array_distinct(F.array_compact(F.array(*rules)))
 
-    # Known sentences have ASCII letters only; few others get as far as the map.
-    sentences = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_ENDS),
-                         lambda s: s.rlike("(?i)licen[sc]|copyright|warranty|rights reserved|permission|compliance"
-                                           "|redistribution|free software"))
-    ids = F.transform(sentences, lambda s: F.try_element_at(known, F.substring(normalised(s), 1, longest + 1)))
-    return bound(F.array_join(F.transform(F.array_compact(ids), lambda n: F.format_string(" %d ", n)), ""), stated)
+    # The longest come first, since a sentence may begin with a shorter one.
+    wrapped = "|".join(s.replace(" ", "[ \\n]+") for s in sorted(numbers, key=len, reverse=True))
+    sentences = F.regexp_extract_all(marked(text), F.lit(f"(?:^|[\\n\\f]) ?({wrapped})(?= ?(?:[\\n\\f]|$))"), F.lit(1))
+    ids = F.transform(sentences, lambda s: F.try_element_at(known, F.regexp_replace(s, "[ \\n]+", " ")))
+    return bound(F.array_join(F.transform(ids, lambda n: F.format_string(" %d ", n)), ""), stated)
 
 
 def licence_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -158,6 +158,58 @@ def test_licences_need_their_sentences_in_order(spark):
         ["MIT", "all-rights-reserved"], ["BSD-2-Clause"], [], [], [], ["CC-BY-NC-4.0"], []]
 
 
+MIT_NOTICE = """Copyright (c) 2020 A. Writer
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_NOTICE = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+GPL_NOTICE = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+
+
+def stated_licences(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    return [r[0] for r in df.select(licenses.licences(F.col("text"))).collect()]
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", ";; ", "! ", "dnl ", "REM "])
+def test_wrapped_notices_are_read_behind_comment_marks(spark, mark):
+    texts = ["".join(mark + line for line in notice.splitlines(keepends=True))
+             for notice in (MIT_NOTICE, BSD_NOTICE, GPL_NOTICE)]
+    want = [["MIT"], ["BSD-2-Clause"], ["GPL-3.0-or-later"]]
+    assert stated_licences(spark, texts) == want
+    assert stated_licences(spark, [t.replace("\n", "\r\n") for t in texts]) == want
+
+
+def test_statements_need_a_line_but_no_full_stop(spark):
+    texts = ["A text\nReleased under the MIT License\nand more text", "Released under\nthe MIT License",
+             "Released under\n\nthe MIT License", "It is not released under the MIT License",
+             "Released under the MIT License or not"]
+    assert stated_licences(spark, texts) == [["MIT"], ["MIT"], [], [], []]
+
+
 def test_url_rules_and_mined_verdicts(spark):
     urls = ["http://A.Example.org/es/1", "https://example.org/en/12?x", "http://x.org/a", "http://notorg/a", None, "",
             "no scheme", "http://b.com/fr/1#t", "http://b.com/de/2", "http://shop.net/de/3", "http://org"]
