@@ -189,9 +189,9 @@ MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
 """
 
 
-def stated_licences(spark, texts):
+def stated_licences(spark, texts, *rules):
     df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
-    return [r[0] for r in df.select(licenses.licences(F.col("text"))).collect()]
+    return [r[0] for r in df.select(licenses.licences(F.col("text"), *rules)).collect()]
 
 
 @pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", ";; ", "! ", "dnl ", "REM "])
@@ -210,6 +210,35 @@ def test_statements_need_a_line_but_no_full_stop(spark):
     assert stated_licences(spark, texts) == [["MIT"], ["MIT"], [], [], []]
 
 
+def test_common_licences_have_rules(spark):
+    names = """3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    gpl2 = GPL_NOTICE.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+    lesser = gpl2.replace("General", "Lesser General").replace("version 2", "version 2.1")
+    cases = [
+        (BSD_NOTICE + names, ["BSD-3-Clause"]),
+        (BSD_NOTICE + names + "\nAnother part:\n" + BSD_NOTICE, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (gpl2, ["GPL-2.0-or-later"]), (lesser, ["LGPL-2.1-or-later"]),
+        (GPL_NOTICE.replace("General", "Affero General"), ["AGPL-3.0-or-later"]),
+        ("it is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License "
+         "version 2 as\npublished by the Free Software Foundation.", ["GPL-2.0-only"]),
+        ("    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Terms.\n\n" + GPL_NOTICE, ["GPL-3.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ]
+    assert stated_licences(spark, [text for text, _ in cases]) == [names for _, names in cases]
+
+
+def test_licence_rules_can_be_passed(spark):
+    rules = [("House", ["For use in this house"]), ("Garden", ["For use in this house", "And in the * garden"])]
+    texts = ["For use in this house.", "For use in this\nhouse. And in the big green\ngarden.", MIT_NOTICE]
+    assert stated_licences(spark, texts, rules) == [["House"], ["Garden"], []]
+
+
 def test_url_rules_and_mined_verdicts(spark):
     urls = ["http://A.Example.org/es/1", "https://example.org/en/12?x", "http://x.org/a", "http://notorg/a", None, "",
             "no scheme", "http://b.com/fr/1#t", "http://b.com/de/2", "http://shop.net/de/3", "http://org"]
