@@ -3,6 +3,7 @@
 An item with an error budget of k is cut into k + 1 pieces. At most k edits
 leave one piece untouched, so an exact search for all pieces finds every place
 where the item may stand. Myers' bit-parallel edit distance then verifies it.
+Short items are searched whole, without edits, and must stand as whole words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ MIN_CHARS = 30
 BLOCK_CHARS = 20_000_000
 HITS = "array<struct<item_id: bigint, errors: int, start: bigint>>"
 OTHER = re.compile(r"[\W_]+")
+# Scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese, Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9d"
+                      "\U00020000-\U0003ffff]")
 
 
 def plain(text: str | None) -> str:
@@ -27,6 +31,12 @@ def plain(text: str | None) -> str:
     return OTHER.sub(" ", (text or "").lower()).strip()
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether this part of a plain text neither begins nor ends inside a word."""
+    return all(at in (0, len(text)) or " " in (beside := text[at - 1:at + 1]) or UNSPACED.search(beside)
+               for at in (start, end))
+
+
 def edit_distance_within(item: str, text: str, masks: dict[str, int]) -> tuple[int, int]:
     """The least edit distance of the item to any part of the text, and that part's end.
 
@@ -50,24 +60,25 @@ def edit_distance_within(item: str, text: str, masks: dict[str, int]) -> tuple[i
 class ItemFinder:
     """Finds test items in texts, with up to ``error_rate`` edits a character.
 
-    Items of less than ``min_chars`` characters in plain form are left out:
-    they occur in ordinary text.
+    Items of less than ``min_chars`` characters in plain form are found as
+    whole words without edits only: with edits, ordinary text is like them.
     """
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int = MIN_CHARS):
         self.items, self.pieces = [], ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            if len(text := plain(text)) < min_chars:
+            if not (text := plain(text)):
                 continue
-            budget = int(len(text) * error_rate)
+            short = len(text) < min_chars
+            budget = 0 if short else int(len(text) * error_rate)
             masks: dict[str, int] = {}
             for at, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << at
             edges = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(edges, edges[1:]):
                 places.setdefault(text[a:b], []).append((len(self.items), a))
-            self.items.append((item_id, text, budget, masks))
+            self.items.append((item_id, text, budget, masks, short))
         for piece, where in places.items():
             self.pieces.add_word(piece, (len(piece), where))
         if places:
@@ -78,11 +89,13 @@ class ItemFinder:
         text, best, tried = plain(text), {}, set()
         for end, (length, where) in self.pieces.iter(text) if self.items else ():
             for number, offset in where:
-                item_id, item, budget, masks = self.items[number]
+                _, item, budget, masks, short = self.items[number]
                 start = end + 1 - length - offset
                 if (number, start) in tried or best.get(number, (1,))[0] == 0:
                     continue
                 tried.add((number, start))
+                if short and not whole_words(text, start, end + 1):
+                    continue
                 if text.startswith(item, start) and start >= 0:
                     best[number] = 0, start
                     continue

@@ -145,8 +145,17 @@ def test_benchmark_items_are_found_with_edits(spark):
                                   (5, ""), (6, item[:40])], "doc_id long, text string")
     items = spark.createDataFrame([(9, item), (9, item), (8, None), (7, "fox fox")], "item_id long, text string")
     hits = decontamination.with_benchmark_hits(docs, items).select("doc_id", F.explode("hits").alias("h")).collect()
-    assert sorted((r.doc_id, r.h.item_id, r.h.errors) for r in hits) == [(1, 9, 0), (2, 9, 2)]
-    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [3, 4, 5, 6]
+    assert sorted((r.doc_id, r.h.item_id, r.h.errors) for r in hits) == [(1, 9, 0), (2, 9, 2), (3, 7, 0)]
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [4, 5, 6]
+
+
+def test_short_benchmark_items_are_found_as_whole_words():
+    items = [(1, "What is the capital of France?"), (2, "中国的首都是哪里？"), (3, "art"), (4, "?!")]
+    finder = decontamination.ItemFinder(items, 0.05)
+    assert finder.find("Quiz: what is the capital of\nFrance") == [(1, 0, 5)]
+    assert finder.find("What is the capitol of France?") == []
+    assert finder.find("请问中国的首都是哪里？") == [(2, 0, 2)]
+    assert finder.find("party start, cart?!") == [] and finder.find("party of art") == [(3, 0, 9)]
 
 
 def test_licences_need_their_sentences_in_order(spark):
