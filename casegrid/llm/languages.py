@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 CLASSES = 192
 SAMPLE = 20_000
+LANGUAGE_SAMPLE = 1_000
 SEED = 7
 UNKNOWN = "und"
 
@@ -77,16 +78,20 @@ def profile(text: str | None) -> np.ndarray | None:
     return bundle / max(float(np.linalg.norm(bundle)), 1e-9)
 
 
-def learn_prototypes(examples: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
+def learn_prototypes(examples: DataFrame, sample: int = SAMPLE,
+                     language_sample: int = LANGUAGE_SAMPLE) -> dict[str, np.ndarray]:
     """One prototype for each value of ``lang``: the bundle of its texts' profiles.
 
-    About ``sample`` rows, chosen by a hash of doc_id, are read. Rows without a
-    language, text or letter teach nothing. Only sums of vectors reach the
-    driver.
+    About ``sample`` rows are read, chosen by a hash, and of each language about
+    ``language_sample`` at least or all it has, so that a rare one is learned
+    from a table of any size. Rows without a language, text or letter teach
+    nothing. Only sums of vectors reach the driver.
     """
     known = examples.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = min(1.0, sample / max(known.select("doc_id").count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = sample / max(known.count(), 1)
+    shares = known.groupBy("lang").agg(F.greatest(F.lit(share), language_sample / F.count(F.lit(1))).alias("share"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
+    chosen = known.join(F.broadcast(shares), "lang").where(place < F.col("share"))
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -139,6 +139,12 @@ def test_languages_on_held_out_documents(spark):
     assert {r[0].lang for r in odd.select(languages.language(F.col("text"), learned)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, f"common words {i}", "en") for i in range(3000)] + [(3000 + i, "kata yang jarang", "id") for i in range(3)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(languages.learn_prototypes(examples, 20, 10)) == {"en", "id"}
+
+
 def test_gradients_equal_finite_differences():
     rng, network = np.random.default_rng(0), toxicity.Network()
     network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
