@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casegrid.sources.workspace import checkpointed
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node that has a link to another node.
@@ -16,12 +18,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     logarithm of the longest path. Each step is checkpointed to the shared
     folder, so lost executors cost one step at most.
     """
-    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
-             .distinct().checkpoint())
+    edges = checkpointed(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                         .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct())
     before = None
     while True:
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = checkpointed(_small_star(_large_star(edges)))
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.min("v")).first()
         if now == before:
             break

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,6 +39,12 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written once to the session's checkpoint folder, without their lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder for one run of a job."""
     return f"{shared_dir(spark)}/casegrid/{purpose}/{uuid.uuid4().hex}"
