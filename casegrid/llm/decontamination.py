@@ -3,7 +3,7 @@
 An item with an error budget of k is cut into k + 1 pieces. At most k edits
 leave one piece untouched, so an exact search for all pieces finds every place
 where the item may stand. Myers' bit-parallel edit distance then verifies it.
-Short items are searched whole, without edits, and must stand as whole words.
+The budget grows with the item, so short ones must occur as they are.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ERROR_RATE = 0.05
-MIN_CHARS = 30
+from casegrid.sources.workspace import checkpointed
+
+ERROR_RATE = 0.06
 BLOCK_CHARS = 20_000_000
 HITS = "array<struct<item_id: bigint, errors: int, start: bigint>>"
 OTHER = re.compile(r"[\W_]+")
@@ -27,21 +28,26 @@ UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u34
 
 
 def plain(text: str | None) -> str:
-    """Lower-case letters and digits, with one space for anything else between them."""
-    return OTHER.sub(" ", (text or "").lower()).strip()
+    """The text's words in lower case, with one space before, between and after them.
 
+    Words are letters and digits. A character of a script without spaces is one.
+    """
+    lowered = (text or "").lower()
+    if not lowered.isascii():
+        lowered = UNSPACED.sub(r" \g<0> ", lowered)
+    return f" {OTHER.sub(' ', lowered).strip()} "
 
-def whole_words(text: str, start: int, end: int) -> bool:
-    """Whether this part of a plain text neither begins nor ends inside a word."""
-    return all(at in (0, len(text)) or " " in (beside := text[at - 1:at + 1]) or UNSPACED.search(beside)
-               for at in (start, end))
 
+def character_masks(item: str) -> dict[str, int]:
+    """For each character, the bits of its places in the item."""
+    masks: dict[str, int] = {}
+    for at, char in enumerate(item):
+        masks[char] = masks.get(char, 0) | 1 << at
+    return masks
 
-def edit_distance_within(item: str, text: str, masks: dict[str, int]) -> tuple[int, int]:
-    """The least edit distance of the item to any part of the text, and that part's end.
 
-    ``masks`` has, for each character, the bits of its places in the item.
-    """
+def edit_distance_within(item: str, text: str, masks: dict[str, int]) -> tuple[int, int]:
+    """The least edit distance of the item to any part of the text, and that part's end."""
     last, full = 1 << (len(item) - 1), (1 << len(item)) - 1
     up, down, errors, best = full, 0, len(item), (len(item), 0)
     for end, char in enumerate(text, 1):
@@ -58,51 +64,48 @@ def edit_distance_within(item: str, text: str, masks: dict[str, int]) -> tuple[i
 
 
 class ItemFinder:
-    """Finds test items in texts, with up to ``error_rate`` edits a character.
+    """Finds test items in texts, with up to ``error_rate`` edits a letter.
 
-    Items of less than ``min_chars`` characters in plain form are found as
-    whole words without edits only: with edits, ordinary text is like them.
+    Items and texts are compared as whole words: a match that begins or ends
+    inside a word pays for it with an edit.
     """
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int = MIN_CHARS):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.items, self.pieces = [], ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            if not (text := plain(text)):
+            if not (text := plain(text)).strip():
                 continue
-            short = len(text) < min_chars
-            budget = 0 if short else int(len(text) * error_rate)
-            masks: dict[str, int] = {}
-            for at, char in enumerate(text):
-                masks[char] = masks.get(char, 0) | 1 << at
+            budget = int((len(text) - text.count(" ")) * error_rate)
             edges = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(edges, edges[1:]):
                 places.setdefault(text[a:b], []).append((len(self.items), a))
-            self.items.append((item_id, text, budget, masks, short))
+            self.items.append((item_id, text, budget, character_masks(text)))
         for piece, where in places.items():
             self.pieces.add_word(piece, (len(piece), where))
         if places:
             self.pieces.make_automaton()
 
     def find(self, text: str | None) -> list[tuple[int, int, int]]:
-        """(item_id, errors, start in the plain text) of the best place of each item."""
+        """(item_id, errors, start among the text's plain words) of the best place of each item."""
         text, best, tried = plain(text), {}, set()
         for end, (length, where) in self.pieces.iter(text) if self.items else ():
             for number, offset in where:
-                _, item, budget, masks, short = self.items[number]
+                _, item, budget, masks = self.items[number]
                 start = end + 1 - length - offset
                 if (number, start) in tried or best.get(number, (1,))[0] == 0:
                     continue
                 tried.add((number, start))
-                if short and not whole_words(text, start, end + 1):
-                    continue
-                if text.startswith(item, start) and start >= 0:
+                if start >= 0 and text.startswith(item, start):
                     best[number] = 0, start
                     continue
                 low = max(0, start - budget)
-                errors, _ = edit_distance_within(item, text[low:start + len(item) + budget], masks)
+                part = text[low:start + len(item) + budget]
+                errors, stop = edit_distance_within(item, part, masks)
                 if errors <= budget and errors < best.get(number, (budget + 1,))[0]:
-                    best[number] = errors, max(0, start)
+                    # Read backwards from its end, the match stops where it starts.
+                    _, size = edit_distance_within(item[::-1], part[:stop][::-1], character_masks(item[::-1]))
+                    best[number] = errors, low + stop - size
         return [(self.items[n][0], *found) for n, found in sorted(best.items())]
 
 
@@ -131,9 +134,16 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, column: str = "hits",
                         error_rate: float = ERROR_RATE) -> DataFrame:
-    """Add the array of benchmark items found in ``text``; empty for NULL texts."""
-    found = [benchmark_hits(F.col("text"), block, error_rate) for block in item_blocks(benchmark)]
-    return docs.withColumn(column, F.concat(*found))
+    """Add the array of benchmark items found in ``text``.
+
+    It is empty for NULL texts and without items, and replaces a column of that
+    name. A benchmark of many blocks takes a pass for each.
+    """
+    for number, block in enumerate(item_blocks(benchmark)):
+        found = benchmark_hits(F.col("text"), block, error_rate)
+        docs = (checkpointed(docs).withColumn(column, F.concat(column, found)) if number
+                else docs.withColumn(column, found))
+    return docs
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

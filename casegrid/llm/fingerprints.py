@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casegrid.llm.ordering import with_next
 from casegrid.llm.simhash import hex16, words
+from casegrid.sources.workspace import checkpointed
 
 SHINGLE_WORDS = 5
 BITS = 128
@@ -111,11 +112,12 @@ def fingerprint_report(spark: SparkSession, source_dir: str) -> DataFrame:
                      .alias("form", "text")))
     forms = fingerprints(texts, [*keys, "form"])
     # Written once, since looking up the next row reads its input several times.
-    known = (forms.groupBy(*keys)
-             .agg(F.max(F.when(F.col("form") == "own", F.col("fingerprint"))).alias("fp"),
-                  F.max(F.when(F.col("form") == "edited", F.col("fingerprint"))).alias("edited_fp"),
-                  F.max("copies").alias("copies"))
-             .select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).checkpoint())
+    known = checkpointed(
+        forms.groupBy(*keys)
+        .agg(F.max(F.when(F.col("form") == "own", F.col("fingerprint"))).alias("fp"),
+             F.max(F.when(F.col("form") == "edited", F.col("fingerprint"))).alias("edited_fp"),
+             F.max("copies").alias("copies"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
     return (with_next(known, "doc_id", ["text_sha256", "text_ends"], {"fp": "next_fp"})
             .select("doc_id", "n_chars", "edited_sha256",
                     F.concat(hex16(F.col("fp.hi")), hex16(F.col("fp.lo"))).alias("fingerprint"),

@@ -10,8 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casegrid.llm.held import held
+
 DIMENSIONS = 512
 CLASSES = 192
+HELD_TRIGRAMS = 16_384
+AT_ONCE = 4096
 SAMPLE = 20_000
 LANGUAGE_SAMPLE = 1_000
 SEED = 7
@@ -36,32 +40,35 @@ class TrigramVectors:
     """Vectors of letter trigrams, made when first seen.
 
     Each letter class has a random vector of 1 and -1. A trigram binds its
-    letters' vectors by multiplication, each rotated by its place.
+    letters' vectors by multiplication, each rotated by its place. The first
+    ``HELD_TRIGRAMS`` are kept, the others made anew each time.
     """
 
     def __init__(self) -> None:
         self.letters = np.random.default_rng(SEED).choice([-1.0, 1.0], (CLASSES, DIMENSIONS)).astype(np.float32)
         self.rows = np.full(CLASSES**3, -1, np.int32)
-        self.vectors, self.held = np.zeros((4096, DIMENSIONS), np.float32), 0
-
-    def of(self, trigrams: np.ndarray) -> np.ndarray:
-        new = trigrams[self.rows[trigrams] < 0]
-        if len(new):
-            first, second, third = new // CLASSES**2, new // CLASSES % CLASSES, new % CLASSES
-            made = (np.roll(self.letters, 2, axis=1)[first] * np.roll(self.letters, 1, axis=1)[second]
-                    * self.letters[third])
-            end = self.held + len(new)
-            if end > len(self.vectors):
-                self.vectors = np.concatenate([self.vectors, np.zeros((end, DIMENSIONS), np.float32)])
-            self.rows[new] = np.arange(self.held, end)
-            self.vectors[self.held:end] = made
-            self.held = end
-        return self.vectors[self.rows[trigrams]]
-
-
-@lru_cache(maxsize=1)
-def trigram_vectors() -> TrigramVectors:
-    return TrigramVectors()
+        self.vectors, self.held = np.zeros((HELD_TRIGRAMS, DIMENSIONS), np.float32), 0
+        self.rolled = np.roll(self.letters, 2, axis=1), np.roll(self.letters, 1, axis=1)
+
+    def _make(self, trigrams: np.ndarray) -> np.ndarray:
+        first, second, third = trigrams // CLASSES**2, trigrams // CLASSES % CLASSES, trigrams % CLASSES
+        return self.rolled[0][first] * self.rolled[1][second] * self.letters[third]
+
+    def bundle(self, trigrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of the vectors of distinct trigrams, some thousands at a time."""
+        total = np.zeros(DIMENSIONS, np.float32)
+        for at in range(0, len(trigrams), AT_ONCE):
+            some, weight = trigrams[at:at + AT_ONCE], weights[at:at + AT_ONCE]
+            new = some[self.rows[some] < 0][:HELD_TRIGRAMS - self.held]
+            if len(new):
+                self.rows[new] = np.arange(self.held, self.held + len(new))
+                self.vectors[self.held:self.held + len(new)] = self._make(new)
+                self.held += len(new)
+            known = self.rows[some] >= 0
+            total += weight[known] @ self.vectors[self.rows[some[known]]]
+            if not known.all():
+                total += weight[~known] @ self._make(some[~known])
+        return total
 
 
 def profile(text: str | None) -> np.ndarray | None:
@@ -74,7 +81,7 @@ def profile(text: str | None) -> np.ndarray | None:
     padded = np.concatenate([[0], classes, [0]]).astype(np.int64)
     padded = padded[np.concatenate([[True], (padded[1:] > 0) | (padded[:-1] > 0)])]
     trigrams, counts = np.unique((padded[:-2] * CLASSES + padded[1:-1]) * CLASSES + padded[2:], return_counts=True)
-    bundle = np.sqrt(counts, dtype=np.float32) @ trigram_vectors().of(trigrams)
+    bundle = held("trigrams", TrigramVectors).bundle(trigrams, np.sqrt(counts, dtype=np.float32))
     return bundle / max(float(np.linalg.norm(bundle)), 1e-9)
 
 
@@ -102,7 +109,7 @@ def learn_prototypes(examples: DataFrame, sample: int = SAMPLE,
         if sums:
             yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
 
-    parts = chosen.select("text", "lang").coalesce(64).mapInPandas(bundle, "lang string, bundle array<double>")
+    parts = chosen.select("text", "lang").repartition(64).mapInPandas(bundle, "lang string, bundle array<double>")
     prototypes: dict[str, np.ndarray] = {}
     for lang, part in parts.collect():
         prototypes[lang] = prototypes.get(lang, 0) + np.array(part)

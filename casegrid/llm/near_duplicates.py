@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from casegrid.llm.simhash import hex16, majority_bits, shingle_hashes
 from casegrid.operators.components import connected_components
+from casegrid.sources.workspace import checkpointed
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -128,6 +129,13 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .sortWithinPartitions("cell", F.desc("own")).mapInPandas(link, "a long, b long"))
 
 
+def with_component(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Add ``component``, equal for distinct values of ``fp`` that links connect."""
+    groups = connected_components(near_links(fingerprints.select("fp"), max_bits))
+    return (fingerprints.join(groups, fingerprints["fp"] == groups["node"], "left")
+            .select(*fingerprints.columns, F.coalesce("component", "fp").alias("component")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) of every document.
 
@@ -135,25 +143,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     fingerprints; NULL ids take no part in the minimum. Copies share one
     fingerprint, so they never multiply the links.
     """
-    hashed = docs.select("doc_id", simhash64(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    distinct = hashed.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(near_links(distinct.select("fp"), max_bits))
-    joined = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    hashed = checkpointed(docs.select("doc_id", simhash64(F.col("text"), shingle_words).alias("fp")))
+    joined = with_component(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
     least = joined.groupBy("component").agg(F.min("first").alias("component_id"))
     return (hashed.join(joined.join(least, "component").select("fp", "component_id"), "fp")
             .select("doc_id", "fp", "component_id"))
 
 
-def keep_first_of_group(docs: DataFrame) -> DataFrame:
+def keep_first_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group: the one of smallest doc_id.
 
-    Rows repeating that doc_id are reduced to one. Documents without an id
-    can't be told apart later and all stay.
+    NULL ids come last, and a hash of the text settles equal ids. Of rows equal
+    in id and text any one stays.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")))
+    text = F.xxhash64("text")
+    hashed = checkpointed(docs.select("doc_id", text.alias("text"), simhash64(F.col("text"), shingle_words).alias("fp")))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text", F.col("count").alias("copies"))
+    firsts = hashed.groupBy("fp", "doc_id", "text").count().groupBy("fp").agg(F.min(own).alias("first"))
+    kept = (with_component(firsts, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("__id"), F.col("first.text").alias("__text"), "first.copies"))
+    found = docs.join(kept.withColumnRenamed("copies", "__copies"),
+                      F.col("doc_id").eqNullSafe(F.col("__id")) & (text == F.col("__text")))
+    return (found.where("__copies = 1").unionByName(found.where("__copies > 1").dropDuplicates(["__id", "__text"]))
+            .select(*docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casegrid.llm.ordering import longs, with_total_before
 from casegrid.llm.tokens import document_ids, in_chunks
+from casegrid.sources.workspace import checkpointed
 
 CAPACITY = 1024
 PLAN = "length int, first long, last long, first_bin long, per_bin int, used int"
@@ -131,7 +132,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str |
 
 def packed_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its sequence and place in it."""
-    return pack(token_pieces(docs, capacity, tokenizer_dir).checkpoint(), capacity)
+    return pack(checkpointed(token_pieces(docs, capacity, tokenizer_dir)), capacity)
 
 
 def packing_report(spark: SparkSession, source_dir: str) -> DataFrame:

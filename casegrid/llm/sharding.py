@@ -48,14 +48,16 @@ def communication_matrix(sizes: list[int], shards: int, seed: int = SEED) -> lis
     return matrix
 
 
-def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int = SHARDS, seed: int = SEED,
+                        parts: int | None = None) -> DataFrame:
     """Add shard (0 to shards - 1) and slot (gapless from 0 in each shard).
 
-    ``keys`` tell rows apart and stand for their chance: the same table and
-    seed give the same shards, whatever the partitions. Rows of equal keys
-    are dealt out like others. Per part, the driver sees one row count.
+    ``keys`` tell rows apart and stand for their chance: the same table, seed
+    and number of parts give the same shards. Rows of equal keys are dealt out
+    like others. Columns of ``df`` named shard or slot are replaced. Per part,
+    the driver sees one row count.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     def chance(n: int) -> Column:
         return F.xxhash64(F.lit(seed + n), *keys)
 
@@ -66,15 +68,16 @@ def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int = SHARDS, se
     matrix = df.sparkSession.createDataFrame(sent, "__part int, __ends array<long>")
     local = Window.partitionBy("__part").orderBy(chance(1), *keys)
     dealt = (parted.withColumn("__rank", F.row_number().over(local) - 1).join(matrix, "__part")
-             .withColumn("shard", F.size(F.filter("__ends", lambda end: end <= F.col("__rank"))))
+             .withColumn("__shard", F.size(F.filter("__ends", lambda end: end <= F.col("__rank"))))
              .withColumn("__chance", chance(2))
              .withColumn("__run", F.floor((F.col("__chance") / 2.0**64 + 0.5) * max(1, parts // shards)).cast("int")))
-    runs = (dealt.groupBy("shard", "__run").agg(F.count("*").alias("__rows")).withColumn(
-        "__before", F.sum("__rows").over(Window.partitionBy("shard").orderBy("__run")) - F.col("__rows"))
+    runs = (dealt.groupBy("__shard", "__run").agg(F.count("*").alias("__rows")).withColumn(
+        "__before", F.sum("__rows").over(Window.partitionBy("__shard").orderBy("__run")) - F.col("__rows"))
             .drop("__rows"))
-    inside = Window.partitionBy("shard", "__run").orderBy("__chance", *keys)
-    return (dealt.withColumn("__rank", F.row_number().over(inside) - 1).join(runs, ["shard", "__run"])
-            .select(*df.columns, "shard", (F.col("__before") + F.col("__rank")).alias("slot")))
+    inside = Window.partitionBy("__shard", "__run").orderBy("__chance", *keys)
+    return (dealt.withColumn("__rank", F.row_number().over(inside) - 1).join(runs, ["__shard", "__run"])
+            .select(*[c for c in df.columns if c not in ("shard", "slot")], F.col("__shard").alias("shard"),
+                    (F.col("__before") + F.col("__rank")).alias("slot")))
 
 
 def shard_report(spark: SparkSession, source_dir: str) -> DataFrame:

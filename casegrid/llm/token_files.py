@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casegrid.llm.ordering import with_total_before
 from casegrid.llm.tokens import document_ids, in_chunks
-from casegrid.sources.workspace import new_run_dir
+from casegrid.sources.workspace import checkpointed, new_run_dir
 
 # How many ids a word packs, and the bits of each, by selector; 15 is an escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -124,6 +124,6 @@ def token_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     path = new_run_dir(spark, "token-files")
     write_token_files(spark.read.parquet(f"{source_dir}/documents.parquet"), path)
-    read = read_token_files(spark, path).checkpoint()
+    read = checkpointed(read_token_files(spark, path))
     return (with_total_before(read, "doc_id", "n_tokens", "start")
             .select("doc_id", "start", "n_tokens", "ids_crc32"))

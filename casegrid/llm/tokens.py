@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 
+from casegrid.llm.held import held
+
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 CACHED_WORDS = 500_000
@@ -22,13 +23,16 @@ class WordEncoder:
     The tokenizer always starts anew at a single space or line break between
     words. So the ids of a text are those of its words in turn, each with the
     space or line break before it. Texts with other white space (blank lines,
-    tabs, doubled spaces) go through the tokenizer whole.
+    tabs, doubled spaces) go through the tokenizer whole, as do those with the
+    string of a special token, which gets that token's id unless
+    ``special_as_text`` is set.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         # The vocabulary spells a space Ġ and a line break Ċ.
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -60,12 +64,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        split, whole = [], {}
+        split, whole, added = [], {}, np.ones(len(texts), np.int64)
         for n, text in enumerate(texts):
-            words = text.split()
-            if len(words) == 1 + text.count(" ") + text.count("\n") and len(" ".join(words)) == len(text):
-                # A line break is put before the text; its id is left out below.
-                split.append(("\n" + text.replace("\n", " \n")).split(" "))
+            body = text.removeprefix(" ")
+            words = body.split()
+            if (len(words) == 1 + body.count(" ") + body.count("\n") and len(" ".join(words)) == len(body)
+                    and not any(s in text for s in self.special)):
+                # A line break is put before a text without a space; its id is left out below.
+                added[n] = len(body) == len(text)
+                split.append(("\n" * added[n] + body.replace("\n", " \n")).split(" "))
             else:
                 whole[n] = self._encode_whole(text)
                 split.append([])
@@ -78,14 +85,19 @@ class WordEncoder:
             self._learn(sorted(new))
         ids, edges = self._ids_of(chain.from_iterable(split))
         cuts = edges[np.cumsum([0, *map(len, split)])]
-        return [whole[n] if n in whole else ids[cuts[n] + 1:cuts[n + 1]] for n in range(len(texts))]
+        return [whole[n] if n in whole else ids[cuts[n] + added[n]:cuts[n + 1]] for n in range(len(texts))]
 
 
-@lru_cache(maxsize=1)
-def encoder(folder: str | None = None) -> WordEncoder:
-    """This process's encoder; the folder defaults to $TOKENIZER_DIR."""
+def vocabulary_path(folder: str | None, name: str) -> str:
+    """A vocabulary file; the folder defaults to $TOKENIZER_DIR."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encoder(folder: str | None = None) -> WordEncoder:
+    """This process's encoder."""
+    path = vocabulary_path(folder, VOCABULARY)
+    return held(path, lambda: WordEncoder(path))
 
 
 def in_chunks(batches: Iterator[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:

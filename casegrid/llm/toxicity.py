@@ -196,6 +196,9 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 12) -> dict:
     inputs, network = WordInputs(*tables), Network()
     model = {"words": tables[0], "groups": tables[1], "weights": network.p}
     if not all(n):
+        # Nothing to tell apart: every text is like those seen, or clean if none were.
+        network.p |= {k: np.zeros_like(v) for k, v in network.p.items()}
+        network.p["bias"] += 4 if n[0] else -4
         return model
     windows, doc = windows_of(inputs.of([w for own in split for w in own]), [len(own) for own in split])
     strength = inputs.rows[windows].max(axis=1)[:, :2].sum(axis=1)
@@ -245,13 +248,17 @@ def toxicity(text: Column, model: dict) -> Column:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict:
     """Fit the network on up to ``sample`` labelled documents, chosen by a hash.
 
-    Documents of more than 20,000 characters are left out of the sample, which
-    bounds the text that reaches the driver. Rows without text or label too.
+    A longer document teaches by one stretch of ``SAMPLE_CHARS`` characters, at
+    a place chosen by a hash, which bounds the text that reaches the driver.
+    Rows without text or label teach nothing. Labels of one class only give a
+    model that scores every text as that class.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
-            .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect())
+    places = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    stretch = F.substring("text", F.pmod(F.xxhash64("doc_id"), places).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", stretch.alias("text"), "toxic").orderBy("doc_id", "text").collect())
     return fit([r["text"] for r in rows], [int(r["toxic"]) for r in rows])
 
 

@@ -24,7 +24,6 @@ def docs(spark):
 
 def ids_of(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
@@ -55,10 +54,16 @@ def test_encoder_is_right_for_any_white_space_with_a_full_cache(monkeypatch):
     parts = ["a", "b c", "\n", " ", "\t", "'s", "é", "<|endoftext|>", "\x1c", "\0", "1", "...", "Ġ", "Ċ", "\r\n", "\x85"]
     rng = random.Random(3)
     texts = ["a  b\tc", "a\t \tb", *("".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(3000))]
-    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
-    for i in range(0, len(texts), 500):
-        plain = encoder.tokenizer.encode_batch(texts[i:i + 500], add_special_tokens=False)
-        assert [x.tolist() for x in encoder.encode(texts[i:i + 500])] == [x.ids for x in plain]
+    texts += [" " + t for t in texts]
+    for special_as_text in (False, True):
+        encoder = tokens.WordEncoder(tokens.vocabulary_path(None, tokens.VOCABULARY), special_as_text)
+        for i in range(0, len(texts), 500):
+            plain = encoder.tokenizer.encode_batch(texts[i:i + 500], add_special_tokens=False)
+            assert [x.tolist() for x in encoder.encode(texts[i:i + 500])] == [x.ids for x in plain]
+
+
+def test_special_tokens_in_texts_get_their_id():
+    assert tokens.document_ids(["a<|endoftext|>"])[0].tolist() == [64, 50256, tokens.END_ID]
 
 
 @pytest.mark.parametrize("ids", [[], [0], [2**64 - 1, 5, 2**60], list(range(3000)), [1] * 1000])
@@ -121,6 +126,14 @@ def test_shards_are_exact_and_repeatable(spark):
     assert {(r.id, r.shard, r.slot) for r in rows} == {(r.id, r.shard, r.slot) for r in again}
 
 
+def test_columns_named_like_the_results_are_replaced(spark):
+    df = spark.range(10).withColumn("shard", F.lit("x")).withColumn("slot", F.lit("y"))
+    dealt = sharding.shuffle_into_shards(df, ["id"], 2, parts=4)
+    assert dealt.columns == ["id", "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in dealt.collect()) == [(s, n) for s in range(2) for n in range(5)]
+    assert sharding.shuffle_into_shards(df.limit(0), ["id"], 2).count() == 0
+
+
 def test_hypergeometric_draws_have_the_right_mean():
     rng = np.random.default_rng(1)
     for good, bad, drawn in [(10, 0, 4), (0, 9, 3), (300, 700, 100), (3 * 10**10, 7 * 10**10, 10**6)]:
@@ -145,6 +158,15 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert set(languages.learn_prototypes(examples, 20, 10)) == {"en", "id"}
 
 
+def test_profiles_need_no_more_room_than_allowed(monkeypatch):
+    text = "".join(map(chr, random.Random(2).choices(range(0x4e00, 0x9fa5), k=30_000)))
+    whole = languages.profile(text)
+    monkeypatch.setattr(languages, "HELD_TRIGRAMS", 10)
+    small = languages.TrigramVectors()
+    monkeypatch.setattr(languages, "held", lambda name, make: small)
+    assert np.allclose(languages.profile(text), whole, atol=1e-4) and small.held == 10
+
+
 def test_gradients_equal_finite_differences():
     rng, network = np.random.default_rng(0), toxicity.Network()
     network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
@@ -167,6 +189,22 @@ def test_gradients_equal_finite_differences():
         assert abs((high - low) / 2e-2 - gradient[at]) < 2e-3 + 0.03 * abs(gradient[at]), name
 
 
+def test_labels_of_one_class_decide_alone():
+    for labels, low, high in (([1, 1], 0.9, 1), ([0, 0], 0, 0.1), ([], 0, 0.1)):
+        model = toxicity.fit(["some text", "another"][:len(labels)], labels)
+        inputs, network = toxicity.WordInputs(model["words"], model["groups"]), toxicity.Network()
+        network.p = model["weights"]
+        assert low <= toxicity.score_texts(["any words"], inputs, network)[0] <= high
+
+
+def test_long_documents_teach_too(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: seen.extend(texts))
+    docs = spark.createDataFrame([(1, "bad " * 9000, 0), (2, None, 0), (3, "fine", 0)], "doc_id long, text string, toxic int")
+    toxicity.learn_toxicity(docs, spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "doc_id long, toxic int"))
+    assert sorted(map(len, seen)) == [4, toxicity.SAMPLE_CHARS]
+
+
 def test_toxic_words_score_high_anywhere_in_a_text():
     # The texts are made up for this test.
     rng = random.Random(8)

@@ -57,6 +57,16 @@ def test_near_duplicate_groups_equal_brute_force(spark, texts):
     assert kept.columns == docs.columns or set(kept.columns) == set(docs.columns)
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    first, other = " ".join(WORDS[:90]), " ".join(WORDS[90:180])
+    rows = [(5, first, "a"), (5, other, "b"), (7, other, "c"), (None, first, "d"), (None, "only here", "e"),
+            (None, "only here", "e")]
+    kept = near_duplicates.keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string, component string"))
+    assert sorted(tuple(r) for r in kept.where("doc_id = 5").collect()) == sorted(rows[:2])
+    assert [tuple(r) for r in kept.where("doc_id is null").collect()] == [rows[4]]
+    assert kept.count() == 3
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(docs).count() == 0
@@ -149,12 +159,29 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [4, 5, 6]
 
 
+def test_matches_start_where_they_do_whatever_is_edited():
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    finder = decontamination.ItemFinder([(1, item)], 0.06)
+    for text in (item.replace("two", "to"), item.replace("two", "twoo"), item.replace("twelve", "twelv")):
+        assert finder.find("and " + text) == [(1, 1, 4)]
+
+
+def test_a_second_block_of_items_is_searched_too(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 5)
+    docs = spark.createDataFrame([(1, "alpha beta"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(n, w) for n, w in enumerate(["alpha", "gamma", "beta"])], "item_id long, text string")
+    rows = decontamination.with_benchmark_hits(docs, items).collect()
+    assert {r.doc_id: sorted(h.item_id for h in r.hits) for r in rows} == {1: [0, 2], 2: []}
+    assert decontamination.without_benchmark(docs, items.limit(0)).count() == 2
+
+
 def test_short_benchmark_items_are_found_as_whole_words():
     items = [(1, "What is the capital of France?"), (2, "中国的首都是哪里？"), (3, "art"), (4, "?!")]
     finder = decontamination.ItemFinder(items, 0.05)
     assert finder.find("Quiz: what is the capital of\nFrance") == [(1, 0, 5)]
-    assert finder.find("What is the capitol of France?") == []
-    assert finder.find("请问中国的首都是哪里？") == [(2, 0, 2)]
+    assert finder.find("What is the capitol of France?") == [(1, 1, 0)]
+    assert finder.find("What was the capitol of France?") == []
+    assert finder.find("请问中国的首都是哪里？") == [(2, 0, 4)]
     assert finder.find("party start, cart?!") == [] and finder.find("party of art") == [(3, 0, 9)]
 
 
