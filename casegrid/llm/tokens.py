@@ -17,6 +17,35 @@ CACHED_WORDS = 500_000
 CHARS_AT_ONCE = 2_000_000
 
 
+class KnownWords:
+    """The ids of words seen before, one word after another in one array."""
+
+    def __init__(self) -> None:
+        self.at: dict[str, int] = {}
+        self.ids = np.zeros(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
+
+    def ids_of(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and where each word starts and the last ends."""
+        at = np.fromiter(map(self.at.__getitem__, words), np.int64)
+        sizes = self.starts[at + 1] - self.starts[at]
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(edges[-1]) + np.repeat(self.starts[at] - edges[:-1], sizes)], edges
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Those words not known yet, in order. Others are forgotten when there are too many."""
+        if len(self.at) > CACHED_WORDS:
+            kept = [w for w in words if w in self.at]
+            ids, starts = self.ids_of(kept)
+            self.at, self.ids, self.starts = dict(zip(kept, range(len(kept)))), ids, starts
+        return sorted(words.difference(self.at))
+
+    def add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.at.update(zip(words, range(len(self.at), len(self.at) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
@@ -37,30 +66,14 @@ class WordEncoder:
         # The vocabulary spells a space Ġ and a line break Ċ.
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def _ids_of(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known words one after another, and where each word starts and the last ends."""
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64)
-        sizes = self.starts[at + 1] - self.starts[at]
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[np.arange(edges[-1]) + np.repeat(self.starts[at] - edges[:-1], sizes)], edges
-
-    def _keep_only(self, words: list[str]) -> None:
-        self.ids, self.starts = self._ids_of(words)
-        self.known = dict(zip(words, range(len(words))))
+        self.known = KnownWords()
 
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
         ids = self._encode_whole("".join([w if w[0] == "\n" else " " + w for w in words]))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
-        self.starts = np.concatenate([self.starts, len(self.ids) + ends])
-        self.ids = np.concatenate([self.ids, ids])
+        self.known.add(words, ids, np.append(np.flatnonzero(self.opens[ids])[1:], len(ids)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
@@ -76,14 +89,10 @@ class WordEncoder:
             else:
                 whole[n] = self._encode_whole(text)
                 split.append([])
-        distinct = set().union(*split)
-        if len(self.known) > CACHED_WORDS:
-            self._keep_only([w for w in distinct if w in self.known])
-        new = distinct.difference(self.known)
-        if new:
-            # The tokenizer is faster on words in order, as like ones share its lookups.
-            self._learn(sorted(new))
-        ids, edges = self._ids_of(chain.from_iterable(split))
+        # The tokenizer is faster on words in order, as like ones share its lookups.
+        if new := self.known.missing(set().union(*split)):
+            self._learn(new)
+        ids, edges = self.known.ids_of(chain.from_iterable(split))
         cuts = edges[np.cumsum([0, *map(len, split)])]
         return [whole[n] if n in whole else ids[cuts[n] + added[n]:cuts[n + 1]] for n in range(len(texts))]
 
