@@ -9,7 +9,6 @@ with a pair that fails are merged step by step.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -37,14 +36,19 @@ class PairMerges:
         self.size = max(vocabulary.values(), default=0) + 1
         self.step = np.full(self.size, -1, np.int64)
         self.left, self.right = np.full((2, self.size), -1, np.int64)
-        keys, made = np.zeros((2, len(merges)), np.int64)
+        keys, self.made = np.zeros((2, len(merges)), np.int64)
         for step, (a, b) in enumerate(merges):
             left, right, both = vocabulary[a], vocabulary[b], vocabulary[a + b]
-            keys[step], made[step] = left * self.size + right, both
+            keys[step], self.made[step] = left * self.size + right, both
             self.step[both], self.left[both], self.right[both] = step, left, right
         order = np.argsort(keys)
         self.keys, self.steps = np.append(keys[order], NEVER), np.append(order, NEVER)
-        self.made = dict(zip(keys.tolist(), zip(range(len(merges)), made.tolist())))
+
+    def step_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The step that merges each pair, ``NEVER`` if none does."""
+        keys = a * self.size + b
+        place = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[place] == keys, self.steps[place], NEVER)
 
     def compatible(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
         """Whether merging the joint text of each a and b gives just these two tokens.
@@ -57,9 +61,7 @@ class PairMerges:
         good, at = np.ones(len(a), bool), np.arange(len(a))
         limit = np.full(len(a), NEVER) if before is None else before
         while len(at):
-            keys = a * self.size + b
-            place = np.searchsorted(self.keys, keys)
-            crossed = np.where(self.keys[place] == keys, self.steps[place], NEVER) < limit
+            crossed = self.step_of(a, b) < limit
             good[at[crossed]] = False
             from_left = self.step[a] > self.step[b]
             later = np.where(from_left, self.step[a], self.step[b])
@@ -79,30 +81,33 @@ class PairMerges:
             good[token] &= good[self.left[token]] and good[self.right[token]]
         return good
 
-    def merge(self, ids: list[int]) -> list[int]:
-        """The symbols of one word merged step by step, the leftmost of equal pairs first."""
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(at: int) -> None:
-            if at >= 0 and after[at] < len(ids):
-                pair = ids[at] * self.size + ids[after[at]]
-                if pair in self.made:
-                    heapq.heappush(queue, (self.made[pair][0], at, pair, self.made[pair][1]))
-
-        for at in range(len(ids)):
-            offer(at)
-        while queue:
-            _, at, pair, both = heapq.heappop(queue)
-            gone = after[at]
-            if ids[at] < 0 or gone >= len(ids) or ids[at] * self.size + ids[gone] != pair:
-                continue
-            ids[at], ids[gone], after[at] = both, -1, after[gone]
-            if after[at] < len(ids):
-                before[after[at]] = at
-            offer(before[at])
-            offer(at)
-        return [i for i in ids if i >= 0]
+    def merge(self, words: list[list[int]]) -> list[list[int]]:
+        """The symbols of each word merged step by step, all words side by side.
+
+        Each round applies every word's earliest merge wherever it fits. Merges
+        of a token come after the one that makes it, so none is passed over.
+        """
+        ids = np.fromiter(chain.from_iterable(words), np.int64)
+        owner, done = np.repeat(np.arange(len(words)), list(map(len, words))), []
+        while len(ids):
+            steps = np.append(np.where(owner[1:] == owner[:-1], self.step_of(ids[:-1], ids[1:]), NEVER), NEVER)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(steps, starts), np.diff(starts, append=len(ids)))
+            done.append((owner[least == NEVER], ids[least == NEVER]))
+            at = np.flatnonzero((steps == least) & (least < NEVER))
+            # Of pairs that overlap, as in a run of one symbol, every other is merged.
+            first = np.diff(at, prepend=-2) > 1
+            at = at[(at - np.maximum.accumulate(np.where(first, at, 0))) % 2 == 0]
+            ids[at] = self.made[steps[at]]
+            kept = least < NEVER
+            kept[at + 1] = False
+            ids, owner = ids[kept], owner[kept]
+        if not done:
+            return []
+        owner, ids = map(np.concatenate, zip(*done))
+        order = np.argsort(owner, kind="stable")
+        ends = np.cumsum(np.bincount(owner, minlength=len(words)))[:-1]
+        return [x.tolist() for x in np.split(ids[order], ends)]
 
 
 class PairEncoder:
@@ -149,8 +154,9 @@ class PairEncoder:
         owner = np.repeat(np.arange(len(words)), sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failed = inner[~self.pairs.compatible(ids[inner], ids[inner + 1])]
-        for n in np.unique(owner[failed]).tolist():
-            guesses[n] = self.pairs.merge(self._symbols(words[n]))
+        wrong = np.unique(owner[failed]).tolist()
+        for n, ids in zip(wrong, self.pairs.merge([self._symbols(words[n]) for n in wrong])):
+            guesses[n] = ids
         return guesses
 
     def _learn(self, chunks: list[str]) -> None:

@@ -96,9 +96,22 @@ def test_compatible_pairs_are_those_that_merging_leaves():
             merges.append([a, b])
     pairs, names = byte_pairs.PairMerges(vocabulary, merges), list(vocabulary)
     good = pairs.reachable()
-    assert good.tolist() == [pairs.merge([vocabulary[c] for c in t]) == [i] for i, t in enumerate(names)]
+
+    def merged(texts):
+        out = []
+        for text in texts:
+            ids = [vocabulary[c] for c in text]
+            while steps := [(merges.index([names[a], names[b]]), i) for i, (a, b) in enumerate(zip(ids, ids[1:]))
+                            if [names[a], names[b]] in merges]:
+                step, i = min(steps)
+                ids[i:i + 2] = [vocabulary["".join(merges[step])]]
+            out.append(ids)
+        assert pairs.merge([[vocabulary[c] for c in t] for t in texts]) == out
+        return out
+
+    assert good.tolist() == [ids == [i] for i, ids in enumerate(merged(names))]
     a, b = (x.ravel() for x in np.meshgrid(np.flatnonzero(good), np.flatnonzero(good)))
-    want = [pairs.merge([vocabulary[c] for c in names[x] + names[y]]) == [x, y] for x, y in zip(a, b)]
+    want = [ids == [x, y] for x, y, ids in zip(a, b, merged([names[x] + names[y] for x, y in zip(a, b)]))]
     assert pairs.compatible(a, b).tolist() == want
 
 
