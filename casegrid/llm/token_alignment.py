@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.llm.held import held
-from casegrid.llm.tokens import CHARS_AT_ONCE, VOCABULARY, WordEncoder, vocabulary_path
+from casegrid.llm.tokens import VOCABULARY, vocabulary_path
 from casegrid.sources.workspace import checkpointed
 
 PIECES = "piece_bpe_32k.model"
 RANGE_CHARS = 50_000
+CHARS_AT_ONCE = 250_000
 JOINED_AT_ONCE = 16
 SPACE = "▁"
 # More than either vocabulary has.
@@ -125,13 +126,15 @@ class TokenPair:
 
     def __init__(self, byte_path: str, piece_path: str):
         import sentencepiece
-        self.words = WordEncoder(byte_path, special_as_text=True)
+        from tokenizers import Tokenizer
+        self.bytes = Tokenizer.from_file(byte_path)
+        self.bytes.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         # The byte-level alphabet shows other bytes as characters from 256 on.
         shown_as = {chr(b): b for b in shown}
         shown_as |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
-        vocabulary = self.words.tokenizer.get_vocab()
+        vocabulary = self.bytes.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(shown_as.__getitem__, token)) if set(token) <= shown_as.keys() else token.encode()
@@ -168,9 +171,9 @@ class TokenPair:
         """The tokens of each range; None if their bytes aren't those of its text."""
         # No token holds a line break beside another character, so nothing merges over it.
         b_ids = self.pieces.encode(["\n" + t for t in b_texts], num_threads=1)
-        for a_text, b_text, a_start, b_start, a, b in zip(a_texts, b_texts, a_starts, b_starts,
-                                                          self.words.encode(a_texts), b_ids):
-            b = np.array(b[2:], np.uint32)
+        a_ids = self.bytes.encode_batch_fast(a_texts, add_special_tokens=False)
+        for a_text, b_text, a_start, b_start, a, b in zip(a_texts, b_texts, a_starts, b_starts, a_ids, b_ids):
+            a, b = np.array(a.ids, np.uint32), np.array(b[2:], np.uint32)
             if (b"".join(map(self.a_bytes.__getitem__, a.tolist())) != a_text.encode()
                     or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != b_text.encode()):
                 yield None

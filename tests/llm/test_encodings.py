@@ -139,7 +139,7 @@ def groups_by_hand(pair, text):
     """Ids of both tokenizers in groups, from the whole text at once."""
     if not text:
         return []
-    a = pair.words.tokenizer.encode(" " + text, add_special_tokens=False).ids
+    a = pair.bytes.encode(" " + text, add_special_tokens=False).ids
     b = pair.pieces.encode(text)
     if b"".join(pair.b_bytes[i] for i in b) != (" " + text).encode():
         return []
