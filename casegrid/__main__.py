@@ -2,7 +2,8 @@
 
     python -m casegrid daily --sources DIR --work DIR --date YYYY-MM-DD
     python -m casegrid daily --jdbc-url URL --jdbc-property user=... --work DIR --date YYYY-MM-DD
-    python -m casegrid backfill --sources DIR --warehouse DIR --from D1 --to D2 --progress DIR
+    python -m casegrid backfill --sources DIR --warehouse DIR --from D1 --to D2 --run NAME
+    python -m casegrid reload --sources DIR --warehouse DIR
 
 ``--sources`` is a folder of ``<table>.parquet`` sources (for example the
 landed copy of the operational database); ``--work``/``--warehouse`` should be
@@ -39,7 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     back_p.add_argument("--warehouse", required=True)
     back_p.add_argument("--from", dest="first", required=True)
     back_p.add_argument("--to", dest="last", required=True)
-    back_p.add_argument("--progress", required=True)
+    back_p.add_argument("--run", required=True, help="name of the backfill; a restart under it resumes")
+    reload_p = sub.add_parser("reload", help="load every day of the dimensions again with strict checks")
+    reload_p.add_argument("--sources", required=True)
+    reload_p.add_argument("--warehouse", required=True)
     args = parser.parse_args(argv)
 
     from casegrid.plans import daily
@@ -53,9 +57,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily":
         report = daily.daily_load(spark, tables, args.work, args.date, args.invalid_phones,
                                   land=not args.no_landing, raise_rejections=True)
+    elif args.command == "backfill":
+        report = daily.day_range_backfill(spark, tables, args.warehouse, args.first, args.last, args.run)
     else:
-        report = daily.day_range_backfill(spark, tables, args.warehouse, args.first, args.last,
-                                          args.progress)
+        report = daily.warehouse_reload(spark, tables, args.warehouse, raise_rejections=True)
     for row in report.collect():
         print("\t".join(str(v) for v in row))
 

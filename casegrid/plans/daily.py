@@ -8,14 +8,15 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casegrid.functions.dates import as_date, date_lit
+from casegrid.functions.dates import as_date, date_lit, day_end, day_start
 from casegrid.operators import dimension_rows as dr
 from casegrid.operators.quality import invalid_phone_quarantine
-from casegrid.plans.dimensions import SOURCE_OF, InvalidPhone, build_dimension, invalid_phone_count
+from casegrid.plans.dimensions import (
+    SOURCE_OF, InvalidPhone, build_dimension, invalid_phone_count, invalid_phone_days,
+)
 from casegrid.plans.facts import complaint_facts, news_facts
 from casegrid.sources.schemas import (
     DIMENSION_TABLES, FACT_TABLES, OPERATIONAL_TABLES, PARTITION_COLUMN, STAGED_NAMES, staged_schema,
@@ -24,7 +25,9 @@ from casegrid.sources.staged import (
     CSV_OPTIONS, read_staged_csv, route_staged_files, write_staged_csv,
 )
 from casegrid.sources.tables import read_table, table_path
-from casegrid.sources.warehouse import LoadRejected, partition_dir, write_dimension_day, write_fact
+from casegrid.sources.warehouse import (
+    DayLoad, LoadRejected, load_log, partition_rows, write_dimension_day, write_dimension_days, write_fact,
+)
 
 WAREHOUSE_TABLES = [*FACT_TABLES, *DIMENSION_TABLES]
 log = logging.getLogger(__name__)
@@ -112,9 +115,9 @@ def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
     table; dimensions replace only the partition of the file's date and are
     rejected (table unchanged) when a row is from another day or a required
     column is NULL. Unrouted files are skipped. A rejected table does not
-    stop the others: it is logged and reported with 0 rows written (or, with
+    stop the others: it is logged and left out of the result (or, with
     ``raise_rejections=True``, all rejections are raised together once the
-    other tables are loaded). Returns (table, rows written)."""
+    other tables are loaded). Returns (table, rows written) per loaded table."""
     routes = route_staged_files(spark, folder).where(F.col("target").isNotNull()).collect()
     routes = sorted(routes, key=lambda r: WAREHOUSE_TABLES.index(r["target"]))
 
@@ -124,8 +127,7 @@ def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
         try:
             if table in FACT_TABLES:
                 stamp = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
-                return table, write_fact(df.withColumn("updated_at", stamp), warehouse_root, table,
-                                         check_required=False), None
+                return table, write_fact(df.withColumn("updated_at", stamp), warehouse_root, table), None
             rows = write_dimension_day(df.withColumn(PARTITION_COLUMN, date_lit(day)),
                                        warehouse_root, table, day)
             return table, rows, None
@@ -138,7 +140,7 @@ def staged_folder_load(spark: SparkSession, folder: str, warehouse_root: str,
         log.warning(message)
     if rejected and raise_rejections:
         raise LoadRejected("; ".join(rejected))
-    return [(table, rows) for table, rows, _ in done]
+    return [(table, rows) for table, rows, exc in done if exc is None]
 
 
 def daily_load(spark: SparkSession, tables: dict[str, DataFrame], work_root: str,
@@ -212,79 +214,75 @@ def ordered_fact_export(complaint_fact: DataFrame, news_fact: DataFrame, export_
                     "user_id", "complaint_process_id"))
 
 
-PROGRESS_SCHEMA = "table_name string, day date, rows bigint"
-
+def load_source_days(tables: dict[str, DataFrame], warehouse_root: str, table: str,
+                     first_day: dt.date | None = None, last_day: dt.date | None = None,
+                     on_invalid: str = "drop", run: str | None = None) -> list[DayLoad]:
+    """Load many days of one dimension in one job.
 
-def _read_progress(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
+    Covers every day from ``first_day`` to ``last_day``, or without these every
+    day on which a source row was last updated. With ``on_invalid='fail'``, a
+    phone that is not a 64-bit integer rejects its day instead of dropping its
+    row. Rejected days keep their earlier rows.
+    """
+    source = tables[SOURCE_OF[table]]
+    if first_day is not None:
+        source = source.where((F.col("updated_at") >= day_start(first_day)) & (F.col("updated_at") < day_end(last_day)))
+        days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    else:
+        found = source.select(F.to_date("updated_at").alias("day")).where("day is not null").distinct()
+        days = [r["day"] for r in found.collect()]
+    ranged = tables | {SOURCE_OF[table]: source}
+    refused = invalid_phone_days(ranged, table) if on_invalid == "fail" else {}
+    rows = build_dimension(table, ranged, None, on_invalid="drop")
+    if refused:
+        rows = rows.where(~F.col(PARTITION_COLUMN).isin(list(refused)))
+    problems = {day: f"invalid phones: {n} rows" for day, n in refused.items()}
+    return write_dimension_days(rows, warehouse_root, table, days, problems, run=run)
 
 
 def day_range_backfill(spark: SparkSession, tables: dict[str, DataFrame], warehouse_root: str,
-                       first_day: dt.date | str, last_day: dt.date | str,
-                       progress_path: str) -> DataFrame:
+                       first_day: dt.date | str, last_day: dt.date | str, run: str) -> DataFrame:
     """Load the five dimensions for every day from ``first_day`` to
     ``last_day``, one Spark job per table for the whole range.
 
-    Each table is built for all days at once and written with dynamic
-    partition overwrite, so exactly the days in the range are replaced and
-    every other day is untouched; days of the range with no rows get an
-    empty partition. A day whose slice has a NULL required column is
-    rejected and keeps its earlier partition. Invalid phones drop their rows.
-    The five tables run as concurrent jobs. After each table its finished
-    (day, rows) are appended under ``progress_path``; a restart skips tables
-    already recorded for the whole range.
-    Returns table_name, day, rows for every table and day of the range.
+    Exactly the days of the range are replaced. A day whose slice has a NULL in
+    a required column is rejected and keeps its earlier partition. Invalid
+    phones drop their rows. ``run`` names the backfill in the load log: started
+    again under that name after a stop, it skips the tables that were finished.
+    Returns table_name, day and the rows now in the partition, for every table
+    and day of the range.
     """
     lo, hi = as_date(first_day), as_date(last_day)
+    finished = {r["table_name"] for r in load_log(spark, warehouse_root).where(F.col("run") == run)
+                .select("table_name").distinct().collect()}
+    in_parallel(lambda table: load_source_days(tables, warehouse_root, table, lo, hi, run=run),
+                [t for t in DIMENSION_TABLES if t not in finished])
+    held = partition_rows(spark, warehouse_root, DIMENSION_TABLES)
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    return spark.createDataFrame([(t, d, held.get((t, d), 0)) for t in DIMENSION_TABLES for d in days],
+                                 "table_name string, day date, rows bigint")
+
 
-    def in_range(c: str):
-        return (F.col(c) >= date_lit(lo)) & (F.col(c) <= date_lit(hi))
-
-    done = _read_progress(spark, progress_path)
-    finished = set()
-    if done is not None:
-        finished = {r["table_name"] for r in done.where(in_range("day"))
-                    .groupBy("table_name").agg(F.count_distinct("day").alias("n"))
-                    .where(F.col("n") == len(days)).collect()}
-    start = F.lit(f"{lo} 00:00:00").cast("timestamp_ntz")
-    stop = F.lit(f"{hi + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
-
-    def backfill_table(table: str) -> None:
-        source_name = SOURCE_OF[table]
-        ranged = dict(tables)
-        ranged[source_name] = tables[source_name].where((F.col("updated_at") >= start)
-                                                        & (F.col("updated_at") < stop))
-        rows = build_dimension(table, ranged, None, on_invalid="drop")
-        # One pass over the range: rows per day and days with NULLs in
-        # required columns (those days are rejected and keep their data).
-        per_day = rows.groupBy(PARTITION_COLUMN).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("created_at").isNull() | F.col("updated_at").isNull()).alias("bad")).collect()
-        bad_days = {r[PARTITION_COLUMN] for r in per_day if r["bad"]}
-        counts = {r[PARTITION_COLUMN]: int(r["n"]) for r in per_day if not r["bad"]}
-        good = rows.where(~F.col(PARTITION_COLUMN).isin(list(bad_days))) if bad_days else rows
-        if counts:
-            (good.hint("rebalance", PARTITION_COLUMN)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PARTITION_COLUMN).parquet(f"{warehouse_root.rstrip('/')}/{table}"))
-        for d in days:
-            if d not in counts and d not in bad_days:
-                # No rows that day: the partition is replaced by an empty one.
-                empty = good.where(F.lit(False)).drop(PARTITION_COLUMN)
-                empty.write.mode("overwrite").parquet(partition_dir(warehouse_root, table, d))
-        # Each table records its days under its own folder, so concurrent
-        # tables never append into the same output folder.
-        record = spark.createDataFrame([(d, counts.get(d, 0)) for d in days], "day date, rows bigint")
-        record.write.mode("append").parquet(f"{progress_path.rstrip('/')}/table_name={table}")
-
-    in_parallel(backfill_table, [t for t in DIMENSION_TABLES if t not in finished])
-    progress = _read_progress(spark, progress_path)
-    return (progress.where(in_range("day"))
-            .groupBy("table_name", "day").agg(F.max("rows").alias("rows")))
+def warehouse_reload(spark: SparkSession, tables: dict[str, DataFrame], warehouse_root: str,
+                     raise_rejections: bool = False) -> DataFrame:
+    """Load every day of the five dimensions again, with strict checks.
+
+    A day with a phone that is not a 64-bit integer, or a row without audit
+    times, is rejected: it keeps the rows it had and stops no other load.
+    Running it again changes nothing. Returns table_name, day, outcome ('loaded'
+    or 'rejected') and the rows now in the partition. With ``raise_rejections``
+    the run ends with an error that names the rejected loads, once all others
+    are done.
+    """
+    done = in_parallel(lambda table: load_source_days(tables, warehouse_root, table, on_invalid="fail"), DIMENSION_TABLES)
+    held = partition_rows(spark, warehouse_root, DIMENSION_TABLES)
+    loads = [(table, load) for table, days in zip(DIMENSION_TABLES, done) for load in days]
+    rejected = [f"{table} {load.day}: {load.problem}" for table, load in loads if load.problem]
+    if rejected and raise_rejections:
+        raise LoadRejected("; ".join(rejected))
+    return spark.createDataFrame(
+        [(table, load.day, "rejected" if load.problem else "loaded", held.get((table, load.day), 0)) for table, load in loads],
+        "table_name string, day date, outcome string, rows bigint")
 
 
 def source_extract_sql() -> str:

@@ -60,6 +60,15 @@ def invalid_phone_count(tables: dict[str, DataFrame], table: str, day: dt.date |
     return cands.where(phone_has_prefix(phone) & ~phone_is_integer(phone)).count()
 
 
+def invalid_phone_days(tables: dict[str, DataFrame], table: str) -> dict[dt.date, int]:
+    """Rows whose phone passes the prefix rule but is no 64-bit integer, by day of last update."""
+    if table not in ("dim_users", "dim_admins"):
+        return {}
+    phone = F.col("telephone_number")
+    bad = people_candidates(tables[SOURCE_OF[table]], None, []).where(phone_has_prefix(phone) & ~phone_is_integer(phone))
+    return {r["updated_date"]: r["count"] for r in bad.groupBy("updated_date").count().collect()}
+
+
 def load_dimension_day(table: str, tables: dict[str, DataFrame], warehouse_root: str,
                        day: dt.date | str, on_invalid: str = "fail") -> int:
     """Build, validate and write one day's partition; returns rows written."""

@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.functions.ids import ensure_prefix
-from casegrid.operators import activity, approx, feed, measures, quality, replies
+from casegrid.operators import accounts, activity, approx, feed, measures, quality, replies
 from casegrid.operators.dimension_rows import dim_complaints_rows
 from casegrid.plans import daily, dimensions, history
 from casegrid.plans.facts import complaint_facts, news_facts
-from casegrid.sources.schemas import OPERATIONAL_TABLES, PARTITION_COLUMN
+from casegrid.sources.schemas import DIMENSION_TABLES, OPERATIONAL_TABLES, PARTITION_COLUMN
 from casegrid.sources.staged import read_staged_csv, staged_path, write_staged_csv
 from casegrid.sources.tables import read_table, read_tables
 from casegrid.sources.warehouse import (
-    read_dimension, read_fact, write_dimension_days, write_fact,
+    read_dimension, read_fact, read_whole_table, replace_table, write_dimension_days, write_fact,
 )
 from casegrid.sources.workspace import new_run_dir
 
@@ -172,10 +172,10 @@ def complaint_daily_versions_job(spark, source_dir):
     commit day becomes its own partition."""
     versions = feed.complaint_daily_versions(read_table(spark, source_dir, "complaint_feed"))
     root = new_run_dir(spark, "complaint_daily_versions")
-    write_dimension_days(versions, root, "dim_complaints")
-    return spark.read.parquet(f"{root}/dim_complaints").select(
+    write_dimension_days(versions, root, "dim_complaints", check=False)
+    return read_dimension(spark, root, "dim_complaints", dt.date.min, None, [
         "id", PARTITION_COLUMN, "description", "address", "type", "total_likes",
-        "created_at", "updated_at", "deleted_at")
+        "created_at", "updated_at", "deleted_at"])
 
 
 def late_change_days_job(spark, source_dir):
@@ -183,15 +183,14 @@ def late_change_days_job(spark, source_dir):
 
 
 def complaint_snapshot_merge_job(spark, source_dir):
-    """Merge the feed into the complaints snapshot and write the merged table
-    as the snapshot's next version; returns the merged rows with the side
-    (feed or snapshot) that supplied each."""
-    t = _t(spark, source_dir, "complaints", "complaint_feed")
-    merged = feed.complaint_snapshot_merge(t["complaints"], t["complaint_feed"])
-    out = f"{new_run_dir(spark, 'complaint_snapshot')}/complaints"
-    merged.write.mode("overwrite").parquet(f"{out}/version=0")
-    return (spark.read.schema(feed.SNAPSHOT_SCHEMA + ", source string, version bigint")
-            .option("basePath", out).parquet(out).drop("version"))
+    """Land the complaints snapshot, merge the feed into it and put the merged
+    table in its place; returns its rows with the side (feed or snapshot) that
+    supplied each."""
+    t, root = _t(spark, source_dir, "complaints", "complaint_feed"), new_run_dir(spark, "complaint_snapshot")
+    replace_table(t["complaints"], root, "complaints")
+    snapshot = read_whole_table(spark, root, "complaints", feed.SNAPSHOT_SCHEMA)
+    replace_table(feed.complaint_snapshot_merge(snapshot, t["complaint_feed"]), root, "complaints")
+    return read_whole_table(spark, root, "complaints", feed.SNAPSHOT_SCHEMA + ", source string")
 
 
 def feed_snapshot_reconcile_job(spark, source_dir):
@@ -248,7 +247,7 @@ def complaint_facts_job(spark, source_dir):
     fact = complaint_facts(t["complaints"], t["complaint_processes"], t["users"], t["admins"],
                            DEFAULT_RUN_DATE)
     root = new_run_dir(spark, "warehouse")
-    write_fact(fact, root, "complaint_facts", check_required=False)
+    write_fact(fact, root, "complaint_facts")
     return read_fact(spark, root, "complaint_facts")
 
 
@@ -257,7 +256,7 @@ def news_facts_job(spark, source_dir):
     t = _t(spark, source_dir, "news", "categories", "admins")
     fact = news_facts(t["news"], t["categories"], t["admins"], DEFAULT_RUN_DATE)
     root = new_run_dir(spark, "warehouse")
-    write_fact(fact, root, "news_facts", check_required=False)
+    write_fact(fact, root, "news_facts")
     return read_fact(spark, root, "news_facts")
 
 
@@ -292,7 +291,7 @@ def _all_days_dim_complaints(spark, source_dir) -> str:
     """dim_complaints built for every day in one job; returns the root."""
     root = new_run_dir(spark, "warehouse")
     rows = dim_complaints_rows(read_table(spark, source_dir, "complaints"), None)
-    write_dimension_days(rows, root, "dim_complaints")
+    write_dimension_days(rows, root, "dim_complaints", check=False)
     return root
 
 
@@ -321,7 +320,20 @@ def day_range_backfill_job(spark, source_dir):
     root = new_run_dir(spark, "backfill")
     return daily.day_range_backfill(spark, _t(spark, source_dir, *OPERATIONAL_TABLES),
                                     f"{root}/warehouse", DEFAULT_BACKFILL[0], DEFAULT_BACKFILL[1],
-                                    f"{root}/progress")
+                                    "week")
+
+
+def warehouse_reload_job(spark, source_dir):
+    """Fill a warehouse with every day of the dimensions, dropping rows with
+    invalid phones, then reload all of it with strict checks."""
+    tables, root = _t(spark, source_dir, *OPERATIONAL_TABLES), new_run_dir(spark, "reload")
+    daily.in_parallel(lambda table: daily.load_source_days(tables, root, table), DIMENSION_TABLES)
+    return daily.warehouse_reload(spark, tables, root)
+
+
+def linked_accounts_job(spark, source_dir):
+    t = _t(spark, source_dir, "users", "complaints")
+    return accounts.linked_accounts(t["users"], t["complaints"])
 
 
 def staged_csv_export_job(spark, source_dir):

@@ -18,5 +18,5 @@ def test_daily_command(spark, scratch, capsys):
 
 def test_backfill_command(spark, scratch, capsys):
     main(["backfill", "--sources", data_dir("sf0.001"), "--warehouse", os.path.join(scratch, "wh"),
-          "--from", "2024-06-19", "--to", "2024-06-20", "--progress", os.path.join(scratch, "p")])
+          "--from", "2024-06-19", "--to", "2024-06-20", "--run", "first"])
     assert len(capsys.readouterr().out.strip().splitlines()) == 10

@@ -50,7 +50,7 @@ def test_daily_load_counts_and_rerun(spark, scratch):
 def test_backfill_resumes_and_matches_day_loads(spark, scratch):
     src = data_dir("sf0.001")
     tables = read_tables(spark, src, OPERATIONAL_TABLES)
-    wh, progress = os.path.join(scratch, "wh"), os.path.join(scratch, "progress")
+    wh, progress = os.path.join(scratch, "wh"), "three days"
     # A first run that stopped after two tables: simulate by recording them.
     partial = daily.day_range_backfill(spark, tables, wh, "2024-06-18", "2024-06-20", progress)
     full = {(r.table_name, r.day): r.rows for r in partial.collect()}
@@ -65,7 +65,10 @@ def test_backfill_resumes_and_matches_day_loads(spark, scratch):
              daily.day_range_backfill(spark, tables, wh, "2024-06-18", "2024-06-20", progress).collect()}
     assert again == full
     # A day outside the range is untouched by a second, narrower backfill.
-    daily.day_range_backfill(spark, tables, wh, "2024-06-19", "2024-06-19", os.path.join(scratch, "p2"))
+    daily.day_range_backfill(spark, tables, wh, "2024-06-19", "2024-06-19", "one day")
+    wider = daily.day_range_backfill(spark, tables | {"complaints": tables["complaints"].limit(0)}, wh, "2024-06-19",
+                                     "2024-06-20", "emptied")
+    assert {r.rows for r in wider.collect() if r.table_name == "dim_complaints"} == {0}
     kept = read_dimension(spark, wh, "dim_complaints", "2024-06-18", "2024-06-18").count()
     assert kept == full[("dim_complaints", dt.date(2024, 6, 18))]
 
@@ -87,9 +90,9 @@ def test_staged_folder_load_rejects_rows_from_another_day(spark, scratch):
     with pytest.raises(LoadRejected):
         daily.staged_folder_load(spark, os.path.join(scratch, "stage2", "2024-06-21"),
                                  os.path.join(scratch, "wh"), raise_rejections=True)
-    # By default the rejection is reported as 0 rows written.
+    # By default only loaded tables are reported.
     assert daily.staged_folder_load(spark, os.path.join(scratch, "stage2", "2024-06-21"),
-                                    os.path.join(scratch, "wh")) == [("dim_complaints", 0)]
+                                    os.path.join(scratch, "wh")) == []
 
 
 def test_staged_names_and_failed_load_keeps_earlier_rows(spark, scratch):
