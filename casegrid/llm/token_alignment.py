@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.llm.held import held
-from casegrid.llm.tokens import VOCABULARY, vocabulary_path
-from casegrid.sources.workspace import checkpointed
+from casegrid.llm.tokens import VOCABULARY, WordEncoder, vocabulary_path
+from casegrid.sources.workspace import new_run_dir
 
 PIECES = "piece_bpe_32k.model"
 RANGE_CHARS = 50_000
 CHARS_AT_ONCE = 250_000
+CACHED_WORDS = 150_000
 JOINED_AT_ONCE = 16
 SPACE = "▁"
 # More than either vocabulary has.
@@ -126,15 +127,13 @@ class TokenPair:
 
     def __init__(self, byte_path: str, piece_path: str):
         import sentencepiece
-        from tokenizers import Tokenizer
-        self.bytes = Tokenizer.from_file(byte_path)
-        self.bytes.encode_special_tokens = True
+        self.words = WordEncoder(byte_path, special_as_text=True, cached_words=CACHED_WORDS)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         # The byte-level alphabet shows other bytes as characters from 256 on.
         shown_as = {chr(b): b for b in shown}
         shown_as |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
-        vocabulary = self.bytes.get_vocab()
+        vocabulary = self.words.tokenizer.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(shown_as.__getitem__, token)) if set(token) <= shown_as.keys() else token.encode()
@@ -168,17 +167,21 @@ class TokenPair:
                 for a, b, i, j in zip(*parts, *starts)]
 
     def tokens(self, a_texts: list[str], b_texts: list[str], a_starts: list[int], b_starts: list[int]) -> Iterator[Tokens | None]:
-        """The tokens of each range; None if their bytes aren't those of its text."""
+        """The tokens of each range; None if their bytes aren't those of its text.
+
+        Only a character that stands for a space in the pieces is spelled by
+        other bytes than its own, and by fewer, so sizes tell.
+        """
         # No token holds a line break beside another character, so nothing merges over it.
         b_ids = self.pieces.encode(["\n" + t for t in b_texts], num_threads=1)
-        a_ids = self.bytes.encode_batch_fast(a_texts, add_special_tokens=False)
-        for a_text, b_text, a_start, b_start, a, b in zip(a_texts, b_texts, a_starts, b_starts, a_ids, b_ids):
-            a, b = np.array(a.ids, np.uint32), np.array(b[2:], np.uint32)
-            if (b"".join(map(self.a_bytes.__getitem__, a.tolist())) != a_text.encode()
-                    or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != b_text.encode()):
+        for a_text, b_text, a_start, b_start, a, b in zip(a_texts, b_texts, a_starts, b_starts,
+                                                          self.words.encode(a_texts), b_ids):
+            b = np.array(b[2:], np.uint32)
+            a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+            if any((ends[-1] if len(ends) else 0) != len(text.encode()) for ends, text in ((a_ends, a_text), (b_ends, b_text))):
                 yield None
             else:
-                yield Tokens(a, a_start + np.cumsum(self.a_sizes[a]), b, b_start + np.cumsum(self.b_sizes[b]))
+                yield Tokens(a, a_start + a_ends, b, b_start + b_ends)
 
 
 def token_pair(folder: str | None = None) -> TokenPair:
@@ -192,7 +195,7 @@ def counted(whole: Fragment | None) -> tuple[int, int, int, str, bytes]:
     if whole is None or not len(whole.head.a):
         return 0, 0, 0, "", b""
     groups = one_group(whole.head) + whole.closed
-    links = np.stack([groups.a_last, groups.b_last]).astype("<u4")
+    links = np.stack([groups.a_last, groups.b_last]).astype("<u2")
     return groups.n_a, groups.n_b, len(groups.a_last), hashlib.sha256(groups.text.encode()).hexdigest(), links.tobytes()
 
 
@@ -204,7 +207,7 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """doc_id, n_a, n_b, n_groups, groups_sha256 and links of every document.
 
     ``links`` holds the ids that end each group, those of the first tokenizer
-    before those of the second, as 32-bit integers. Texts that are NULL, empty
+    before those of the second, as 16-bit integers. Texts that are NULL, empty
     or not spelled exactly by both tokenizers have no tokens.
     """
     @F.pandas_udf(RANGES)
@@ -230,10 +233,19 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def finished(fragments: pd.Series) -> pd.DataFrame:
         return _counts([counted(pickle.loads(own)) for own in fragments])
 
-    cut = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), ranges("text").alias("ranges"))
-    spread = (cut.select("doc_id", "row", F.size("ranges").alias("parts"), F.posexplode_outer("ranges").alias("at", "part"))
+    # Only texts of more than one range are spread over tasks, so that the others stay where they are.
+    is_long, text = F.coalesce(F.char_length("text") > RANGE_CHARS, F.lit(False)), F.concat(F.lit(" "), "text")
+    one = F.struct(F.when(F.length("text") > 0, text).alias("a"), F.lit(None).cast("string").alias("b"),
+                   F.lit(0).cast("bigint").alias("a_start"), F.lit(0).cast("bigint").alias("b_start"))
+    single = docs.where(~is_long).select("doc_id", F.lit(0).cast("bigint").alias("row"), F.lit(1).alias("parts"),
+                                         F.lit(0).alias("at"), one.alias("part"))
+    cut = docs.where(is_long).select("doc_id", F.monotonically_increasing_id().alias("row"), ranges("text").alias("ranges"))
+    spread = (cut.select("doc_id", "row", F.size("ranges").alias("parts"), F.posexplode("ranges").alias("at", "part"))
               .repartition("row", "at"))
-    fragments = checkpointed(spread.select("doc_id", "row", "at", "parts", read("part", "parts").alias("found")))
+    path = new_run_dir(docs.sparkSession, "token-groups")
+    (single.unionByName(spread).select("doc_id", "row", "at", "parts", read("part", "parts").alias("found"))
+     .write.parquet(path))
+    fragments = docs.sparkSession.read.parquet(path)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
     long = fragments.where("parts > 1").select("doc_id", "row", "at", "found.fragment")
     most = fragments.agg(F.max("parts")).first()[0] or 0
@@ -254,7 +266,7 @@ def _joined(fragments: list[bytes]) -> Fragment | None:
 
 def link_keys(links: bytes) -> np.ndarray:
     """Each link's two ids in one number."""
-    a, b = np.frombuffer(links, "<u4").reshape(2, -1).astype(np.int64)
+    a, b = np.frombuffer(links, "<u2").reshape(2, -1).astype(np.int64)
     return a << 32 | b
 
 

@@ -20,7 +20,8 @@ CHARS_AT_ONCE = 2_000_000
 class KnownWords:
     """The ids of words seen before, one word after another in one array."""
 
-    def __init__(self) -> None:
+    def __init__(self, most: int | None = None) -> None:
+        self.most = most
         self.at: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -34,7 +35,7 @@ class KnownWords:
 
     def missing(self, words: set[str]) -> list[str]:
         """Those words not known yet, in order. Others are forgotten when there are too many."""
-        if len(self.at) > CACHED_WORDS:
+        if len(self.at) > (self.most or CACHED_WORDS):
             kept = [w for w in words if w in self.at]
             ids, starts = self.ids_of(kept)
             self.at, self.ids, self.starts = dict(zip(kept, range(len(kept)))), ids, starts
@@ -57,7 +58,7 @@ class WordEncoder:
     ``special_as_text`` is set.
     """
 
-    def __init__(self, path: str, special_as_text: bool = False):
+    def __init__(self, path: str, special_as_text: bool = False, cached_words: int | None = None):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
@@ -66,7 +67,7 @@ class WordEncoder:
         # The vocabulary spells a space Ġ and a line break Ċ.
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
-        self.known = KnownWords()
+        self.known = KnownWords(cached_words)
 
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
