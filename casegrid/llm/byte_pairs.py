@@ -159,9 +159,16 @@ class PairEncoder:
             guesses[n] = ids
         return guesses
 
+    def _spell(self, chunk: str) -> list[str]:
+        """The words in a run without white space."""
+        if chunk.isascii() and chunk.isalpha():
+            # Plain letters are one word, and only their case is normalised.
+            return [chunk.lower() + END]
+        return [] if chunk in self.special else [piece + END for piece, _ in self.split(self.normalize(chunk))]
+
     def _learn(self, chunks: list[str]) -> None:
         """Remember the ids of runs without white space."""
-        spelled = [[] if c in self.special else [piece + END for piece, _ in self.split(self.normalize(c))] for c in chunks]
+        spelled = list(map(self._spell, chunks))
         words = list(dict.fromkeys(chain.from_iterable(spelled)))
         ids = dict(zip(words, self.encode_words(words)))
         rows = [[self.special[c]] if c in self.special else list(chain.from_iterable(map(ids.__getitem__, own)))
