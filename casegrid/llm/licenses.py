@@ -86,7 +86,13 @@ RULES = [
         f"This work is licensed under the Creative Commons {long} 4.0 International License")],
     ("CC0-1.0", ["Licensed under CC0 1.0"]),
     ("all-rights-reserved", ["All rights reserved"]),
+    ("MIT", ["This project is licensed under the MIT License"]),
+    ("MIT", ["The MIT License (MIT)"]),
+    ("Apache-2.0", ["This project is licensed under the Apache License, Version 2.0"]),
 ]
+# Tags that name one licence by its identifier.
+RULES += [(name, [f"SPDX-License-Identifier: {name}"]) for name in dict.fromkeys(n for n, _ in RULES)
+          if name != "all-rights-reserved"]
 # Marks that open a line, like those of comments and lists. A notice continues
 # behind them.
 LINE_MARKS = "(?:^|\\n)[^\\p{L}\\p{N}\\n\\f]*(?:(?:rem|dnl|[a-z0-9]{1,3}\\))(?=\\s)[^\\p{L}\\p{N}\\n\\f]*)?"

@@ -269,6 +269,12 @@ def test_common_licences_have_rules(spark):
     assert stated_licences(spark, [text for text, _ in cases]) == [names for _, names in cases]
 
 
+def test_short_statements_and_tags_are_read(spark):
+    texts = ["// SPDX-License-Identifier: MIT\nint x;", "This project is licensed under the MIT License.", "The MIT License (MIT)",
+             "# SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: Unknown-1.0"]
+    assert stated_licences(spark, texts) == [["MIT"], ["MIT"], ["MIT"], ["GPL-3.0-or-later"], []]
+
+
 def test_licence_rules_can_be_passed(spark):
     rules = [("House", ["For use in this house"]), ("Garden", ["For use in this house", "And in the * garden"])]
     texts = ["For use in this house.", "For use in this\nhouse. And in the big green\ngarden.", MIT_NOTICE]
