@@ -13,6 +13,7 @@ import hashlib
 import pickle
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ RANGE_CHARS = 50_000
 CHARS_AT_ONCE = 250_000
 CACHED_WORDS = 150_000
 JOINED_AT_ONCE = 16
+ROWS_AT_ONCE = 500
 SPACE = "▁"
 # More than either vocabulary has.
 MOST_IDS = 1 << 16
@@ -203,6 +205,18 @@ def _counts(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, most: int) -> Iterator[None]:
+    """Queries run inside hand Python at most this many rows at a time, so that long texts don't add up."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """doc_id, n_a, n_b, n_groups, groups_sha256 and links of every document.
 
@@ -243,8 +257,9 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
     spread = (cut.select("doc_id", "row", F.size("ranges").alias("parts"), F.posexplode("ranges").alias("at", "part"))
               .repartition("row", "at"))
     path = new_run_dir(docs.sparkSession, "token-groups")
-    (single.unionByName(spread).select("doc_id", "row", "at", "parts", read("part", "parts").alias("found"))
-     .write.parquet(path))
+    with rows_at_once(docs.sparkSession, ROWS_AT_ONCE):
+        (single.unionByName(spread).select("doc_id", "row", "at", "parts", read("part", "parts").alias("found"))
+         .write.parquet(path))
     fragments = docs.sparkSession.read.parquet(path)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
     long = fragments.where("parts > 1").select("doc_id", "row", "at", "found.fragment")
