@@ -26,7 +26,8 @@ from casegrid.functions.dates import day_start
 from casegrid.functions.ids import ensure_prefix
 from casegrid.functions.text import markdown_quote, render_prompt, reply_json
 from casegrid.operators.feed import COMPLAINT_DAILY_VERSIONS_SQL
-from casegrid.operators.skew import hot_keys, salted_join
+from casegrid.operators.skew import salted_join
+from casegrid.sources.workspace import checkpointed, new_run_dir
 
 ModelFactory = Callable[[], Callable[[str], str]]
 
@@ -60,6 +61,11 @@ SUGGESTED_ANSWER_TEMPLATE = ReplyTemplate(
            "informal rather than a formal letter."),
 )
 
+# Replies are stored each time about this many prompts have been sent.
+PROMPTS_AT_ONCE = 10_000
+# Prompts are written in this many parts, the smallest step of a run.
+PROMPT_PARTS = 64
+
 GENERATED_SCHEMA = "prompt_key string, prompt string, reply string, error string"
 
 
@@ -132,14 +138,13 @@ def suggestion_lookup(complaints: DataFrame,
             .select("id", F.col("v.description").alias("description")))
 
 
-def resolve_requests(requests: DataFrame, lookup: DataFrame, hot: list | None = None) -> DataFrame:
+def resolve_requests(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """request_id, complaint_id (as typed), found and complaint text. Found
     means an exact match whose description is neither NULL nor empty.
-    Popular complaints (``hot``, found from the requests when not given)
-    are salted in the join."""
+    Popular complaints are salted in the join."""
     keyed = lookup.select(F.col("id").alias("complaint_id"), F.col("description").alias("complaint"))
     matchable, rest = _split_on_key(requests.select("request_id", "complaint_id"), "complaint_id")
-    hit = salted_join(matchable, keyed, "complaint_id", "left", hot=hot)
+    hit = salted_join(matchable, keyed, "complaint_id", "left")
     found = F.coalesce(F.col("complaint") != "", F.lit(False))
     hit = hit.select("request_id", "complaint_id", found.alias("found"),
                      F.when(found, F.col("complaint")).alias("complaint"))
@@ -189,13 +194,34 @@ def read_generated(spark, output_path: str) -> DataFrame | None:
             .withColumn("error", F.when(F.col("reply").isNull(), F.col("error"))))
 
 
+def _prompt_chunks(prompts: DataFrame, prompts_at_once: int) -> Iterator[DataFrame]:
+    """The prompts, written once, in chunks of about that many. There are at
+    most ``PROMPT_PARTS`` chunks, and one if there are no prompts."""
+    spark, path = prompts.sparkSession, new_run_dir(prompts.sparkSession, "prompts")
+    part = F.pmod(F.xxhash64("prompt_key"), F.lit(PROMPT_PARTS)).cast("int")
+    (prompts.withColumn("part", part).hint("rebalance", F.col("part"))
+     .write.partitionBy("part").parquet(path))
+    written = spark.read.schema("prompt_key string, prompt string, part int").parquet(path)
+    chunks, size = [[]], 0
+    for part, n in sorted(written.groupBy("part").count().collect()):
+        if size >= prompts_at_once:
+            chunks.append([])
+            size = 0
+        chunks[-1].append(part)
+        size += n
+    for parts in chunks:
+        yield written.where(F.col("part").isin(parts)).drop("part")
+
+
 def batch_generate(prompts: DataFrame, model_factory: ModelFactory, output_path: str,
-                   max_concurrency: int = 8) -> DataFrame:
+                   max_concurrency: int = 8, prompts_at_once: int = PROMPTS_AT_ONCE) -> DataFrame:
     """Send every distinct prompt to the model once and store the replies.
 
     * Prompts already answered in ``output_path`` are skipped, so a rerun
       after a failure resumes instead of paying for the same calls again.
       Prompts whose call failed are sent again.
+    * Replies are stored after every ``prompts_at_once`` prompts or so, so a
+      run that is killed loses only the calls of its last chunk.
     * ``max_concurrency`` tasks run the model, each calling it sequentially,
       which bounds the load on the model service.
     * Replies are written before being returned (``mapInPandas`` would call
@@ -208,39 +234,35 @@ def batch_generate(prompts: DataFrame, model_factory: ModelFactory, output_path:
                 .select(prompt_key().alias("prompt_key"), "prompt"))
     done = read_generated(spark, output_path)
     todo = distinct.join(done.where("reply is not null"), "prompt_key", "left_anti") if done is not None else distinct
-    generated = (todo.repartition(max_concurrency, "prompt_key")
-                 .mapInPandas(_generate_partition(model_factory), GENERATED_SCHEMA))
-    generated.write.mode("append").parquet(output_path)
+    for chunk in _prompt_chunks(todo, prompts_at_once):
+        (chunk.repartition(max_concurrency, "prompt_key")
+         .mapInPandas(_generate_partition(model_factory), GENERATED_SCHEMA)
+         .write.mode("append").parquet(output_path))
     return read_generated(spark, output_path)
 
 
-def attach_replies(resolved: DataFrame, template: ReplyTemplate, generated: DataFrame,
-                   lookup: DataFrame | None = None, hot: list | None = None) -> DataFrame:
-    """Join stored replies back to the requests. Not-found requests get the
-    fixed not-found text; a failed call gets a fixed fallback, never NULL.
-
-    With the ``lookup`` set given, replies are first keyed by complaint id
-    (one row per complaint) and joined to the requests on that id with
-    popular complaints salted; otherwise they are joined on the prompt hash."""
-    replies = generated.select("prompt_key", F.col("reply").alias("_reply"))
-    # Not-found requests have no prompt; they bypass the join, so they
-    # cannot pile up under one NULL key.
-    found, rest = resolved.where(F.col("found")), resolved.where(~F.col("found"))
-    if lookup is not None:
-        by_id = (lookup.where(F.coalesce(F.col("description") != "", F.lit(False)))
-                 .select(F.col("id").alias("complaint_id"),
-                         F.sha2(render_prompt("description", template.before, template.after), 256)
-                         .alias("prompt_key"))
-                 .join(replies, "prompt_key", "left").drop("prompt_key"))
-        answered = salted_join(found, by_id, "complaint_id", "left", hot=hot)
-    else:
-        keyed = found.withColumn(
-            "prompt_key", F.sha2(render_prompt("complaint", template.before, template.after), 256))
-        answered = keyed.join(replies, "prompt_key", "left").drop("prompt_key")
-    joined = answered.unionByName(rest.withColumn("_reply", F.lit(None).cast("string")))
-    reply = (F.when(~F.col("found"), F.lit(NOT_FOUND_REPLY))
-             .otherwise(F.coalesce(F.col("_reply"), F.lit(MODEL_FAILED_REPLY))))
-    return joined.select("request_id", "complaint_id", "found", "complaint", reply.alias("reply"))
+def draft_replies(requests: DataFrame, lookup: DataFrame, model_factory: ModelFactory, output_path: str,
+                  template: ReplyTemplate = OFFICER_REPLY_TEMPLATE, max_concurrency: int = 8) -> DataFrame:
+    """request_id, complaint_id, found, complaint and reply of every request.
+
+    The texts of the requested complaints are looked up and written once;
+    prompts and answers both come from there. A request whose complaint isn't
+    found gets the fixed not-found text, one whose model call failed a fixed
+    fallback, never NULL.
+    """
+    matchable, rest = _split_on_key(requests.select("request_id", "complaint_id"), "complaint_id")
+    asked = matchable.select(F.col("complaint_id").alias("id")).distinct()
+    texts = checkpointed(lookup.where("description != ''").select("id", "description").join(asked, "id", "left_semi"))
+    prompts = texts.select(F.col("id").alias("complaint_id"), F.col("description").alias("complaint"),
+                           render_prompt("description", template.before, template.after).alias("prompt"))
+    generated = batch_generate(prompts, model_factory, output_path, max_concurrency)
+    # Many complaints can share one text, and many requests one complaint.
+    replied = salted_join(prompts.select("complaint_id", "complaint", prompt_key().alias("prompt_key")),
+                          generated.select("prompt_key", "reply"), "prompt_key", "left")
+    answers = replied.select("complaint_id", "complaint", F.coalesce("reply", F.lit(MODEL_FAILED_REPLY)).alias("reply"))
+    return (salted_join(matchable, answers, "complaint_id", "left").unionByName(rest, allowMissingColumns=True)
+            .select("request_id", "complaint_id", F.col("complaint").isNotNull().alias("found"), "complaint",
+                    F.coalesce("reply", F.lit(NOT_FOUND_REPLY)).alias("reply")))
 
 
 def reply_suggestions(requests: DataFrame, complaints: DataFrame, model_factory: ModelFactory,
@@ -248,12 +270,8 @@ def reply_suggestions(requests: DataFrame, complaints: DataFrame, model_factory:
                       cutoff: dt.date | str = DEFAULT_LOOKUP_CUTOFF,
                       max_concurrency: int = 8) -> DataFrame:
     """Answer a whole table of reply requests in one run."""
-    lookup = suggestion_lookup(complaints, cutoff)
-    hot = hot_keys(requests, "complaint_id")
-    resolved = resolve_requests(requests, lookup, hot)
-    generated = batch_generate(reply_prompts(resolved, template), model_factory, output_path,
-                               max_concurrency)
-    return attach_replies(resolved, template, generated, lookup, hot)
+    return draft_replies(requests, suggestion_lookup(complaints, cutoff), model_factory, output_path, template,
+                         max_concurrency)
 
 
 def quoted_reply_drafts(requests: DataFrame, complaints: DataFrame, model_factory: ModelFactory,

@@ -25,10 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casegrid.operators.feed import DELETE, IMAGE_COLUMNS
-from casegrid.operators.replies import (
-    OFFICER_REPLY_TEMPLATE, ModelFactory, ReplyTemplate, attach_replies, batch_generate,
-    reply_prompts, resolve_requests,
-)
+from casegrid.operators.replies import OFFICER_REPLY_TEMPLATE, ModelFactory, ReplyTemplate, draft_replies
 
 
 def _overwrite(target_path: str, shape):
@@ -155,10 +152,7 @@ def reply_requests_stream(requests: DataFrame, lookup: DataFrame, model_factory:
     the same folder, so no request is answered twice or lost."""
     def answer(batch: DataFrame, epoch_id: int) -> None:
         fresh = batch.dropDuplicates(["request_id"])
-        resolved = resolve_requests(fresh, lookup)
-        generated = batch_generate(reply_prompts(resolved, template), model_factory, replies_path,
-                                   max_concurrency)
-        (attach_replies(resolved, template, generated)
+        (draft_replies(fresh, lookup, model_factory, replies_path, template, max_concurrency)
          .write.mode("overwrite").parquet(f"{answers_path.rstrip('/')}/batch={epoch_id}"))
 
     return (requests.writeStream.option("checkpointLocation", checkpoint_path)

@@ -49,7 +49,7 @@ def test_only_the_model_call_runs_python(spark, scratch):
     t = read_tables(spark, data_dir("sf0.001"), ["complaints", "reply_requests"])
     resolved = replies.resolve_requests(t["reply_requests"], replies.suggestion_lookup(t["complaints"]))
     assert not any(node in plan_of(resolved) for node in PYTHON_NODES)
-    prompts = replies.reply_prompts(resolved)
-    generated = replies.batch_generate(prompts, lambda: (lambda p: "ok"), os.path.join(scratch, "g"))
-    assert not any(node in plan_of(replies.attach_replies(resolved, replies.OFFICER_REPLY_TEMPLATE,
-                                                          generated)) for node in PYTHON_NODES)
+    assert not any(node in plan_of(replies.reply_prompts(resolved)) for node in PYTHON_NODES)
+    drafts = replies.draft_replies(t["reply_requests"], replies.suggestion_lookup(t["complaints"]),
+                                   lambda: (lambda p: "ok"), os.path.join(scratch, "g"))
+    assert not any(node in plan_of(drafts) for node in PYTHON_NODES)

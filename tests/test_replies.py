@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from casegrid.operators import replies
@@ -64,6 +65,32 @@ def test_reply_suggestions(spark, scratch):
     assert spark.read.parquet(out_path).count() == 4
 
 
+def test_killed_run_keeps_its_replies(spark, scratch):
+    calls, out_path = os.path.join(scratch, "calls"), os.path.join(scratch, "replies")
+    os.makedirs(calls)
+
+    def factory(most):
+        # A made-up model that leaves a file for each call; its service is gone after ``most`` calls.
+        def make():
+            if len(os.listdir(calls)) >= most:
+                raise RuntimeError("model service is gone, for the test")
+
+            def generate(prompt):
+                with open(os.path.join(calls, f"{prompt}-{len(os.listdir(calls))}"), "w"):
+                    return prompt.upper()
+            return generate
+        return make
+
+    prompts = spark.createDataFrame([(f"p{i}",) for i in range(40)] * 2, "prompt string")
+    with pytest.raises(Exception, match="model service is gone"):
+        replies.batch_generate(prompts, factory(15), out_path, max_concurrency=1, prompts_at_once=5)
+    kept = spark.read.parquet(out_path).count()
+    assert 15 <= kept == len(os.listdir(calls)) < 40
+    got = replies.batch_generate(prompts, factory(1000), out_path, max_concurrency=1, prompts_at_once=5)
+    assert {r.prompt: r.reply for r in got.collect()} == {f"p{i}": f"P{i}" for i in range(40)}
+    assert len(os.listdir(calls)) == 40
+
+
 def test_quoted_drafts(spark, scratch):
     complaints, requests = inputs(spark)
     got = {r.request_id: r for r in replies.quoted_reply_drafts(
