@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 import re
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache, reduce
@@ -201,6 +202,15 @@ def counted(whole: Fragment | None) -> tuple[int, int, int, str, bytes]:
     return groups.n_a, groups.n_b, len(groups.a_last), hashlib.sha256(groups.text.encode()).hexdigest(), links.tobytes()
 
 
+def packed(part: Fragment | None) -> bytes:
+    """The fragment in compressed bytes, since a long text's fragments meet in one row."""
+    return zlib.compress(pickle.dumps(part), 1)
+
+
+def unpacked(part: bytes) -> Fragment | None:
+    return pickle.loads(zlib.decompress(part))
+
+
 def _counts(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
@@ -236,16 +246,16 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
             own = own.fillna({"a": "", "b": "", "a_start": 0, "b_start": 0}).astype({"a_start": int, "b_start": int})
             for number, tokens in zip(own["parts"], pair.tokens(*(own[c].tolist() for c in ("a", "b", "a_start", "b_start")))):
                 found = None if tokens is None else fragment(tokens)
-                out.append((*counted(found), None) if number < 2 else (0, 0, 0, "", b"", pickle.dumps(found)))
+                out.append((*counted(found), None) if number < 2 else (0, 0, 0, "", b"", packed(found)))
         return _counts([row[:-1] for row in out]).assign(fragment=[row[-1] for row in out])
 
     @F.pandas_udf("binary")
     def joined(fragments: pd.Series) -> pd.Series:
-        return pd.Series([pickle.dumps(_joined(own)) for own in fragments], dtype=object)
+        return pd.Series([packed(_joined(own)) for own in fragments], dtype=object)
 
     @F.pandas_udf(COUNTED)
     def finished(fragments: pd.Series) -> pd.DataFrame:
-        return _counts([counted(pickle.loads(own)) for own in fragments])
+        return _counts([counted(unpacked(own)) for own in fragments])
 
     # Only texts of more than one range are spread over tasks, so that the others stay where they are.
     is_long, text = F.coalesce(F.char_length("text") > RANGE_CHARS, F.lit(False)), F.concat(F.lit(" "), "text")
@@ -275,7 +285,7 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 def _joined(fragments: list[bytes]) -> Fragment | None:
     """All fragments in one; None if a range isn't spelled exactly."""
-    parts = list(map(pickle.loads, fragments))
+    parts = list(map(unpacked, fragments))
     return None if any(part is None for part in parts) else reduce(join, parts)
 
 
