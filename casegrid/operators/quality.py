@@ -13,7 +13,6 @@ from casegrid.functions.dates import on_day, to_day
 from casegrid.functions.labels import STATUS_LABELS, TYPE_LABELS, canonical_label
 from casegrid.functions.phones import INVALID, phone_invalid_reason, phone_outcome, phone_value
 from casegrid.operators.measures import latest_status
-from casegrid.operators.skew import hot_keys_of, salted_join
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -34,22 +33,20 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Per relation: child rows, rows with a NULL reference, and rows whose
     reference names no parent (exact match; soft-deleted parents count).
 
-    NULL references are counted apart and never enter the join, so a large
-    share of NULLs cannot pile up in one join partition."""
-    # Hot references (a hotline user, the intake admin) are salted in the
-    # anti-joins; they are found for all relations in one job.
-    hot = hot_keys_of({relation: (tables[child], ccol) for relation, child, ccol, _, _ in REFERENCES})
-    rows = []
+    Rows are counted per reference before the join, so a hotline user or a
+    large share of NULLs is a single row there."""
+    def total(rows):
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    found = []
     for relation, child, ccol, parent, pcol in REFERENCES:
-        ref = tables[child].select(F.col(ccol).alias("ref"))
-        counts = ref.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("ref").isNull()).alias("nulls"))
-        keys = tables[parent].select(F.col(pcol).alias("ref")).distinct()
-        orphans = (salted_join(ref.where(F.col("ref").isNotNull()), keys, "ref", "left_anti",
-                               hot=hot[relation])
-                   .agg(F.count(F.lit(1)).alias("orphans")))
-        rows.append(counts.crossJoin(orphans).select(F.lit(relation).alias("relation"),
-                                                     "total", "nulls", "orphans"))
-    return _union(rows)
+        counts = tables[child].groupBy(F.col(ccol).alias("ref")).agg(F.count(F.lit(1)).alias("rows"))
+        known = tables[parent].select(F.col(pcol).alias("ref"), F.lit(True).alias("known")).distinct()
+        found.append(counts.join(known, "ref", "left").agg(
+            total(F.col("rows")).alias("total"), total(F.when(F.col("ref").isNull(), F.col("rows"))).alias("nulls"),
+            total(F.when(F.col("ref").isNotNull() & F.col("known").isNull(), F.col("rows"))).alias("orphans"))
+            .select(F.lit(relation).alias("relation"), "total", "nulls", "orphans"))
+    return _union(found)
 
 
 ORPHAN_REFERENCES_SQL = """

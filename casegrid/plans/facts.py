@@ -6,11 +6,11 @@ the complaint's handling days and its user's outcome counts. All measures
 come from the base tables, before any join.
 
 Plan shape: one aggregate of the step log per complaint id yields both the
-newest status (for the table-wide counts) and the handling days. The step
-stream joins a one-row-per-complaint table (user and handling days) on
-``complaint_id``, then a one-row-per-user table (known users with their
-outcome counts) on ``user_id``. Both joins salt hot keys (a hotline user, a
-complaint with a huge history), see ``operators.skew``. The table-wide counts
+newest status (for the table-wide counts) and the handling days. Complaints
+join known users with their outcome counts on ``user_id``; the much larger
+step stream then joins that one-row-per-complaint table on ``complaint_id``.
+Both joins salt hot keys (a hotline user, a complaint with a huge history),
+see ``operators.skew``. The table-wide counts
 are one-row aggregates broadcast to every row, bounded by construction.
 
 news_facts has one row per news item with a known admin, carrying the least
@@ -54,22 +54,20 @@ def complaint_facts(complaints: DataFrame, steps: DataFrame, users: DataFrame, a
     """The step-grain complaint fact, stamped with ``run_date`` 00:00."""
     summary = step_summary(steps)
     totals = complaint_global_counts(complaints).crossJoin(status_counts_of(summary))
-    # Per-complaint and per-user attributes are each folded into one row per
-    # key first, so the (large) step stream takes part in two joins only,
-    # each with hot keys salted.
+    # Complaint and user attributes are folded into one row per complaint
+    # first, so the (large) step stream joins only that table and the admins.
     complaint_info = (complaints.select(F.col("id").alias("complaint_id"), "user_id")
                       .join(summary.select("complaint_id", "verified_at", "closed_at"), "complaint_id", "left"))
     user_info = (users.select(F.col("id").alias("user_id")).distinct()
                  .join(user_outcomes(complaints), "user_id", "left"))
-    # Hot admins and complaints of the step log, and hot users from the
-    # complaints they filed (a smaller table with the same skew), in one job.
+    # Hot admins and complaints of the step log, and hot users of the complaints, in one job.
     hot = hot_keys_of({"admin": (steps, "admin_id"), "complaint": (steps, "complaint_id"),
                        "user": (complaints, "user_id")})
     step_rows = salted_join(steps.select(F.col("id").alias("complaint_process_id"), "complaint_id", "admin_id"),
                             admins.select(F.col("id").alias("admin_id")).distinct(), "admin_id", "left_semi",
                             hot=hot["admin"])
+    complaint_info = salted_join(complaint_info, user_info, "user_id", hot=hot["user"])
     rows = salted_join(step_rows, complaint_info, "complaint_id", hot=hot["complaint"])
-    rows = salted_join(rows, user_info, "user_id", hot=hot["user"])
     rows = rows.crossJoin(F.broadcast(totals))
     return rows.select(
         "user_id", ensure_prefix("complaint_id").alias("complaint_id"), "complaint_process_id", "admin_id",
