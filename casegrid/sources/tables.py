@@ -34,17 +34,19 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, *,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int = 1,
                     properties: dict[str, str] | None = None,
-                    query: str | None = None) -> DataFrame:
+                    query: str | None = None, predicates: list[str] | None = None) -> DataFrame:
     """A table (or pass-through query) from the operational database.
 
     Large tables should be read in parallel slices: give a numeric
-    ``partition_column`` (e.g. ``id`` of the step log, ``user_id`` of
-    complaints, whose string id cannot split) with its bounds. Timestamps are
-    kept zone-less, and the result is cast to the declared schema.
+    ``partition_column`` (e.g. ``id`` of the step log) with its bounds, or
+    ``predicates``, one for each slice. Timestamps are kept zone-less, and the
+    result is cast to the declared schema.
     """
     reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true")
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
+    if predicates is not None:
+        return conform(reader.jdbc(url, name, predicates=predicates), SOURCE_SCHEMAS[name])
     if query is not None:
         reader = reader.option("query", query)
     else:
@@ -73,11 +75,17 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*cols)
 
 
-# Numeric column each source is sliced on for parallel JDBC reads; complaint
-# ids are strings, so complaints are sliced by user_id (NULLs go to the first
-# slice). Categories are a small fixed list read in one piece.
+def hash_slices(hashed: str, slices: int) -> list[str]:
+    """SQL conditions that put every row into just one slice, by the remainder
+    of an integer expression. Rows where it is NULL are in the first slice."""
+    rest = f"COALESCE(MOD(MOD({hashed}, {slices}) + {slices}, {slices}), 0)"
+    return [f"{rest} = {i}" for i in range(slices)]
+
+
+# Numeric column each source is sliced on for parallel JDBC reads. Complaint
+# ids are strings and one user files many complaints, so complaints are sliced
+# by a hash of their id. Categories are a small fixed list read in one piece.
 JDBC_SLICE_COLUMNS = {
-    "complaints": "user_id",
     "complaint_processes": "id",
     "users": "id",
     "admins": "id",
@@ -87,10 +95,12 @@ JDBC_SLICE_COLUMNS = {
 
 
 def read_jdbc_sources(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
-                      slices: int = 64, session_init: str | None = None) -> dict[str, DataFrame]:
+                      slices: int = 64, session_init: str | None = None,
+                      id_hash: str = "CRC32(id)") -> dict[str, DataFrame]:
     """The six operational tables over JDBC, each read in ``slices`` parallel
     range slices of its numeric slice column (bounds from one small
-    ``min``/``max`` query per table).
+    ``min``/``max`` query per table). Complaints are sliced by ``id_hash``, an
+    integer hash of their id in the database's own SQL.
 
     Slices are separate connections, so they see one state only if the
     database is asked for one: pass ``session_init`` (run on every
@@ -103,6 +113,9 @@ def read_jdbc_sources(spark: SparkSession, url: str, properties: dict[str, str]
         props["sessionInitStatement"] = session_init
     out = {}
     for name in OPERATIONAL_TABLES:
+        if name == "complaints":
+            out[name] = read_jdbc_table(spark, url, name, predicates=hash_slices(id_hash, slices), properties=props)
+            continue
         column = JDBC_SLICE_COLUMNS[name]
         if column is None:
             out[name] = read_jdbc_table(spark, url, name, properties=props)

@@ -7,7 +7,7 @@ import pytest
 
 from casegrid.plans.daily import in_parallel
 from casegrid.sources.schemas import SOURCE_SCHEMAS
-from casegrid.sources.tables import conform
+from casegrid.sources.tables import conform, hash_slices
 
 
 def test_conform_matches_names_ignoring_case_and_casts(spark):
@@ -58,8 +58,16 @@ def test_jdbc_sources_are_read_in_slices(spark, monkeypatch):
                                           session_init="SET made_up_snapshot = 1")
     assert sorted(out) == sorted(tables_module.OPERATIONAL_TABLES)
     sliced = {name: kw for name, kw in calls if kw.get("partition_column")}
-    assert sliced["complaints"]["partition_column"] == "user_id"
+    assert dict(calls)["complaints"]["predicates"] == tables_module.hash_slices("CRC32(id)", 4)
     assert sliced["complaint_processes"]["num_partitions"] == 4
     assert sliced["users"]["lower_bound"] <= sliced["users"]["upper_bound"]
     assert "categories" not in sliced
     assert all(kw["properties"]["sessionInitStatement"] == "SET made_up_snapshot = 1" for _, kw in calls)
+
+
+def test_hash_slices_hold_every_row_once(spark):
+    assert hash_slices("h", 2) == ["COALESCE(MOD(MOD(h, 2) + 2, 2), 0) = 0", "COALESCE(MOD(MOD(h, 2) + 2, 2), 0) = 1"]
+    rows = spark.createDataFrame([(None,), (-2**63,), (2**63 - 1,)] + [(i,) for i in range(-20, 20)], "h bigint")
+    parts = [[r.h for r in rows.where(slice_).collect()] for slice_ in hash_slices("h", 5)]
+    assert sorted(sum(parts, []), key=repr) == sorted((r.h for r in rows.collect()), key=repr)
+    assert None in parts[0] and all(len(part) >= 8 for part in parts)
