@@ -33,6 +33,8 @@ CHARS_AT_ONCE = 250_000
 CACHED_WORDS = 150_000
 JOINED_AT_ONCE = 16
 ROWS_AT_ONCE = 500
+# A row here holds up to JOINED_AT_ONCE fragments.
+JOINED_ROWS_AT_ONCE = 50
 SPACE = "▁"
 # More than either vocabulary has.
 MOST_IDS = 1 << 16
@@ -269,8 +271,8 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
     path = new_run_dir(docs.sparkSession, "token-groups")
     with rows_at_once(docs.sparkSession, ROWS_AT_ONCE):
         (single.unionByName(spread).select("doc_id", "row", "at", "parts", read("part", "parts").alias("found"))
-         .write.parquet(path))
-    fragments = docs.sparkSession.read.parquet(path)
+         .write.parquet(f"{path}/ranges"))
+    fragments = docs.sparkSession.read.parquet(f"{path}/ranges")
     columns = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
     long = fragments.where("parts > 1").select("doc_id", "row", "at", "found.fragment")
     most = fragments.agg(F.max("parts")).first()[0] or 0
@@ -279,8 +281,11 @@ def aligned(docs: DataFrame, folder: str | None = None) -> DataFrame:
         long = (long.groupBy("doc_id", "row", run).agg(F.sort_array(F.collect_list(F.struct("at", "fragment"))).alias("run"))
                 .select("doc_id", "row", "at", joined("run.fragment").alias("fragment")))
         most = -(-most // JOINED_AT_ONCE)
+    # Written once, so that later steps neither join again nor need a second Python worker for each task.
+    with rows_at_once(docs.sparkSession, JOINED_ROWS_AT_ONCE):
+        long.select("doc_id", finished("fragment").alias("found")).select("doc_id", "found.*").write.parquet(f"{path}/long")
     return (fragments.where("parts < 2").select("doc_id", "found.*").select(columns)
-            .unionByName(long.select("doc_id", finished("fragment").alias("found")).select("doc_id", "found.*")))
+            .unionByName(docs.sparkSession.read.parquet(f"{path}/long")))
 
 
 def _joined(fragments: list[bytes]) -> Fragment | None:
