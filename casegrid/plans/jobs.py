@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.functions.ids import ensure_prefix
-from casegrid.operators import accounts, activity, approx, feed, measures, quality, replies
+from casegrid.operators import accounts, activity, approx, feed, measures, precedents, quality, replies
 from casegrid.operators.dimension_rows import dim_complaints_rows
 from casegrid.plans import daily, dimensions, history
 from casegrid.plans.facts import complaint_facts, news_facts
@@ -336,6 +336,11 @@ def linked_accounts_job(spark, source_dir):
     return accounts.linked_accounts(t["users"], t["complaints"])
 
 
+def reply_precedents_job(spark, source_dir):
+    t = _t(spark, source_dir, "reply_requests", "complaints", "complaint_processes")
+    return precedents.reply_precedents(t["reply_requests"], t["complaints"], t["complaint_processes"])
+
+
 def staged_csv_export_job(spark, source_dir):
     out = daily.staged_csv_export(_t(spark, source_dir, *OPERATIONAL_TABLES),
                                   new_run_dir(spark, "staging"), DEFAULT_RUN_DATE, on_invalid="drop")
