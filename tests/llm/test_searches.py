@@ -291,3 +291,12 @@ def test_url_rules_and_mined_verdicts(spark):
     assert got[3][2] is None and got[4] == got[5] == got[6] == ("", "", None, "allow")
     assert got[7][3] == "allow" and got[8][3] == "block" and got[9][2:] == (None, "block")
     assert got[10][:3] == ("org", "", None) and len(got) == len(urls)
+
+
+def test_urls_that_share_many_words_are_mined_at_once(spark):
+    shared = "/".join(f"part{chr(97 + i)}" for i in range(26)) + "/more/words/in/all"
+    urls = [f"http://x.com/{('fr', 'de')[n % 2]}/{shared}/{n}" for n in range(100)]
+    urls += [f"http://y.net/{word}/{shared}/7" for word in ("fr", "de", "other")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert got == {n: "allow" if n % 2 == 0 else "block" for n in range(100)} | {100: "allow", 101: "block", 102: "allow"}
