@@ -14,12 +14,16 @@ from casegrid.sources.workspace import new_run_dir
 from casegrid.streaming import jobs
 
 
-def stream_of(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Each batch has a fixed cost, so it takes as many waiting files as fit in this size.
+BYTES_PER_BATCH = 1 << 30
+
+
+def stream_of(spark: SparkSession, source_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The table as a stream source, whether it is a file or a folder of parts.
 
     A file source takes folders or patterns only, hence the pattern."""
     return (spark.readStream.schema(SOURCE_SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(f"{source_dir}/{name}.parque[t]"))
 
 
