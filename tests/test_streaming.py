@@ -143,3 +143,15 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     read_table(spark, source, "complaint_feed").repartition(3).write.parquet(f"{tmp_path}/complaint_feed.parquet")
     rows = [sorted(map(tuple, feed_stream_daily_changes_run(spark, d).collect())) for d in (source, str(tmp_path))]
     assert rows[0] and rows[0] == rows[1]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    from casegrid.streaming.runs import stream_of
+    table = read_table(spark, data_dir("sf0.001"), "complaint_processes")
+    table.repartition(5).write.parquet(f"{tmp_path}/complaint_processes.parquet")
+    for size, batches in ((1 << 30, 1), (1, 5)):
+        seen = []
+        (stream_of(spark, str(tmp_path), "complaint_processes", size).writeStream.trigger(availableNow=True)
+         .option("checkpointLocation", f"{tmp_path}/checkpoint-{size}")
+         .foreachBatch(lambda batch, _: seen.append(batch.count())).start().awaitTermination())
+        assert len(seen) == batches and sum(seen) == table.count()
