@@ -300,3 +300,13 @@ def test_urls_that_share_many_words_are_mined_at_once(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
     assert got == {n: "allow" if n % 2 == 0 else "block" for n in range(100)} | {100: "allow", 101: "block", 102: "allow"}
+
+
+def test_every_frequent_token_of_a_url_can_decide(spark):
+    # Made-up URLs: eleven words tell more about the verdict than the last one, each missing in another URL.
+    words = [f"word{chr(97 + i)}" for i in range(11)]
+    urls = [f"http://x.com/fr/{n}" for n in range(100)]
+    urls += [f"http://x.com/de/{'/'.join(w for i, w in enumerate(words) if i != n)}{'/sure' * (n % 5 == 0)}" for n in range(100)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://y.net/sure", "http://y.net/other"])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert (got[200], got[201]) == ("block", "allow")
